@@ -120,3 +120,57 @@ def alerts_by_rule(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_combinations(spark: SparkSession, root: str) -> DataFrame:
     return alert_ops.rule_combinations(common.alerts(spark, root))
+
+
+# DuckDB statements of the jobs above, used to check them on an independent engine.
+DECODED_READINGS_CHECK_SQL = ("WITH " + common.DECODED_READINGS_SQL +
+                              "\nSELECT partition, \"offset\", event_id, car_id, event_time, speed, rpm, gear FROM readings")
+MALFORMED_MESSAGES_CHECK_SQL = ("WITH " + common.DECODED_READINGS_SQL +
+                                "\nSELECT partition, \"offset\", txt AS value_text FROM messages_json WHERE NOT is_obj")
+PARSED_EVENT_TIMES_CHECK_SQL = ("WITH " + common.DECODED_READINGS_SQL + """
+SELECT partition, "offset", event_time, event_ts, strftime(event_ts, '%Y-%m-%dT%H:%M:%S.%f') AS event_time_iso
+FROM timed_readings""")
+EVENT_ID_MISMATCHES_CHECK_SQL = ("WITH " + common.DECODED_READINGS_SQL + """
+SELECT partition, "offset", event_id, car_id, event_time FROM readings
+WHERE event_id IS DISTINCT FROM (car_id || '|' || event_time)""")
+READINGS_WITH_CARS_CHECK_SQL = ("WITH " + common.DECODED_READINGS_SQL + """
+SELECT r.partition, r."offset", r.car_id, c.driver_id, CAST(c.model_id AS INTEGER) AS model_id,
+       CAST(c.color_id AS INTEGER) AS color_id
+FROM readings r LEFT JOIN cars c ON r.car_id = c.car_id""")
+READINGS_WITH_COLORS_CHECK_SQL = ("WITH " + common.DECODED_READINGS_SQL + """
+SELECT r.partition, r."offset", r.car_id, CAST(c.color_id AS INTEGER) AS color_id, k.color_name
+FROM readings r LEFT JOIN cars c ON r.car_id = c.car_id
+LEFT JOIN car_colors k ON CAST(c.color_id AS BIGINT) = CAST(k.color_id AS BIGINT)""")
+READINGS_WITH_MODELS_CHECK_SQL = ("WITH " + common.DECODED_READINGS_SQL + """
+SELECT r.partition, r."offset", r.car_id, CAST(c.model_id AS INTEGER) AS model_id,
+       m.car_brand AS brand_name, m.car_model AS model_name
+FROM readings r LEFT JOIN cars c ON r.car_id = c.car_id
+LEFT JOIN car_models m ON CAST(c.model_id AS BIGINT) = CAST(m.model_id AS BIGINT)""")
+EXPECTED_GEARS_CHECK_SQL = ("WITH " + common.DECODED_READINGS_SQL + """
+SELECT partition, "offset", speed, CAST(round(speed / 30) AS INTEGER) AS expected_gear FROM readings""")
+ENRICHED_COLUMNS_SQL = ("partition, \"offset\", event_id, car_id, event_time, speed, rpm, gear, driver_id, "
+                        "brand_name, model_name, color_name, expected_gear")
+ENRICHED_READINGS_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL +
+                               f"\nSELECT {ENRICHED_COLUMNS_SQL} FROM enriched")
+ALERTS_CHECK_SQL = "WITH " + common.ENRICHED_READINGS_SQL + f"\nSELECT {ENRICHED_COLUMNS_SQL} FROM alerts"
+PROSE_RULE_ALERTS_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL +
+                               f"\nSELECT {ENRICHED_COLUMNS_SQL} FROM enriched WHERE speed > 120 OR gear <> expected_gear")
+ALERT_FEED_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL +
+                        "\nSELECT event_time, car_id, brand_name, speed, gear, expected_gear, driver_id, rpm FROM alerts")
+OVERSPEED_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL +
+                       "\nSELECT partition, \"offset\", speed, rpm, gear, expected_gear, speed > 200 AS fires FROM enriched")
+WRONG_GEAR_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + "\nSELECT partition, \"offset\", speed, rpm, gear, "
+                        "expected_gear, gear <> expected_gear AS fires FROM enriched")
+HIGH_RPM_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL +
+                      "\nSELECT partition, \"offset\", speed, rpm, gear, expected_gear, rpm > 6000 AS fires FROM enriched")
+ALERTS_BY_RULE_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + """,
+counts AS (SELECT count(*) AS total, count(*) FILTER (WHERE speed > 200) AS overspeed,
+                  count(*) FILTER (WHERE gear <> expected_gear) AS wrong_gear,
+                  count(*) FILTER (WHERE rpm > 6000) AS high_rpm FROM alerts)
+SELECT 'overspeed' AS rule, overspeed AS alerts, overspeed / nullif(total, 0) AS share FROM counts
+UNION ALL SELECT 'wrong_gear', wrong_gear, wrong_gear / nullif(total, 0) FROM counts
+UNION ALL SELECT 'high_rpm', high_rpm, high_rpm / nullif(total, 0) FROM counts""")
+RULE_COMBINATIONS_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + """
+SELECT coalesce(speed > 200, false) AS overspeed, coalesce(gear <> expected_gear, false) AS wrong_gear,
+       coalesce(rpm > 6000, false) AS high_rpm, count(*) AS alerts
+FROM alerts GROUP BY ALL""")

@@ -241,3 +241,96 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
                                            F.max("timestamp").alias("last_timestamp"))
     return groups.filter(F.col("copies") > 1).select(payload_text("value").alias("value_text"), "copies",
                                                      "first_timestamp", "last_timestamp")
+
+
+# DuckDB statements of the jobs above, used to check them on an independent engine.
+def _summary_check_sql(minutes: int, source: str = "alerts") -> str:
+    return f"""
+SELECT time_bucket(INTERVAL '{minutes} minutes', event_ts) AS window_start, count(*) AS num_of_rows,
+       count(*) FILTER (WHERE color_name = 'Black') AS num_of_black,
+       count(*) FILTER (WHERE color_name = 'White') AS num_of_white,
+       count(*) FILTER (WHERE color_name = 'Silver') AS num_of_silver,
+       max(speed) AS maximum_speed, max(gear) AS maximum_gear, max(rpm) AS maximum_rpm
+FROM {source} WHERE event_ts IS NOT NULL GROUP BY 1"""
+
+
+ALERT_SUMMARY_CHECK_SQL = "WITH " + common.ENRICHED_READINGS_SQL + _summary_check_sql(1)
+ALERT_SUMMARY_10MIN_CHECK_SQL = "WITH " + common.ENRICHED_READINGS_SQL + _summary_check_sql(10)
+WINDOW_ALERT_COUNTS_CHECK_SQL = f"SELECT window_start, num_of_rows FROM ({ALERT_SUMMARY_CHECK_SQL})"
+WINDOW_COLOR_COUNTS_CHECK_SQL = (f"SELECT window_start, num_of_black, num_of_white, num_of_silver "
+                                 f"FROM ({ALERT_SUMMARY_CHECK_SQL})")
+WINDOW_MAXIMA_CHECK_SQL = (f"SELECT window_start, maximum_speed, maximum_gear, maximum_rpm "
+                           f"FROM ({ALERT_SUMMARY_CHECK_SQL})")
+DEDUPLICATED_ALERT_SUMMARY_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL.replace(
+    "FROM sensor_messages)",
+    "FROM (SELECT * FROM sensor_messages WHERE value IS NOT NULL QUALIFY row_number() OVER (PARTITION BY value) = 1))")
+    + _summary_check_sql(1))
+ALERT_SHARE_PER_WINDOW_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + """
+SELECT time_bucket(INTERVAL '1 minute', event_ts) AS window_start, count(*) AS readings,
+       count(*) FILTER (WHERE speed > 200 OR gear <> expected_gear OR rpm > 6000) AS alerts,
+       count(*) FILTER (WHERE speed > 200 OR gear <> expected_gear OR rpm > 6000) / count(*) AS alert_share
+FROM enriched WHERE event_ts IS NOT NULL GROUP BY 1""")
+DISTINCT_ALERT_CARS_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + """
+SELECT time_bucket(INTERVAL '1 minute', event_ts) AS window_start, count(DISTINCT car_id) AS cars
+FROM alerts WHERE event_ts IS NOT NULL AND car_id IS NOT NULL GROUP BY 1""")
+_LAGS_SQL = "WITH " + common.DECODED_READINGS_SQL + """,
+lags AS (SELECT *, (epoch_us(broker_ts) - epoch_us(event_ts)) / 1e6 AS lag_s FROM timed_readings
+         WHERE event_ts IS NOT NULL)"""
+ARRIVAL_LAG_BY_HOUR_CHECK_SQL = _LAGS_SQL + """
+SELECT date_trunc('hour', event_ts) AS event_hour, count(*) AS readings, count(*) FILTER (WHERE lag_s > 30) AS late,
+       avg(lag_s) AS mean_lag_s, min(lag_s) AS min_lag_s, max(lag_s) AS max_lag_s FROM lags GROUP BY 1"""
+LATE_READINGS_PER_WINDOW_CHECK_SQL = _LAGS_SQL + """
+SELECT date_trunc('minute', event_ts) AS window_start, count(*) AS readings,
+       count(*) FILTER (WHERE lag_s > 30) AS late, count(*) FILTER (WHERE lag_s > 3600) AS very_late
+FROM lags GROUP BY 1"""
+TOP_REPORTING_CARS_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """,
+per_car AS (SELECT car_id, count(*) AS readings FROM readings WHERE car_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY readings DESC, car_id) AS INTEGER) AS rank, car_id, readings,
+       readings / (SELECT sum(readings) FROM per_car) AS share
+FROM per_car ORDER BY readings DESC, car_id LIMIT 10"""
+PARTITION_OFFSET_AUDIT_CHECK_SQL = """
+SELECT topic, partition, count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated,
+       min("timestamp")::TIMESTAMP AS first_ts, max("timestamp")::TIMESTAMP AS last_ts
+FROM sensor_messages GROUP BY 1, 2"""
+GEAR_MISMATCH_MATRIX_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """
+SELECT gear, CAST(round(speed / 30) AS INTEGER) AS expected_gear, count(*) AS readings,
+       gear <> CAST(round(speed / 30) AS INTEGER) AS mismatch
+FROM readings WHERE gear IS NOT NULL AND speed IS NOT NULL GROUP BY 1, 2"""
+DECODE_QUALITY_PROFILE_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """,
+joined AS (SELECT *, car_id IN (SELECT car_id FROM cars) AS known FROM timed_readings)
+SELECT count(*) AS messages, count(*) FILTER (WHERE NOT is_obj) AS not_object,
+       count(*) FILTER (WHERE event_id IS NULL) AS null_event_id, count(*) FILTER (WHERE car_id IS NULL) AS null_car_id,
+       count(*) FILTER (WHERE event_time IS NULL) AS null_event_time, count(*) FILTER (WHERE speed IS NULL) AS null_speed,
+       count(*) FILTER (WHERE rpm IS NULL) AS null_rpm, count(*) FILTER (WHERE gear IS NULL) AS null_gear,
+       count(*) FILTER (WHERE event_time IS NOT NULL AND event_ts IS NULL) AS bad_event_time,
+       count(*) FILTER (WHERE car_id IS NOT NULL AND NOT known) AS unknown_car,
+       count(*) FILTER (WHERE octet_length(value) > 0)
+         - count(DISTINCT value) FILTER (WHERE octet_length(value) > 0) AS repeated
+FROM joined"""
+CAR_ALERT_PROFILE_CHECK_SQL = "WITH " + common.ENRICHED_READINGS_SQL + """
+SELECT car_id, count(*) AS readings,
+       count(*) FILTER (WHERE speed > 200 OR gear <> expected_gear OR rpm > 6000) AS alerts,
+       count(*) FILTER (WHERE speed > 200) AS overspeed, count(*) FILTER (WHERE gear <> expected_gear) AS wrong_gear,
+       count(*) FILTER (WHERE rpm > 6000) AS high_rpm, max(speed) AS max_speed
+FROM enriched WHERE car_id IS NOT NULL GROUP BY 1"""
+DRIVER_ALERT_RANKING_CHECK_SQL = "WITH " + common.ENRICHED_READINGS_SQL + """,
+per_driver AS (SELECT driver_id, count(*) AS alerts, count(DISTINCT car_id) AS cars
+               FROM alerts WHERE driver_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, driver_id) AS INTEGER) AS rank, driver_id, alerts, cars
+FROM per_driver ORDER BY alerts DESC, driver_id LIMIT 20"""
+BRAND_MODEL_ALERT_RATES_CHECK_SQL = "WITH " + common.ENRICHED_READINGS_SQL + """
+SELECT brand_name, model_name, count(*) AS readings,
+       count(*) FILTER (WHERE speed > 200 OR gear <> expected_gear OR rpm > 6000) AS alerts,
+       count(*) FILTER (WHERE speed > 200 OR gear <> expected_gear OR rpm > 6000) / count(*) AS alert_share
+FROM enriched GROUP BY 1, 2"""
+COLOR_ALERT_COUNTS_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL +
+                                "\nSELECT color_name, count(*) AS alerts FROM alerts GROUP BY 1")
+UNKNOWN_CAR_READINGS_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """
+SELECT car_id, count(*) AS readings FROM readings
+WHERE car_id IS NOT NULL AND car_id NOT IN (SELECT car_id FROM cars) GROUP BY 1"""
+DUPLICATE_DELIVERIES_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """
+SELECT any_value(txt) AS value_text, count(*) AS copies, min(broker_ts) AS first_timestamp,
+       max(broker_ts) AS last_timestamp
+FROM messages_text WHERE octet_length(value) > 0 GROUP BY value HAVING count(*) > 1"""

@@ -33,6 +33,7 @@ def local_session(cores: int = 8, app: str = "roadpulse", shuffle_partitions: in
                   extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a local session configured for roadpulse jobs."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.rules import any_rule, default_rules, fired
+from roadpulse.functions.rules import any_rule, default_rules, fired, prose_rules
 
 # Columns of the operator console's alert feed, in display order.
 ALERT_FEED_COLUMNS = ("event_time", "car_id", "brand_name", "speed", "gear", "expected_gear", "driver_id", "rpm")
@@ -56,3 +56,21 @@ def rule_combinations(alerts: DataFrame, rules: dict[str, Column] | None = None)
     rules = default_rules() if rules is None else rules
     flagged = with_rule_flags(alerts, rules)
     return flagged.groupBy(*rules).agg(F.count(F.lit(1)).alias("alerts"))
+
+
+def enrichment_rule_counts(enriched: DataFrame) -> DataFrame:
+    """One row of join and rule counts over enriched readings, in one pass.
+
+    unknown_car counts rows no fleet row matched (driver_id NULL);
+    orphan_colour and orphan_model count matched rows whose lookup found no name.
+    """
+    matched = F.col("driver_id").isNotNull()
+    rules = default_rules()
+    return enriched.agg(
+        F.count(F.lit(1)).alias("enriched"),
+        F.count_if(~matched).alias("unknown_car"),
+        F.count_if(matched & F.col("color_name").isNull()).alias("orphan_colour"),
+        F.count_if(matched & F.col("brand_name").isNull()).alias("orphan_model"),
+        *[F.count_if(fired(rule)).alias(name) for name, rule in rules.items()],
+        F.count_if(any_rule(rules)).alias("alerts"),
+        F.count_if(any_rule(prose_rules())).alias("alerts_two_rules"))

@@ -174,3 +174,5 @@ RULE_COMBINATIONS_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + """
 SELECT coalesce(speed > 200, false) AS overspeed, coalesce(gear <> expected_gear, false) AS wrong_gear,
        coalesce(rpm > 6000, false) AS high_rpm, count(*) AS alerts
 FROM alerts GROUP BY ALL""")
+ROUNDTRIP_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + "\nSELECT event_id, car_id, event_time, speed, rpm, "
+                       "gear, driver_id, brand_name, model_name, color_name, expected_gear FROM enriched")

@@ -176,3 +176,11 @@ SELECT coalesce(speed > 200, false) AS overspeed, coalesce(gear <> expected_gear
 FROM alerts GROUP BY ALL""")
 ROUNDTRIP_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + "\nSELECT event_id, car_id, event_time, speed, rpm, "
                        "gear, driver_id, brand_name, model_name, color_name, expected_gear FROM enriched")
+ENCODED_ENRICHED_CHECK_SQL = ("WITH " + common.ENRICHED_READINGS_SQL + """
+SELECT partition, "offset", json_merge_patch('{}', to_json({'event_id': event_id, 'car_id': car_id,
+       'event_time': event_time, 'speed': speed, 'rpm': rpm, 'gear': gear, 'driver_id': driver_id,
+       'brand_name': brand_name, 'model_name': model_name, 'color_name': color_name,
+       'expected_gear': expected_gear}))::VARCHAR AS json
+FROM enriched""")
+PUBLISHED_ENRICHED_CHECK_SQL = ENCODED_ENRICHED_CHECK_SQL.replace("AS json\nFROM enriched", "AS value\nFROM enriched")
+PUBLISHED_ALERTS_CHECK_SQL = ENCODED_ENRICHED_CHECK_SQL.replace("AS json\nFROM enriched", "AS value\nFROM alerts")

@@ -16,8 +16,9 @@ RPM_RED_ZONE = 6500
 
 
 def signed(c: Column | str) -> Column:
-    """Integer with an explicit sign; zero is written '+0'."""
-    return F.format_string("%+d", as_column(c))
+    """Integer with an explicit sign; zero is written '+0'; NULL stays NULL."""
+    c = as_column(c)
+    return F.when(c.isNotNull(), F.format_string("%+d", c))
 
 
 def thousands(c: Column | str) -> Column:

@@ -208,3 +208,20 @@ def consistency_violations(log: DataFrame) -> DataFrame:
                              F.when(F.coalesce(exceed, F.lit(False)), F.lit("colors_exceed"))),
                      lambda r: r.isNotNull())
     return checked.select("line_no", "batch_id", "window_start", F.explode(rules).alias("rule"))
+
+
+def missing_minutes(log: DataFrame) -> DataFrame:
+    """Whole minutes strictly between the first and last logged window with no log row.
+
+    Only the two bounds come to the driver; the minutes between them are a
+    distributed range, anti-joined with the logged windows.
+    """
+    spark = log.sparkSession
+    bounds = log.agg(F.min(F.unix_seconds("window_start")).alias("first"),
+                     F.max(F.unix_seconds("window_start")).alias("last")).first()
+    if bounds is None or bounds["first"] is None:
+        return spark.createDataFrame([], "missing_minute TIMESTAMP")
+    start = (bounds["first"] // 60 + 1) * 60
+    minutes = spark.range(start, bounds["last"], 60).select(F.timestamp_seconds("id").alias("missing_minute"))
+    logged = log.select(F.col("window_start").alias("missing_minute")).distinct()
+    return minutes.join(logged, "missing_minute", "left_anti")

@@ -80,21 +80,8 @@ def recent_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_minutes(spark: SparkSession, root: str) -> DataFrame:
-    """Whole minutes strictly between the first and last logged window that no row covers.
-
-    The two bounds are fetched as one row; the minutes between them are a
-    distributed range, anti-joined with the logged windows.
-    """
-    log = alert_log(spark, root)
-    bounds = log.agg(F.min(F.unix_seconds("window_start")).alias("first"),
-                     F.max(F.unix_seconds("window_start")).alias("last")).first()
-    first_s, last_s = (bounds["first"], bounds["last"]) if bounds is not None else (None, None)
-    if first_s is None:
-        return spark.createDataFrame([], "missing_minute TIMESTAMP")
-    start = (first_s // 60 + 1) * 60
-    minutes = spark.range(start, last_s, 60).select(F.timestamp_seconds("id").alias("missing_minute"))
-    logged = log.select(F.col("window_start").alias("missing_minute")).distinct()
-    return minutes.join(logged, "missing_minute", "left_anti")
+    """Whole minutes strictly between the first and last logged window that no row covers."""
+    return log_ops.missing_minutes(alert_log(spark, root))
 
 
 def consistency_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -35,3 +35,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if max_rows <= 0 or df.isStreaming:
         return df
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_partitions`` partitions when it has fewer.
+
+    A landed topic written as a single row group scans as one task, which
+    would leave every per-row step (JSON parsing above all) on one core. Large
+    inputs already scan as many partitions and pass through unchanged, so no
+    shuffle is added where the scan is parallel.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

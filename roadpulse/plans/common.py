@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from roadpulse.functions.codec import decode
 from roadpulse.operators.alerts import detect_alerts
 from roadpulse.operators.enrich import enrich
+from roadpulse.operators.sizing import spread
 from roadpulse.schemas import ENRICHED_FIELDS, READING
 from roadpulse.session import use_utc
 from roadpulse.sources.tables import Dimensions, read_dimensions, read_messages
@@ -19,7 +20,8 @@ ENVELOPE = ("partition", "offset")
 def readings(spark: SparkSession, root: str, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
     """Every landed message decoded to the six reading fields, after ``keep``."""
     use_utc(spark)
-    return decode(read_messages(spark, root), READING, keep=keep)
+    messages = read_messages(spark, root).select("value", *keep)
+    return decode(spread(messages), READING, keep=keep)
 
 
 def dimensions(spark: SparkSession, root: str) -> Dimensions:

@@ -18,7 +18,7 @@ from roadpulse.session import new_run_folder
 from roadpulse.sources.changelog import read_changelog
 from roadpulse.sources.tables import MESSAGES, read_messages, table_path
 from roadpulse.sources.topics import folder_sink, read_folder_stream, read_published, republish_in_arrival_order
-from roadpulse.streaming.chain import ChainLayout, run_bounded, run_to_end, stop_after
+from roadpulse.streaming.chain import ChainLayout, drain, run_bounded, run_to_end, start_chain, stop_after
 from roadpulse.streaming.stages import Trigger, start_counter, start_detection, start_enrichment
 
 # Slices of a topic replayed in arrival order, one micro-batch each.
@@ -62,15 +62,16 @@ def alert_counter_service(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_stream_chain(spark: SparkSession, root: str) -> DataFrame:
-    """A bounded run of the three chained stages, each with its own checkpoint; the compacted changelog.
+    """Start the three chained stages together, drain them, then start them again; the compacted changelog.
 
-    A second run with the same checkpoints finds nothing new, so it neither
-    repeats nor loses published records.
+    The stages run concurrently, each with its own checkpoint, and are
+    drained upstream first. The second start resumes from the checkpoints and
+    finds nothing new, so it neither repeats nor loses published records.
     """
     layout = _layout(spark, root, "chain")
     dims = common.dimensions(spark, root)
-    run_bounded(spark, layout, dims)
-    run_bounded(spark, layout, dims)
+    for _ in range(2):
+        drain(start_chain(spark, layout, dims, starting="earliest"))
     return _compacted(spark, layout.changelog())
 
 

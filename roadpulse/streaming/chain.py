@@ -95,6 +95,23 @@ def _input_rows(progress) -> int:
     return int(rows if rows is not None else progress["numInputRows"])
 
 
+def drain(queries: list[StreamingQuery]) -> None:
+    """Wait until each running query, in chain order, has processed all its available input; then stop all.
+
+    Upstream stages are drained first, so each stage sees everything the
+    previous one published before it is stopped.
+    """
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(f"stream {query.name or query.id} failed: {query.exception()}")
+
+
 def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 300.0) -> int:
     """Stop a running query once it has processed ``batches`` non-empty micro-batches.
 

@@ -68,3 +68,20 @@ def test_chain_starts_without_blocking_and_resumes(spark, data_dir, scratch):
     assert Counter(map(tuple, published.collect())) == Counter(map(tuple, whole.select(*published.columns).collect()))
     summary = compact(read_changelog(spark, layout.changelog())).collect()
     assert 0 < sum(r["num_of_rows"] for r in summary) <= whole.count()
+
+
+def test_latest_start_skips_existing_messages(spark, data_dir, scratch):
+    from roadpulse.sources.tables import read_messages
+    from roadpulse.streaming.stages import start_enrichment
+    root = f"{data_dir}/sf0.001"
+    topic = f"{scratch}/topic"
+    messages = read_messages(spark, root)
+    messages.filter("offset < 100").write.parquet(topic)
+    layout = ChainLayout(scratch, topic)
+    dims = common.dimensions(spark, root)
+    run_to_end(start_enrichment(spark, layout.enrichment_io("latest"), dims, Trigger(available_now=True)))
+    assert read_published(spark, layout.enriched).count() == 0
+    messages.filter("offset >= 100").write.mode("append").parquet(topic)
+    run_to_end(start_enrichment(spark, layout.enrichment_io("latest"), dims, Trigger(available_now=True)))
+    published = read_published(spark, layout.enriched)
+    assert published.count() > 0 and published.filter("offset < 100").count() == 0

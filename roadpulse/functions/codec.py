@@ -48,10 +48,14 @@ def decode(df: DataFrame, schema: T.StructType, value: str = "value", keep: tupl
 
     ``keep`` lists envelope columns (partition, offset, timestamp, ...) to carry
     in front of the decoded fields. Every input row gives one output row.
+
+    The parsed struct is emitted through a one-element ``inline`` generator.
+    Catalyst cannot push a filter on generated columns below the generator, so
+    a filter on decoded fields (the alert rules) runs on the parsed row
+    instead of being rewritten into a second ``from_json`` per payload.
     """
     text = payload_text(value) if isinstance(df.schema[value].dataType, T.BinaryType) else F.col(value)
-    parsed = decode_fields(text, schema).alias("__payload")
-    return df.select(*keep, parsed).select(*keep, *[F.col(f"__payload.{f}").alias(f) for f in schema.fieldNames()])
+    return df.select(*keep, F.inline(F.array(decode_fields(text, schema))))
 
 
 def encode(columns: list[str] | tuple[str, ...]) -> Column:

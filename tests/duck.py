@@ -23,7 +23,7 @@ def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v, digits: int):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits)
+        return None if math.isnan(v) else float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -35,11 +35,11 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def multiset(rows, digits: int = 9) -> Counter:
+def multiset(rows, digits: int = 12) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def diff(spark_df, root: str, sql: str, digits: int = 9, show: int = 5) -> str:
+def diff(spark_df, root: str, sql: str, digits: int = 12, show: int = 5) -> str:
     """Empty string when the multisets agree, else a short description."""
     cols, expected = duck_rows(root, sql)
     if [c.lower() for c in cols] != [c.lower() for c in spark_df.columns]:

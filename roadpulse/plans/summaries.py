@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.rules import any_rule, default_rules, expected_gear, fired
 from roadpulse.functions.times import hour_start, parse_event_time, seconds_between, window_start
-from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, broadcast_if_small
+from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, broadcast_if_small, spread
+from roadpulse.operators.fanout import weigh_by_fleet, with_fleet_attributes
 from roadpulse.operators.summary import summarise_readings
 from roadpulse.plans import common
 from roadpulse.schemas import MEASURES, READING
@@ -176,7 +177,7 @@ def gear_mismatch_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """One-row profile of the landed topic's data quality."""
-    messages = read_messages(spark, root)
+    messages = spread(read_messages(spark, root).select("value"))
     rows = decode(messages.withColumn("__text", payload_text("value")), READING,
                   keep=("value", "__text"))
     known = broadcast_if_small(common.dimensions(spark, root).cars.select(F.col("car_id").alias("__car_key")).distinct(),
@@ -192,45 +193,65 @@ def decode_quality_profile(spark: SparkSession, root: str) -> DataFrame:
         (F.count_if(present) - F.count_distinct(F.when(present, F.col("value")))).alias("repeated"))
 
 
+def _rule_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded readings with the expected gear the rules compare against."""
+    return common.readings(spark, root, keep=()).withColumn("expected_gear", expected_gear("speed"))
+
+
 def car_alert_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per car id: readings, alerts, alerts by rule and peak speed."""
+    """Per car id: readings, alerts, alerts by rule and peak speed, counted over enriched rows.
+
+    Readings are counted per car id first, then weighed by the car's fleet rows.
+    """
     rules = default_rules()
-    rows = common.enriched(spark, root, keep=()).filter(F.col("car_id").isNotNull())
-    return rows.groupBy("car_id").agg(
+    counts = ["readings", "alerts", *rules]
+    per_car = _rule_readings(spark, root).filter(F.col("car_id").isNotNull()).groupBy("car_id").agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(any_rule(rules)).alias("alerts"),
         *[F.count_if(fired(rule)).alias(name) for name, rule in rules.items()],
         F.max("speed").alias("max_speed"))
+    return weigh_by_fleet(per_car, common.dimensions(spark, root), counts).select("car_id", *counts, "max_speed")
 
 
 def driver_alert_ranking(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k drivers with most alerts, with how many of their cars raised them."""
-    alerts = common.alerts(spark, root, keep=()).filter(F.col("driver_id").isNotNull())
-    per_driver = alerts.groupBy("driver_id").agg(F.count(F.lit(1)).alias("alerts"),
-                                                 F.count_distinct("car_id").alias("cars"))
+    """The k drivers with most alerts, with how many of their cars raised them.
+
+    Alerts are counted per car id, then credited to every driver listed for that car.
+    """
+    per_car = _rule_readings(spark, root).filter(any_rule()).groupBy("car_id").agg(F.count(F.lit(1)).alias("__alerts"))
+    rows = with_fleet_attributes(per_car, common.dimensions(spark, root)).filter(F.col("driver_id").isNotNull())
+    per_driver = rows.groupBy("driver_id").agg(F.sum("__alerts").alias("alerts"),
+                                               F.count_distinct("car_id").alias("cars"))
     return common.top_k(per_driver, k, [F.desc("alerts"), F.asc("driver_id")]).select(
         "rank", "driver_id", "alerts", "cars")
 
 
 def brand_model_alert_rates(spark: SparkSession, root: str) -> DataFrame:
     """Readings, alerts and alert share per (brand, model); NULL names form their own group."""
-    rows = common.enriched(spark, root, keep=())
-    counts = rows.groupBy("brand_name", "model_name").agg(F.count(F.lit(1)).alias("readings"),
-                                                          F.count_if(any_rule()).alias("alerts"))
+    per_car = _rule_readings(spark, root).groupBy("car_id").agg(F.count(F.lit(1)).alias("__readings"),
+                                                              F.count_if(any_rule()).alias("__alerts"))
+    rows = with_fleet_attributes(per_car, common.dimensions(spark, root))
+    counts = rows.groupBy("brand_name", "model_name").agg(F.sum("__readings").alias("readings"),
+                                                          F.sum("__alerts").alias("alerts"))
     return counts.withColumn("alert_share", F.col("alerts") / F.col("readings"))
 
 
 def color_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per exact colour name; NULL colours form one group."""
-    return common.alerts(spark, root, keep=()).groupBy("color_name").agg(F.count(F.lit(1)).alias("alerts"))
+    per_car = _rule_readings(spark, root).filter(any_rule()).groupBy("car_id").agg(F.count(F.lit(1)).alias("__alerts"))
+    rows = with_fleet_attributes(per_car, common.dimensions(spark, root))
+    return rows.groupBy("color_name").agg(F.sum("__alerts").alias("alerts"))
 
 
 def unknown_car_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Readings per car id that has no row in the fleet table."""
+    """Readings per car id that has no row in the fleet table.
+
+    Readings are counted per car id before the anti-join, so the join sees one row per car.
+    """
     known = broadcast_if_small(common.dimensions(spark, root).cars.select(F.col("car_id").alias("__car_key")),
                                FLEET_BROADCAST_ROWS)
-    rows = common.readings(spark, root, keep=()).filter(F.col("car_id").isNotNull())
-    unknown = rows.join(known, F.col("car_id") == F.col("__car_key"), "left_anti")
-    return unknown.groupBy("car_id").agg(F.count(F.lit(1)).alias("readings"))
+    per_car = (common.readings(spark, root, keep=()).filter(F.col("car_id").isNotNull())
+               .groupBy("car_id").agg(F.count(F.lit(1)).alias("readings")))
+    return per_car.join(known, F.col("car_id") == F.col("__car_key"), "left_anti")
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -334,3 +355,56 @@ DUPLICATE_DELIVERIES_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """
 SELECT any_value(txt) AS value_text, count(*) AS copies, min(broker_ts) AS first_timestamp,
        max(broker_ts) AS last_timestamp
 FROM messages_text WHERE octet_length(value) > 0 GROUP BY value HAVING count(*) > 1"""
+
+
+def hourly_alert_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC event hour: enriched readings, alerts, alert share and distinct reporting cars."""
+    per_car = (_rule_readings(spark, root).withColumn("event_hour", hour_start(parse_event_time("event_time")))
+               .filter(F.col("event_hour").isNotNull())
+               .groupBy("event_hour", "car_id").agg(F.count(F.lit(1)).alias("readings"),
+                                                    F.count_if(any_rule()).alias("alerts")))
+    weighed = weigh_by_fleet(per_car, common.dimensions(spark, root), ["readings", "alerts"])
+    hourly = weighed.groupBy("event_hour").agg(F.sum("readings").alias("readings"), F.sum("alerts").alias("alerts"),
+                                               F.count("car_id").alias("cars"))
+    return hourly.withColumn("alert_share", F.col("alerts") / F.col("readings")).select(
+        "event_hour", "readings", "alerts", "alert_share", "cars")
+
+
+def silent_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet rows whose car id sent no reading at all, to find vehicles that stopped reporting."""
+    reporting = (common.readings(spark, root, keep=()).filter(F.col("car_id").isNotNull())
+                 .select(F.col("car_id").alias("__car_key")).distinct())
+    cars = common.dimensions(spark, root).cars.select("car_id", "driver_id", F.col("model_id").cast("int"),
+                                                      F.col("color_id").cast("int"))
+    return cars.join(reporting, F.col("car_id") == F.col("__car_key"), "left_anti")
+
+
+def driver_fleet_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver: cars listed, readings and alerts over all of them (enriched rows, fan-out included)."""
+    per_car = _rule_readings(spark, root).filter(F.col("car_id").isNotNull()).groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("__readings"), F.count_if(any_rule()).alias("__alerts"))
+    cars = common.dimensions(spark, root).cars.select("car_id", "driver_id")
+    fleet = cars.groupBy("driver_id").agg(F.count_distinct("car_id").alias("cars"))
+    usage = (cars.join(per_car.withColumnRenamed("car_id", "__car_key"), F.col("car_id") == F.col("__car_key"))
+             .groupBy("driver_id").agg(F.sum("__readings").alias("readings"), F.sum("__alerts").alias("alerts")))
+    return (fleet.join(usage, "driver_id", "left")
+            .select("driver_id", "cars", F.coalesce("readings", F.lit(0)).alias("readings"),
+                    F.coalesce("alerts", F.lit(0)).alias("alerts")))
+
+
+HOURLY_ALERT_RATES_CHECK_SQL = "WITH " + common.ENRICHED_READINGS_SQL + """
+SELECT date_trunc('hour', event_ts) AS event_hour, count(*) AS readings,
+       count(*) FILTER (WHERE speed > 200 OR gear <> expected_gear OR rpm > 6000) AS alerts,
+       count(*) FILTER (WHERE speed > 200 OR gear <> expected_gear OR rpm > 6000) / count(*) AS alert_share,
+       count(DISTINCT car_id) AS cars
+FROM enriched WHERE event_ts IS NOT NULL GROUP BY 1"""
+SILENT_CARS_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """
+SELECT car_id, driver_id, CAST(model_id AS INTEGER) AS model_id, CAST(color_id AS INTEGER) AS color_id FROM cars
+WHERE car_id NOT IN (SELECT car_id FROM readings WHERE car_id IS NOT NULL)"""
+DRIVER_FLEET_PROFILE_CHECK_SQL = "WITH " + common.ENRICHED_READINGS_SQL + """,
+fleet AS (SELECT driver_id, count(DISTINCT car_id) AS cars FROM cars GROUP BY 1),
+usage AS (SELECT driver_id, count(*) AS readings,
+                 count(*) FILTER (WHERE speed > 200 OR gear <> expected_gear OR rpm > 6000) AS alerts
+          FROM enriched WHERE driver_id IS NOT NULL GROUP BY 1)
+SELECT f.driver_id, f.cars, coalesce(u.readings, 0) AS readings, coalesce(u.alerts, 0) AS alerts
+FROM fleet f LEFT JOIN usage u USING (driver_id)"""

@@ -71,3 +71,16 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     if "://" not in folder or folder.startswith("file:"):
         os.makedirs(folder.replace("file:", "", 1), exist_ok=True)
     return folder
+
+
+def object_store_conf(endpoint: str, access_key: str, secret_key: str, path_style: bool = True) -> dict[str, str]:
+    """Session settings for an S3-compatible object store holding the dimension root.
+
+    Credentials come from the caller; pass the result as ``extra`` to
+    :func:`local_session` or to a cluster's session builder.
+    """
+    return {"spark.hadoop.fs.s3a.endpoint": endpoint,
+            "spark.hadoop.fs.s3a.access.key": access_key,
+            "spark.hadoop.fs.s3a.secret.key": secret_key,
+            "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+            "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem"}

@@ -59,6 +59,18 @@ def generate_fleet(spark: SparkSession, n: int = FLEET_SIZE, seed: int = 0, mode
         uniform_int(idx, 1, colors, seed, "color_id").alias("color_id"))
 
 
+def _load_rows(rows: DataFrame, index: Column, cars: int, start_s: int, seed: int, tick_seconds: int) -> DataFrame:
+    car, tick = F.pmod(index, F.lit(cars)), F.floor(index / F.lit(cars))
+    event_time = F.date_format(F.timestamp_seconds(F.lit(start_s) + tick * F.lit(tick_seconds)), ISO_MICROS)
+    car_id = digit_id(car, CAR_ID_DIGITS, seed)
+    return rows.select(
+        F.concat(car_id, F.lit("|"), event_time).alias("event_id"), car_id.alias("car_id"),
+        event_time.alias("event_time"),
+        uniform_int(index, *SPEED_RANGE, seed, "speed").alias("speed"),
+        uniform_int(index, *RPM_RANGE, seed, "rpm").alias("rpm"),
+        uniform_int(index, *GEAR_RANGE, seed, "gear").alias("gear"))
+
+
 def generate_telemetry(spark: SparkSession, cars: int, ticks: int, start: dt.datetime, seed: int = 0,
                        tick_seconds: int = 1, partitions: int | None = None) -> DataFrame:
     """One reading per car per tick for the fleet ``generate_fleet(spark, cars, seed)``.
@@ -68,16 +80,21 @@ def generate_telemetry(spark: SparkSession, cars: int, ticks: int, start: dt.dat
     vertical bar, then event_time.
     """
     start_s = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
-    rows = spark.range(0, ticks * cars, 1, partitions)
-    car, tick = F.pmod(F.col("id"), F.lit(cars)), F.floor(F.col("id") / F.lit(cars))
-    event_time = F.date_format(F.timestamp_seconds(F.lit(start_s) + tick * F.lit(tick_seconds)), ISO_MICROS)
-    car_id = digit_id(car, CAR_ID_DIGITS, seed)
-    return rows.select(
-        F.concat(car_id, F.lit("|"), event_time).alias("event_id"), car_id.alias("car_id"),
-        event_time.alias("event_time"),
-        uniform_int(F.col("id"), *SPEED_RANGE, seed, "speed").alias("speed"),
-        uniform_int(F.col("id"), *RPM_RANGE, seed, "rpm").alias("rpm"),
-        uniform_int(F.col("id"), *GEAR_RANGE, seed, "gear").alias("gear"))
+    return _load_rows(spark.range(0, ticks * cars, 1, partitions), F.col("id"), cars, start_s, seed, tick_seconds)
+
+
+def telemetry_stream(spark: SparkSession, cars: int, start: dt.datetime, seed: int = 0, tick_seconds: int = 1,
+                     ticks_per_batch: int = 1) -> DataFrame:
+    """An unbounded load: each micro-batch carries ``ticks_per_batch`` ticks of the whole fleet.
+
+    Driven by the ``rate-micro-batch`` source, whose row numbers play the
+    part of ``spark.range`` ids, so the stream yields exactly the rows of
+    :func:`generate_telemetry`, batch after batch.
+    """
+    start_s = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
+    rows = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", cars * ticks_per_batch)
+            .option("advanceMillisPerBatch", 1000 * tick_seconds * ticks_per_batch).load())
+    return _load_rows(rows, F.col("value"), cars, start_s, seed, tick_seconds)
 
 
 def as_messages(readings: DataFrame, topic: str = "vehicle-readings", partitions: int = 6) -> DataFrame:

@@ -34,10 +34,16 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets:
     return spark.readStream.format("kafka").options(**kafka_source_options(servers, topic, starting_offsets)).load()
 
 
-def kafka_sink(df: DataFrame, servers: str, topic: str) -> DataStreamWriter:
-    """A stream writer publishing the ``value`` column (and ``key`` if present) to a Kafka topic."""
-    return (df.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("topic", topic))
+def kafka_sink(df: DataFrame, servers: str, topic: str, checkpoint: str, name: str | None = None) -> DataStreamWriter:
+    """An append stream writer publishing ``value`` (and ``key`` if present) to a Kafka topic, checkpointed."""
+    writer = (df.writeStream.format("kafka").outputMode("append").option("kafka.bootstrap.servers", servers)
+              .option("topic", topic).option("checkpointLocation", checkpoint))
+    return writer.queryName(name) if name else writer
+
+
+def publish_kafka(df: DataFrame, servers: str, topic: str) -> None:
+    """Batch-publish the ``value`` column (and ``key`` if present) of a table to a Kafka topic."""
+    df.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
 def _is_local_dir(path: str) -> bool | None:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.codec import decode, encode
 from roadpulse.functions.times import parse_event_time
-from roadpulse.operators.alerts import detect_alerts
+from roadpulse.operators.alerts import alert_feed, detect_alerts
 from roadpulse.operators.enrich import enrich
 from roadpulse.operators.summary import TRACKED_COLORS, WATERMARK, WINDOW, summarise
 from roadpulse.schemas import ENRICHED, ENRICHED_FIELDS, PUBLISHED, READING, TOPIC_MESSAGE
@@ -137,3 +137,11 @@ def start_counter(spark: SparkSession, io: StageIO, trigger: Trigger = Trigger(p
     if io.name:
         writer = writer.queryName(io.name)
     return trigger.apply(writer).start()
+
+
+def start_alert_console(spark: SparkSession, alert_topic: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Print the eight-column alert feed of the alert topic to the console, for an operator watching live."""
+    records = read_folder_stream(spark, alert_topic, PUBLISHED, trigger.max_files_per_trigger)
+    feed = alert_feed(decode(records, ENRICHED))
+    writer = feed.writeStream.format("console").option("truncate", "false").outputMode("append")
+    return trigger.apply(writer).start()

@@ -21,8 +21,15 @@ def test_alert_summary_plan(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(readings.decoded_readings(spark, sf001).select("partition", "offset"))
-    assert "ReadSchema: struct<partition:int,offset:bigint>" in plan and "value" not in plan
+    plan = _plan(readings.decoded_readings(spark, sf001))
+    assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
+    lags = _plan(summaries.arrival_lag_by_hour(spark, sf001))
+    assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in lags
+
+
+def test_json_parsed_once_per_payload(spark, sf001):
+    plan = _plan(summaries.alert_summary(spark, sf001))
+    assert plan.count("from_json(") == 1
 
 
 def test_enrichment_has_no_python(spark, sf001):

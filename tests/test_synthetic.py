@@ -45,3 +45,17 @@ def test_messages_round_trip(spark):
     assert all(r[1] == 0 and r[2] == r[3] - 1 for r in offsets)
     back = decode(messages, READING)
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, load.collect()))
+
+
+def test_rate_driven_stream_yields_the_generated_load(spark, scratch):
+    from roadpulse.sources.synthetic import telemetry_stream
+    stream = telemetry_stream(spark, 10, START, seed=4, ticks_per_batch=3)
+    query = (stream.writeStream.format("parquet").option("path", f"{scratch}/load")
+             .option("checkpointLocation", f"{scratch}/cp").trigger(processingTime="0 seconds").start())
+    while query.isActive and sum(p.numInputRows for p in query.recentProgress) < 60:
+        query.awaitTermination(0.5)
+    query.stop()
+    got = spark.read.parquet(f"{scratch}/load")
+    expected = generate_telemetry(spark, 10, got.count() // 10, START, seed=4)
+    assert got.count() >= 60
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))

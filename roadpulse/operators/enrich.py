@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.rules import expected_gear
-from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, LOOKUP_BROADCAST_ROWS, broadcast_if_small
+from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, LOOKUP_BROADCAST_ROWS, broadcast_if, broadcast_if_small
 from roadpulse.sources.tables import Dimensions
 
 ENRICHMENT_COLUMNS = ("driver_id", "brand_name", "model_name", "color_name", "expected_gear")
@@ -60,9 +60,18 @@ def join_models(df: DataFrame, models: DataFrame, broadcast_rows: int = LOOKUP_B
             .drop("__model_key"))
 
 
-def car_attributes(dims: Dimensions) -> DataFrame:
-    """One row per fleet row: car_id, driver_id, model_id, color_id, brand_name, model_name, color_name."""
-    return join_models(join_colors(_cars(dims.cars), dims.colors), dims.models)
+def car_attributes(dims: Dimensions, broadcast_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+    """One row per fleet row: car_id, driver_id, model_id, color_id, brand_name, model_name, color_name.
+
+    The lookups are keyed tables, so this has exactly as many rows as the
+    fleet table; callers size their broadcasts by the fleet's row count.
+    """
+    colors = broadcast_if(_colors(dims.colors), dims.within("colors", broadcast_rows))
+    models = broadcast_if(_models(dims.models), dims.within("models", broadcast_rows))
+    with_colors = (_cars(dims.cars).join(colors, F.col("color_id").cast("bigint") == F.col("__color_key"), "left")
+                   .drop("__color_key"))
+    return (with_colors.join(models, F.col("model_id").cast("bigint") == F.col("__model_key"), "left")
+            .drop("__model_key"))
 
 
 def enrich(readings: DataFrame, dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS) -> DataFrame:
@@ -74,7 +83,7 @@ def enrich(readings: DataFrame, dims: Dimensions, broadcast_rows: int = FLEET_BR
     """
     attrs = (car_attributes(dims)
              .select(F.col("car_id").alias("__car_key"), "driver_id", "brand_name", "model_name", "color_name"))
-    attrs = broadcast_if_small(attrs, broadcast_rows)
+    attrs = broadcast_if(attrs, dims.within("cars", broadcast_rows))
     joined = readings.join(attrs, F.col("car_id") == F.col("__car_key"), "left")
     return joined.select(*[F.col(c) for c in readings.columns], "driver_id", "brand_name", "model_name",
                          "color_name", expected_gear("speed").alias("expected_gear"))

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.enrich import car_attributes
-from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, broadcast_if_small
+from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, broadcast_if
 from roadpulse.sources.tables import Dimensions
 
 
 def fleet_rows(dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS) -> DataFrame:
     """Per car id: ``__fleet_rows``, the number of fleet rows that list it."""
     counts = dims.cars.groupBy(F.col("car_id").alias("__car_key")).agg(F.count(F.lit(1)).alias("__fleet_rows"))
-    return broadcast_if_small(counts, broadcast_rows)
+    return broadcast_if(counts, dims.within("cars", broadcast_rows))
 
 
 def weigh_by_fleet(per_car: DataFrame, dims: Dimensions, counts: list[str],
@@ -37,5 +37,6 @@ def with_fleet_attributes(per_car: DataFrame, dims: Dimensions, broadcast_rows:
     """Per-car-id rows paired with each fleet row of that car (NULL attributes when unknown)."""
     attrs = car_attributes(dims).select(F.col("car_id").alias("__car_key"), "driver_id", "brand_name", "model_name",
                                         "color_name")
-    joined = per_car.join(broadcast_if_small(attrs, broadcast_rows), F.col("car_id") == F.col("__car_key"), "left")
+    attrs = broadcast_if(attrs, dims.within("cars", broadcast_rows))
+    joined = per_car.join(attrs, F.col("car_id") == F.col("__car_key"), "left")
     return joined.drop("__car_key")

@@ -7,7 +7,8 @@ by a coarse key that never decreases along the order (for a changelog, the
 micro-batch id), ordered within each group, and the first row of a group is
 linked to the last row of the previous group. The per-group last rows are
 handled the same way one level up, so only a tiny top level is ever ordered
-globally.
+globally. The per-group links hold one row per group; adaptive execution
+sees their size at runtime and broadcasts them back when they are small.
 """
 
 from __future__ import annotations
@@ -17,12 +18,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.operators.sizing import broadcast_if_small
 
 # Groups per second-level bucket when linking groups to their predecessors.
 GROUP_FANOUT = 4096
-# Group summaries up to this many rows are broadcast back to the rows.
-SUMMARY_BROADCAST_ROWS = 200_000
 
 KeyFn = Callable[[Column], Column]
 
@@ -57,9 +55,7 @@ def with_previous(df: DataFrame, order: Sequence[str], values: Sequence[str], ou
     else:
         top = Window.orderBy(f"{tag}_g")
         linked = last.withColumn(f"{tag}_before", F.lag(F.struct(f"{tag}_last")).over(top))
-    links = broadcast_if_small(
-        linked.select(f"{tag}_g", F.col(f"{tag}_before.{tag}_last").alias(f"{tag}_prev_group")),
-        SUMMARY_BROADCAST_ROWS)
+    links = linked.select(f"{tag}_g", F.col(f"{tag}_before.{tag}_last").alias(f"{tag}_prev_group"))
     joined = ranked.join(links, F.col(group) == F.col(f"{tag}_g"), "left")
     previous = F.when(F.col(f"{tag}_first"), F.col(f"{tag}_prev_group")).otherwise(F.col(f"{tag}_prev"))
     return (joined.withColumn(out, previous)

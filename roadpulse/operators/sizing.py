@@ -21,20 +21,23 @@ FLEET_BROADCAST_ROWS = 500_000
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """TRUE when ``df`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
-    large the table is.
+    A plain count aggregates one partial count per partition, and on a bare
+    Parquet table it reads only row-group metadata, so the check stays cheap
+    however large the table is. Pass the raw table, not a derived frame.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within ``max_rows``.
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` with a broadcast hint when ``small`` (a checked bound); streaming frames unchanged."""
+    return F.broadcast(df) if small and not df.isStreaming else df
 
-    Streaming frames are returned unchanged (they are never broadcast).
-    """
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when its own row count is within ``max_rows``."""
     if max_rows <= 0 or df.isStreaming:
         return df
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return broadcast_if(df, row_count_at_most(df, max_rows))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.rules import any_rule, expected_gear
 from roadpulse.functions.times import parse_event_time, window_start
 from roadpulse.operators.enrich import car_attributes
-from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, row_count_at_most
+from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS
 from roadpulse.sources.tables import Dimensions
 
 # The colours the summary tracks, by exact name.
@@ -75,7 +75,7 @@ def summarise_readings(readings: DataFrame, dims: Dimensions, duration: str = WI
               .filter(any_rule(rules))
               .withColumn("window_start", window_start(parse_event_time("event_time"), duration))
               .filter(F.col("window_start").isNotNull()))
-    if row_count_at_most(dims.cars, broadcast_rows):
+    if dims.within("cars", broadcast_rows):
         attrs = F.broadcast(car_attributes(dims).select(F.col("car_id").alias("__car_key"), "color_name"))
         enriched = alerts.join(attrs, F.col("car_id") == F.col("__car_key"), "left")
         return enriched.groupBy("window_start").agg(*summary_measures(colors))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.codec import decode
 from roadpulse.operators.changelog import compact
 from roadpulse.plans import common
-from roadpulse.schemas import ENRICHED, ENRICHED_FIELDS, MEASURES, READING, TOPIC_MESSAGE
+from roadpulse.schemas import ENRICHED, MEASURES, READING, TOPIC_MESSAGE
 from roadpulse.session import new_run_folder
 from roadpulse.sources.changelog import read_changelog
 from roadpulse.sources.tables import MESSAGES, read_messages, table_path

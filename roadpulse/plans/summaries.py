@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.rules import any_rule, default_rules, expected_gear, fired
 from roadpulse.functions.times import hour_start, parse_event_time, seconds_between, window_start
-from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, broadcast_if_small, spread
+from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, broadcast_if, spread
 from roadpulse.operators.fanout import weigh_by_fleet, with_fleet_attributes
 from roadpulse.operators.summary import summarise_readings
 from roadpulse.plans import common
@@ -180,8 +180,9 @@ def decode_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     messages = spread(read_messages(spark, root).select("value"))
     rows = decode(messages.withColumn("__text", payload_text("value")), READING,
                   keep=("value", "__text"))
-    known = broadcast_if_small(common.dimensions(spark, root).cars.select(F.col("car_id").alias("__car_key")).distinct(),
-                               FLEET_BROADCAST_ROWS).withColumn("__known", F.lit(True))
+    dims = common.dimensions(spark, root)
+    known = broadcast_if(dims.cars.select(F.col("car_id").alias("__car_key")).distinct(),
+                         dims.within("cars", FLEET_BROADCAST_ROWS)).withColumn("__known", F.lit(True))
     rows = rows.join(known, F.col("car_id") == F.col("__car_key"), "left")
     present = F.col("value").isNotNull() & (F.length("value") > 0)
     return rows.agg(
@@ -247,8 +248,8 @@ def unknown_car_readings(spark: SparkSession, root: str) -> DataFrame:
 
     Readings are counted per car id before the anti-join, so the join sees one row per car.
     """
-    known = broadcast_if_small(common.dimensions(spark, root).cars.select(F.col("car_id").alias("__car_key")),
-                               FLEET_BROADCAST_ROWS)
+    dims = common.dimensions(spark, root)
+    known = broadcast_if(dims.cars.select(F.col("car_id").alias("__car_key")), dims.within("cars", FLEET_BROADCAST_ROWS))
     per_car = (common.readings(spark, root, keep=()).filter(F.col("car_id").isNotNull())
                .groupBy("car_id").agg(F.count(F.lit(1)).alias("readings")))
     return per_car.join(known, F.col("car_id") == F.col("__car_key"), "left_anti")

@@ -7,7 +7,7 @@ and pushes filters into each scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,17 @@ class Dimensions:
     cars: DataFrame
     colors: DataFrame
     models: DataFrame
+    _counts: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def row_count(self, table: str) -> int:
+        """Rows of ``cars``, ``colors`` or ``models``, counted once per Dimensions object."""
+        if table not in self._counts:
+            self._counts[table] = getattr(self, table).count()
+        return self._counts[table]
+
+    def within(self, table: str, max_rows: int) -> bool:
+        """TRUE when the table has at most ``max_rows`` rows (a checked broadcast bound)."""
+        return max_rows > 0 and self.row_count(table) <= max_rows
 
     def cache(self) -> "Dimensions":
         """Cache all three, for long-running streams that join every batch."""

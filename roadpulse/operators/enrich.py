@@ -74,16 +74,29 @@ def car_attributes(dims: Dimensions, broadcast_rows: int = LOOKUP_BROADCAST_ROWS
             .drop("__model_key"))
 
 
-def enrich(readings: DataFrame, dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS) -> DataFrame:
+def fleet_side(dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS, partitions: int | None = None) -> DataFrame:
+    """The fleet side of the enrichment join: __car_key and the four names.
+
+    Broadcast when the fleet is within the bound. Otherwise, if
+    ``partitions`` is given, it is hash-partitioned by car id and cached, so a
+    stream joining it every micro-batch shuffles only its own rows.
+    """
+    attrs = (car_attributes(dims)
+             .select(F.col("car_id").alias("__car_key"), "driver_id", "brand_name", "model_name", "color_name"))
+    if dims.within("cars", broadcast_rows):
+        return F.broadcast(attrs)
+    return attrs.repartition(partitions, "__car_key").cache() if partitions else attrs
+
+
+def enrich(readings: DataFrame, dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS,
+           fleet: DataFrame | None = None) -> DataFrame:
     """Append driver_id, brand_name, model_name, color_name and expected_gear.
 
     ``readings`` holds at least car_id and speed; all its columns are kept in
     front, unchanged. Works on batch and streaming readings alike (the fleet
-    side is static).
+    side is static); ``fleet`` passes a prepared :func:`fleet_side`.
     """
-    attrs = (car_attributes(dims)
-             .select(F.col("car_id").alias("__car_key"), "driver_id", "brand_name", "model_name", "color_name"))
-    attrs = broadcast_if(attrs, dims.within("cars", broadcast_rows))
+    attrs = fleet if fleet is not None else fleet_side(dims, broadcast_rows)
     joined = readings.join(attrs, F.col("car_id") == F.col("__car_key"), "left")
     return joined.select(*[F.col(c) for c in readings.columns], "driver_id", "brand_name", "model_name",
                          "color_name", expected_gear("speed").alias("expected_gear"))

@@ -23,12 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions.codec import decode, encode
 from roadpulse.functions.times import parse_event_time
 from roadpulse.operators.alerts import alert_feed, detect_alerts
-from roadpulse.operators.enrich import enrich
+from roadpulse.operators.enrich import enrich, fleet_side
 from roadpulse.operators.summary import TRACKED_COLORS, WATERMARK, WINDOW, summarise
 from roadpulse.schemas import ENRICHED, ENRICHED_FIELDS, PUBLISHED, READING, TOPIC_MESSAGE
 from roadpulse.sources.changelog import append_batch
 from roadpulse.sources.tables import Dimensions
-from roadpulse.sources.topics import folder_sink, read_folder_stream, start_positions
+from roadpulse.sources.topics import folder_sink, kafka_sink, read_folder_stream, read_kafka, start_positions
 
 
 @dataclass
@@ -49,13 +49,31 @@ class Trigger:
 
 @dataclass
 class StageIO:
-    """Where a stage reads, writes and checkpoints."""
+    """Where a stage reads, writes and checkpoints.
+
+    ``source`` and ``sink`` are topic folders, or Kafka topic names when
+    ``kafka_servers`` is set (the counter's sink is always a changelog folder).
+    """
 
     source: str
     sink: str
     checkpoint: str
     name: str | None = None
     starting: str = "earliest"
+    kafka_servers: str | None = None
+
+
+def _read(spark: SparkSession, io: StageIO, schema, trigger: Trigger) -> DataFrame:
+    if io.kafka_servers:
+        return read_kafka(spark, io.kafka_servers, io.source, io.starting)
+    return _positioned(spark, read_folder_stream(spark, io.source, schema, trigger.max_files_per_trigger), io, schema)
+
+
+def _publish(records: DataFrame, io: StageIO):
+    if io.kafka_servers:
+        return kafka_sink(records.select("value"), io.kafka_servers, io.sink, io.checkpoint, io.name)
+    writer = folder_sink(records, io.sink, io.checkpoint)
+    return writer.queryName(io.name) if io.name else writer
 
 
 def _positioned(spark: SparkSession, stream: DataFrame, io: StageIO, schema) -> DataFrame:
@@ -69,10 +87,10 @@ def _positioned(spark: SparkSession, stream: DataFrame, io: StageIO, schema) ->
             .drop("__start_partition", "__start_offset"))
 
 
-def enrichment_stream(messages: DataFrame, dims: Dimensions) -> DataFrame:
+def enrichment_stream(messages: DataFrame, dims: Dimensions, fleet: DataFrame | None = None) -> DataFrame:
     """Topic messages to published enriched records: partition, offset, value (JSON)."""
     readings = decode(messages, READING, keep=("partition", "offset"))
-    return enrich(readings, dims).select("partition", "offset", encode(ENRICHED_FIELDS).alias("value"))
+    return enrich(readings, dims, fleet=fleet).select("partition", "offset", encode(ENRICHED_FIELDS).alias("value"))
 
 
 def detection_stream(enriched_records: DataFrame) -> DataFrame:
@@ -94,21 +112,15 @@ def start_enrichment(spark: SparkSession, io: StageIO, dims: Dimensions, trigger
     The dimensions are cached once at start and fixed for the run.
     """
     dims = dims.cache()
-    messages = read_folder_stream(spark, io.source, TOPIC_MESSAGE, trigger.max_files_per_trigger)
-    out = enrichment_stream(_positioned(spark, messages, io, TOPIC_MESSAGE), dims)
-    writer = folder_sink(out, io.sink, io.checkpoint)
-    if io.name:
-        writer = writer.queryName(io.name)
-    return trigger.apply(writer).start()
+    fleet = fleet_side(dims, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    out = enrichment_stream(_read(spark, io, TOPIC_MESSAGE, trigger), dims, fleet)
+    return trigger.apply(_publish(out, io)).start()
 
 
 def start_detection(spark: SparkSession, io: StageIO, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Stream the enriched topic, keep alerts and publish them to the alert topic folder."""
-    records = read_folder_stream(spark, io.source, PUBLISHED, trigger.max_files_per_trigger)
-    writer = folder_sink(detection_stream(_positioned(spark, records, io, PUBLISHED)), io.sink, io.checkpoint)
-    if io.name:
-        writer = writer.queryName(io.name)
-    return trigger.apply(writer).start()
+    records = _read(spark, io, PUBLISHED, trigger)
+    return trigger.apply(_publish(detection_stream(records), io)).start()
 
 
 def changelog_writer(path: str):
@@ -130,8 +142,7 @@ def changelog_writer(path: str):
 def start_counter(spark: SparkSession, io: StageIO, trigger: Trigger = Trigger(processing_time="1 second"),
                   duration: str = WINDOW, watermark: str = WATERMARK) -> StreamingQuery:
     """Stream the alert topic and append each micro-batch's updated windows to the changelog folder."""
-    records = read_folder_stream(spark, io.source, PUBLISHED, trigger.max_files_per_trigger)
-    summary = summary_stream(_positioned(spark, records, io, PUBLISHED), duration, watermark)
+    summary = summary_stream(_read(spark, io, PUBLISHED, trigger), duration, watermark)
     writer = (summary.writeStream.outputMode("update").option("checkpointLocation", io.checkpoint)
               .foreachBatch(changelog_writer(io.sink)))
     if io.name:

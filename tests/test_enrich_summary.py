@@ -91,3 +91,12 @@ def test_ten_minute_windows_sum_minutes(spark, sf001):
     tens = summarise_readings(rows, d, duration="10 minutes").select(F.col("window_start").alias("w"),
                                                                     F.col("num_of_rows").alias("n"))
     assert Counter(map(tuple, minutes.collect())) == Counter(map(tuple, tens.collect()))
+
+
+def test_partitioned_fleet_side_matches_broadcast(spark):
+    from roadpulse.operators.enrich import fleet_side
+    d = dims(spark)
+    readings = spark.createDataFrame(READINGS, READING)
+    prepared = fleet_side(d, broadcast_rows=0, partitions=4)
+    assert Counter(map(tuple, enrich(readings, d, fleet=prepared).collect())) == \
+        Counter(map(tuple, enrich(readings, d).collect()))

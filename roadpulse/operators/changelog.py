@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.display import RPM_RED_ZONE, SPEED_RED_ZONE, red_zone, signed, speed_band, thousands
 from roadpulse.functions.times import parse_log_time
-from roadpulse.operators.ordering import with_previous
+from roadpulse.operators.ordering import GROUP_FANOUT, with_previous
 from roadpulse.schemas import MEASURES
 
 TRAILING_SPAN = "30 minutes"
@@ -122,10 +122,16 @@ def trend(log: DataFrame, span: str = TRAILING_SPAN) -> DataFrame:
 def deltas(log: DataFrame) -> DataFrame:
     """Per row: change of alert count, peak speed and peak rpm from the previous row in log order.
 
-    The first row is its own predecessor.
+    The first row is its own predecessor. Rows are ordered within groups of
+    one micro-batch and one hour of windows, so a replay batch that touched
+    many windows is spread over many tasks; groups link to their
+    predecessors through per-batch, then per-4096-batch summaries.
     """
     values = ["num_of_rows", "maximum_speed", "maximum_rpm"]
-    linked = with_previous(log, _order_cols(log), values, out="__prev", group="batch_id")
+    hour = F.floor(F.unix_seconds("window_start") / F.lit(3600))
+    keyed = log.withColumn("__group", F.struct(F.col("batch_id").alias("batch"), hour.alias("hour")))
+    linked = with_previous(keyed, _order_cols(log), values, out="__prev", group="__group",
+                           levels=[lambda g: g.getField("batch"), lambda b: F.floor(b / F.lit(GROUP_FANOUT))])
     prev = F.coalesce(F.col("__prev"), F.struct(*[F.col(v) for v in values]))
     return linked.withColumn("__prev", prev).select(
         *_order_cols(log, ("line_no", "batch_id", "window_start")),

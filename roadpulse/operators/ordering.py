@@ -33,9 +33,10 @@ def with_previous(df: DataFrame, order: Sequence[str], values: Sequence[str], ou
                   group: str | None = None, levels: Sequence[KeyFn] | None = None, _depth: int = 0) -> DataFrame:
     """Add struct column ``out`` holding ``values`` of the row just before in ``order``.
 
-    ``out`` is NULL for the first row. ``group`` names a numeric column that
-    never decreases along ``order`` (default: the first order column); each
-    entry of ``levels`` maps a group key to a coarser one for the level above.
+    ``out`` is NULL for the first row. ``group`` names a column (a number or
+    a struct of numbers) that never decreases along ``order`` (default: the
+    first order column); each entry of ``levels`` maps a group key to a
+    coarser one for the level above.
     """
     group = group or order[0]
     levels = list(levels) if levels is not None else [_by_bucket(GROUP_FANOUT)]

@@ -87,6 +87,9 @@ def test_with_previous_matches_a_sort(spark):
     for levels in ([], [lambda c: F.floor(c / 4)], [lambda c: F.floor(c / 3), lambda c: F.floor(c / 2)]):
         out = with_previous(df, order, ["v"], levels=levels).select("line_no", "previous.v").collect()
         assert {r[0]: r[1] for r in out} == want
+    keyed = df.withColumn("g", F.struct(F.col("batch_id").alias("b"), F.floor(F.col("minute") / 2).alias("m")))
+    out = with_previous(keyed, order, ["v"], group="g", levels=[lambda g: g.getField("b"), lambda b: F.floor(b / 8)])
+    assert {r[0]: r[1] for r in out.select("line_no", "previous.v").collect()} == want
 
 
 def test_changelog_folders_replace_batches_and_read_back(spark, scratch):

@@ -7,6 +7,8 @@ in a fresh folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,14 @@ def _layout(spark: SparkSession, root: str, label: str, messages: str | None = N
     return ChainLayout(new_run_folder(spark, label), messages or table_path(root, MESSAGES))
 
 
+def _arrival_ordered(spark: SparkSession, root: str, label: str) -> ChainLayout:
+    """A chain folder whose readings topic is the landed topic replayed in arrival order."""
+    layout = _layout(spark, root, label)
+    replay = layout.path("topic")
+    republish_in_arrival_order(read_messages(spark, root), replay, REPLAY_SLICES)
+    return ChainLayout(layout.base, replay)
+
+
 def _compacted(spark: SparkSession, path: str) -> DataFrame:
     return compact(read_changelog(spark, path)).select("window_start", *MEASURES)
 
@@ -81,10 +91,7 @@ def stream_restart(spark: SparkSession, root: str) -> DataFrame:
     The topic is replayed in arrival order, one slice per micro-batch, so the
     stop falls between (or inside) batches.
     """
-    layout = _layout(spark, root, "restart")
-    replay = layout.path("topic")
-    republish_in_arrival_order(read_messages(spark, root), replay, REPLAY_SLICES)
-    layout = ChainLayout(layout.base, replay)
+    layout = _arrival_ordered(spark, root, "restart")
     dims = common.dimensions(spark, root)
     slow = Trigger(processing_time="0 seconds", max_files_per_trigger=1)
     stop_after(start_enrichment(spark, layout.enrichment_io(), dims, slow), batches=3)
@@ -107,8 +114,7 @@ def _alerts_in_arrival_order(spark: SparkSession, root: str, label: str) -> tupl
 def summary_restart(spark: SparkSession, root: str) -> DataFrame:
     """Stop the counter mid-run and restart it from its checkpoint, appending to the same changelog."""
     layout, ordered = _alerts_in_arrival_order(spark, root, "summary-restart")
-    io = layout.counter_io()
-    io = type(io)(ordered, io.sink, io.checkpoint)
+    io = replace(layout.counter_io(), source=ordered)
     stop_after(start_counter(spark, io, Trigger(processing_time="0 seconds", max_files_per_trigger=1)), batches=4)
     run_to_end(start_counter(spark, io, Trigger(available_now=True, max_files_per_trigger=1)))
     return _compacted(spark, io.sink)
@@ -129,8 +135,7 @@ def summary_replay(spark: SparkSession, root: str) -> DataFrame:
 
 def _arrival_ordered_counter(spark: SparkSession, root: str, label: str) -> str:
     layout, ordered = _alerts_in_arrival_order(spark, root, label)
-    io = layout.counter_io()
-    io = type(io)(ordered, io.sink, io.checkpoint)
+    io = replace(layout.counter_io(), source=ordered)
     run_to_end(start_counter(spark, io, Trigger(available_now=True, max_files_per_trigger=1)))
     return io.sink
 
@@ -155,10 +160,8 @@ def stream_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     A payload seen again while the watermark on broker time still remembers
     it is dropped; messages without a payload are all kept.
     """
-    layout = _layout(spark, root, "dedup")
-    replay = layout.path("topic")
-    republish_in_arrival_order(read_messages(spark, root), replay, REPLAY_SLICES)
-    messages = read_folder_stream(spark, replay, TOPIC_MESSAGE, max_files_per_trigger=1)
+    layout = _arrival_ordered(spark, root, "dedup")
+    messages = read_folder_stream(spark, layout.messages, TOPIC_MESSAGE, max_files_per_trigger=1)
     key = F.coalesce(F.col("value"), F.concat(F.lit(b"\x00no-payload:"),
                                               F.concat_ws(":", "partition", "offset").cast("binary")))
     unique = (messages.withColumn("__key", key).withWatermark("timestamp", DEDUP_WATERMARK)

@@ -85,3 +85,36 @@ def test_latest_start_skips_existing_messages(spark, data_dir, scratch):
     run_to_end(start_enrichment(spark, layout.enrichment_io("latest"), dims, Trigger(available_now=True)))
     published = read_published(spark, layout.enriched)
     assert published.count() > 0 and published.filter("offset < 100").count() == 0
+
+
+def test_arrival_order_changelog_obeys_its_laws(spark, sf001):
+    from pyspark.sql import functions as F
+    from roadpulse.operators.changelog import consistency_violations
+    from roadpulse.plans import streams, summaries
+    log = streams.stream_changelog(spark, sf001)
+    assert consistency_violations(log.withColumn("line_no", F.monotonically_increasing_id())).count() == 0
+    batch = {r["window_start"]: r for r in summaries.alert_summary(spark, sf001).collect()}
+    streamed = compact(log).collect()
+    assert {r["window_start"] for r in streamed} <= set(batch)
+    for r in streamed:
+        full = batch[r["window_start"]]
+        assert r["num_of_rows"] <= full["num_of_rows"]
+        assert r["num_of_black"] <= full["num_of_black"] and r["num_of_white"] <= full["num_of_white"]
+    assert sum(r["num_of_rows"] for r in streamed) > 0.9 * sum(r["num_of_rows"] for r in batch.values())
+
+
+def test_dedup_stream_drops_repeats_within_the_watermark(spark, sf001):
+    from pyspark.sql import functions as F
+    from roadpulse.plans import streams
+    from roadpulse.sources.tables import read_messages
+    out = streams.stream_dedup_readings(spark, sf001)
+    messages = read_messages(spark, sf001).select("partition", "offset", "value", "timestamp")
+    kept = out.join(messages, ["partition", "offset"])
+    assert kept.count() == out.count()
+    distinct_payloads = messages.filter("value IS NOT NULL").select("value").distinct().count()
+    assert kept.filter("value IS NOT NULL").select("value").distinct().count() == distinct_payloads
+    assert kept.filter("value IS NULL").count() == messages.filter("value IS NULL").count()
+    spans = (kept.filter("value IS NOT NULL").groupBy("value")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("a"), F.max("timestamp").alias("b"))
+             .filter("n > 1").collect())
+    assert all((r["b"] - r["a"]).total_seconds() > 120 for r in spans)

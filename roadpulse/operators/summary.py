@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.rules import any_rule, expected_gear
 from roadpulse.functions.times import parse_event_time, window_start
-from roadpulse.operators.enrich import car_attributes
+from roadpulse.operators.enrich import car_attributes, enrich
+from roadpulse.operators.fanout import weigh_by_fleet
 from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS
 from roadpulse.sources.tables import Dimensions
 
@@ -92,3 +93,23 @@ def summarise_readings(readings: DataFrame, dims: Dimensions, duration: str = WI
           for c in colors],
         F.max("__speed").alias("maximum_speed"), F.max("__gear").alias("maximum_gear"),
         F.max("__rpm").alias("maximum_rpm"))
+
+
+def alert_share(readings: DataFrame, dims: Dimensions, duration: str = WINDOW,
+                broadcast_rows: int = FLEET_BROADCAST_ROWS) -> DataFrame:
+    """Per window: enriched readings, alerts and the share that alert (fleet fan-out counted).
+
+    With a broadcastable fleet, readings meet the fleet map-side; otherwise
+    they are first counted per (window, car) and weighed by the car's fleet rows.
+    """
+    rows = (readings.withColumn("window_start", window_start(parse_event_time("event_time"), duration))
+            .filter(F.col("window_start").isNotNull()))
+    if dims.within("cars", broadcast_rows):
+        counts = enrich(rows, dims, broadcast_rows).groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("readings"), F.count_if(any_rule()).alias("alerts"))
+    else:
+        per_car = rows.withColumn("expected_gear", expected_gear("speed")).groupBy("window_start", "car_id").agg(
+            F.count(F.lit(1)).alias("readings"), F.count_if(any_rule()).alias("alerts"))
+        counts = (weigh_by_fleet(per_car, dims, ["readings", "alerts"], broadcast_rows).groupBy("window_start")
+                  .agg(F.sum("readings").alias("readings"), F.sum("alerts").alias("alerts")))
+    return counts.withColumn("alert_share", F.col("alerts") / F.col("readings"))

@@ -9,7 +9,7 @@ from roadpulse.functions.rules import any_rule, default_rules, expected_gear, fi
 from roadpulse.functions.times import hour_start, parse_event_time, seconds_between, window_start
 from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, broadcast_if, spread
 from roadpulse.operators.fanout import weigh_by_fleet, with_fleet_attributes
-from roadpulse.operators.summary import summarise_readings
+from roadpulse.operators.summary import alert_share, summarise_readings
 from roadpulse.plans import common
 from roadpulse.schemas import MEASURES, READING
 from roadpulse.functions.codec import decode, is_json_object, payload_text
@@ -74,12 +74,7 @@ def _timed_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_share_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Per minute: enriched readings, alerts and the share that alert."""
-    rows = (common.enriched(spark, root, keep=())
-            .withColumn("window_start", window_start(parse_event_time("event_time")))
-            .filter(F.col("window_start").isNotNull()))
-    counts = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("readings"),
-                                              F.count_if(any_rule()).alias("alerts"))
-    return counts.withColumn("alert_share", F.col("alerts") / F.col("readings"))
+    return alert_share(common.readings(spark, root, keep=()), common.dimensions(spark, root))
 
 
 def distinct_alert_cars_per_window(spark: SparkSession, root: str) -> DataFrame:

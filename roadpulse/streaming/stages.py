@@ -14,6 +14,7 @@ checkpoint; a restart reads the current tables.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from roadpulse.sources.changelog import append_batch
 from roadpulse.sources.tables import Dimensions
 from roadpulse.sources.topics import folder_sink, kafka_sink, read_folder_stream, read_kafka, start_positions
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Trigger:
@@ -112,6 +115,8 @@ def start_enrichment(spark: SparkSession, io: StageIO, dims: Dimensions, trigger
     The dimensions are cached once at start and fixed for the run.
     """
     dims = dims.cache()
+    log.info("enrichment dimensions: cars=%d car_colors=%d car_models=%d",
+             dims.row_count("cars"), dims.row_count("colors"), dims.row_count("models"))
     fleet = fleet_side(dims, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
     out = enrichment_stream(_read(spark, io, TOPIC_MESSAGE, trigger), dims, fleet)
     return trigger.apply(_publish(out, io)).start()

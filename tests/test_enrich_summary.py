@@ -100,3 +100,11 @@ def test_partitioned_fleet_side_matches_broadcast(spark):
     prepared = fleet_side(d, broadcast_rows=0, partitions=4)
     assert Counter(map(tuple, enrich(readings, d, fleet=prepared).collect())) == \
         Counter(map(tuple, enrich(readings, d).collect()))
+
+
+def test_alert_share_paths_agree(spark, sf001):
+    from roadpulse.operators.summary import alert_share
+    rows = common.readings(spark, sf001, keep=())
+    d = common.dimensions(spark, sf001)
+    assert Counter(map(tuple, alert_share(rows, d).collect())) == \
+        Counter(map(tuple, alert_share(rows, d, broadcast_rows=0).collect()))

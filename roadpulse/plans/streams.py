@@ -10,18 +10,17 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.functions.codec import decode
 from roadpulse.operators.changelog import compact
 from roadpulse.plans import common
 from roadpulse.schemas import ENRICHED, MEASURES, READING, TOPIC_MESSAGE
-from roadpulse.session import new_run_folder
+from roadpulse.session import new_run_folder, use_utc
 from roadpulse.sources.changelog import read_changelog
 from roadpulse.sources.tables import MESSAGES, read_messages, table_path
 from roadpulse.sources.topics import folder_sink, read_folder_stream, read_published, republish_in_arrival_order
 from roadpulse.streaming.chain import ChainLayout, drain, run_bounded, run_to_end, start_chain, stop_after
-from roadpulse.streaming.stages import Trigger, start_counter, start_detection, start_enrichment
+from roadpulse.streaming.stages import Trigger, drop_repeated_deliveries, start_counter, start_detection, start_enrichment
 
 # Slices of a topic replayed in arrival order, one micro-batch each.
 REPLAY_SLICES = 12
@@ -30,7 +29,7 @@ DEDUP_WATERMARK = "2 minutes"
 
 
 def _layout(spark: SparkSession, root: str, label: str, messages: str | None = None) -> ChainLayout:
-    common.dimensions(spark, root)
+    use_utc(spark)
     return ChainLayout(new_run_folder(spark, label), messages or table_path(root, MESSAGES))
 
 
@@ -162,11 +161,7 @@ def stream_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     """
     layout = _arrival_ordered(spark, root, "dedup")
     messages = read_folder_stream(spark, layout.messages, TOPIC_MESSAGE, max_files_per_trigger=1)
-    key = F.coalesce(F.col("value"), F.concat(F.lit(b"\x00no-payload:"),
-                                              F.concat_ws(":", "partition", "offset").cast("binary")))
-    unique = (messages.withColumn("__key", key).withWatermark("timestamp", DEDUP_WATERMARK)
-              .dropDuplicatesWithinWatermark(["__key"]))
-    readings = decode(unique, READING, keep=("partition", "offset"))
+    readings = decode(drop_repeated_deliveries(messages, DEDUP_WATERMARK), READING, keep=("partition", "offset"))
     out = layout.path("readings")
     run_to_end(folder_sink(readings, out, layout.checkpoint("dedup")).trigger(availableNow=True).start())
     return spark.read.parquet(out).select("partition", "offset", *READING.fieldNames())

@@ -90,6 +90,19 @@ def _positioned(spark: SparkSession, stream: DataFrame, io: StageIO, schema) ->
             .drop("__start_partition", "__start_offset"))
 
 
+def drop_repeated_deliveries(messages: DataFrame, watermark: str) -> DataFrame:
+    """Topic messages with repeats of the same payload dropped while the broker-time watermark remembers it.
+
+    Messages without a payload never count as repeats of each other. The
+    state per payload is released once the watermark passes it, so memory
+    stays bounded by the delivery rate times the watermark delay.
+    """
+    key = F.coalesce(F.col("value"), F.concat(F.lit(b"\x00no-payload:"),
+                                              F.concat_ws(":", "partition", "offset").cast("binary")))
+    return (messages.withColumn("__key", key).withWatermark("timestamp", watermark)
+            .dropDuplicatesWithinWatermark(["__key"]).drop("__key"))
+
+
 def enrichment_stream(messages: DataFrame, dims: Dimensions, fleet: DataFrame | None = None) -> DataFrame:
     """Topic messages to published enriched records: partition, offset, value (JSON)."""
     readings = decode(messages, READING, keep=("partition", "offset"))

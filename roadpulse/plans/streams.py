@@ -10,10 +10,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.functions.codec import decode
 from roadpulse.operators.changelog import compact
-from roadpulse.plans import common
+from roadpulse.plans import common, summaries
 from roadpulse.schemas import ENRICHED, MEASURES, READING, TOPIC_MESSAGE
 from roadpulse.session import new_run_folder, use_utc
 from roadpulse.sources.changelog import read_changelog
@@ -165,3 +166,18 @@ def stream_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     out = layout.path("readings")
     run_to_end(folder_sink(readings, out, layout.checkpoint("dedup")).trigger(availableNow=True).start())
     return spark.read.parquet(out).select("partition", "offset", *READING.fieldNames())
+
+
+def watermark_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute: alerts in the batch summary, alerts the watermarked stream kept, and the difference dropped.
+
+    The stream replays the topic in arrival order, so alerts that arrive after
+    the 30-second watermark passed their minute are missing from its changelog.
+    Both sides hold one row per minute.
+    """
+    batch = summaries.alert_summary(spark, root).select("window_start", F.col("num_of_rows").alias("batch_alerts"))
+    streamed = stream_late_data(spark, root).select("window_start", F.col("num_of_rows").alias("streamed_alerts"))
+    joined = batch.join(streamed, "window_start", "left")
+    kept = F.coalesce(F.col("streamed_alerts"), F.lit(0)).cast("bigint")
+    return joined.select("window_start", "batch_alerts", kept.alias("streamed_alerts"),
+                         (F.col("batch_alerts") - kept).alias("dropped"))

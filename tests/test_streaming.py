@@ -118,3 +118,9 @@ def test_dedup_stream_drops_repeats_within_the_watermark(spark, sf001):
              .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("a"), F.max("timestamp").alias("b"))
              .filter("n > 1").collect())
     assert all((r["b"] - r["a"]).total_seconds() > 120 for r in spans)
+
+
+def test_watermark_loss_accounts_for_every_alert(spark, sf001):
+    from roadpulse.plans import streams
+    rows = streams.watermark_loss(spark, sf001).collect()
+    assert rows and all(r["dropped"] >= 0 and r["streamed_alerts"] + r["dropped"] == r["batch_alerts"] for r in rows)

@@ -82,7 +82,3 @@ SUMMARY = T.StructType([T.StructField("window_start", T.TimestampType())] + SUMM
 # One changelog row: a window's running totals after a micro-batch.
 CHANGELOG = T.StructType([T.StructField("batch_id", T.LongType()),
                           T.StructField("window_start", T.TimestampType())] + SUMMARY_MEASURES.fields)
-
-# The changelog as stored in text files: window_start as 'yyyy-MM-dd HH:mm:ss'.
-CHANGELOG_TEXT = T.StructType([T.StructField("batch_id", T.LongType()),
-                               T.StructField("window_start", T.StringType())] + SUMMARY_MEASURES.fields)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import changelog as ops
 from roadpulse.operators.ordering import with_previous
+from roadpulse.schemas import CHANGELOG
 from roadpulse.sources.changelog import read_changelog, write_batches
 
 LOG_DDL = ("line_no BIGINT, batch_id BIGINT, window_start STRING, num_of_rows BIGINT, num_of_black BIGINT, "
@@ -95,6 +96,8 @@ def test_with_previous_matches_a_sort(spark):
 def test_changelog_folders_replace_batches_and_read_back(spark, scratch):
     path = f"{scratch}/log"
     assert read_changelog(spark, path).count() == 0
+    assert [(f.name, f.dataType) for f in read_changelog(spark, path).schema] == \
+        [(f.name, f.dataType) for f in CHANGELOG]
     written = log(spark).drop("line_no")
     write_batches(written, path)
     write_batches(written.filter(F.col("batch_id") == 2), path)

@@ -124,3 +124,22 @@ def test_watermark_loss_accounts_for_every_alert(spark, sf001):
     from roadpulse.plans import streams
     rows = streams.watermark_loss(spark, sf001).collect()
     assert rows and all(r["dropped"] >= 0 and r["streamed_alerts"] + r["dropped"] == r["batch_alerts"] for r in rows)
+
+
+def test_console_feed_runs_over_an_alert_folder(spark, scratch):
+    from roadpulse.streaming.stages import start_alert_console
+    topic = f"{scratch}/alerts"
+    spark.createDataFrame([_alert_record(0, "16:00:10")], "partition INT, offset BIGINT, value STRING") \
+        .write.parquet(topic)
+    query = start_alert_console(spark, topic, Trigger(available_now=True))
+    run_to_end(query)
+    assert query.lastProgress["numInputRows"] == 1
+
+
+def test_object_store_settings_carry_the_callers_credentials():
+    from roadpulse.session import object_store_conf
+    # Made-up endpoint and keys for the test.
+    conf = object_store_conf("http://store:9000", "key-id", "key-secret")
+    assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert conf["spark.hadoop.fs.s3a.access.key"] == "key-id"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"

@@ -24,6 +24,18 @@ def changelog_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_changelog(spark, target)
 
 
+def snapshot_changelog(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Compact a running counter's changelog folder into one Parquet table of newest totals per window.
+
+    A counter logging every second leaves one small folder per micro-batch;
+    dashboards over long runs read this snapshot (replaced on each run)
+    instead of every folder.
+    """
+    use_utc(spark)
+    log_ops.compact(read_changelog(spark, path)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def compacted_windows(spark: SparkSession, root: str) -> DataFrame:
     """The newest running totals of each window."""
     return log_ops.compact(alert_log(spark, root)).select("window_start", "batch_id", *MEASURES)

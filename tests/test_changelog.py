@@ -103,3 +103,16 @@ def test_changelog_folders_replace_batches_and_read_back(spark, scratch):
     write_batches(written.filter(F.col("batch_id") == 2), path)
     back = read_changelog(spark, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, written.collect()), key=str)
+
+
+def test_dashboard_figures_over_a_stream_changelog_folder(spark, scratch):
+    from roadpulse.plans.dashboard import snapshot_changelog
+    path = f"{scratch}/log"
+    write_batches(log(spark).drop("line_no"), path)
+    stream_log = read_changelog(spark, path)
+    kpis = ops.dashboard_kpis(stream_log).first()
+    assert kpis["session_total"] == 41 and kpis["window_start"] == ts("2026-03-02 06:03:00")
+    assert ops.deltas(stream_log).count() == len(LOG)
+    snapshot = snapshot_changelog(spark, path, f"{scratch}/snapshot")
+    assert {r["window_start"]: r["num_of_rows"] for r in snapshot.collect()} == {
+        ts("2026-03-02 06:00:00"): 9, ts("2026-03-02 06:01:00"): 8, ts("2026-03-02 06:03:00"): 2}

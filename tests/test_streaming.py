@@ -143,3 +143,10 @@ def test_object_store_settings_carry_the_callers_credentials():
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
     assert conf["spark.hadoop.fs.s3a.access.key"] == "key-id"
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+
+
+def test_counter_restart_equals_an_uninterrupted_run(spark, sf001):
+    from roadpulse.plans import streams
+    restarted = Counter(map(tuple, streams.summary_restart(spark, sf001).collect()))
+    uninterrupted = Counter(map(tuple, streams.stream_late_data(spark, sf001).collect()))
+    assert restarted == uninterrupted

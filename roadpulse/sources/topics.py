@@ -46,10 +46,10 @@ def publish_kafka(df: DataFrame, servers: str, topic: str) -> None:
     df.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def _is_local_dir(path: str) -> bool | None:
+def _local_path(path: str) -> str | None:
     if "://" in path and not path.startswith("file:"):
         return None
-    return os.path.isdir(path.replace("file:", "", 1))
+    return path.replace("file:", "", 1)
 
 
 def read_folder_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -57,14 +57,19 @@ def read_folder_stream(spark: SparkSession, path: str, schema: T.StructType,
     """A folder (or a single landed Parquet file) as a file stream with a fixed schema.
 
     A file stream needs a folder; a landed single file is streamed from its
-    parent folder with a name filter.
+    parent folder with a name filter. A local topic folder that does not
+    exist yet is created with an empty sink commit log, so a stage can start
+    before the stage feeding it and still read only committed files.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_local_dir(path) is False:
+    local = _local_path(path)
+    if local is not None and os.path.isfile(local):
         parent, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(parent)
+    if local is not None and not os.path.exists(local):
+        os.makedirs(os.path.join(local, "_spark_metadata"), exist_ok=True)
     return reader.parquet(path)
 
 

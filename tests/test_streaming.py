@@ -150,3 +150,17 @@ def test_counter_restart_equals_an_uninterrupted_run(spark, sf001):
     restarted = Counter(map(tuple, streams.summary_restart(spark, sf001).collect()))
     uninterrupted = Counter(map(tuple, streams.stream_late_data(spark, sf001).collect()))
     assert restarted == uninterrupted
+
+
+def test_downstream_stage_may_start_first(spark, data_dir, scratch):
+    from roadpulse.streaming.chain import drain
+    from roadpulse.streaming.stages import start_detection, start_enrichment
+    root = f"{data_dir}/sf0.001"
+    layout = ChainLayout(scratch, f"{root}/sensor_messages.parquet")
+    dims = common.dimensions(spark, root)
+    detection = start_detection(spark, layout.detection_io())
+    enrichment = start_enrichment(spark, layout.enrichment_io(), dims)
+    drain([enrichment, detection])
+    published = decode(read_published(spark, layout.alerts), ENRICHED, keep=("partition", "offset"))
+    whole = common.alerts(spark, root)
+    assert Counter(map(tuple, published.collect())) == Counter(map(tuple, whole.select(*published.columns).collect()))

@@ -1,7 +1,8 @@
 """Words and word n-grams of Arrow text columns as 64-bit hashes, computed a block of texts at a time.
 
 Words are runs of anything but ASCII white space (space and U+0009 to U+000D),
-with A-Z lower-cased and no other letter changed. A null text has no words.
+or of anything but ASCII punctuation and white space, with A-Z lower-cased and
+no other letter changed. A null text has no words.
 Two different words or n-grams share a hash with a chance of about one in 2^64.
 """
 
@@ -15,13 +16,15 @@ import pyarrow as pa
 _RANDOM = np.random.Generator(np.random.PCG64(20260302))
 # A random odd value for each place in an n-gram, and a random value for each byte; white space counts as nothing.
 _PLACES = _RANDOM.integers(0, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
-_BYTE[_SPACE] = 0
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
+# What may separate words, as a table of all bytes: white space, or any ASCII character but letters and digits.
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 BLOCK_BYTES = 1 << 20
 
 
@@ -50,9 +53,8 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
-def _word_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_places(inside: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Index of the first byte of each word of ``data``; texts begin at ``offsets``."""
-    inside = ~_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = offsets[offsets < len(data)]
@@ -60,20 +62,21 @@ def _word_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def _hash_block(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the texts of one block, and how many words come before each text."""
-    starts = _word_places(data, offsets)
+    inside = ~between[data]
+    starts = _word_places(inside, data, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     lengths = np.diff(np.append(starts, len(data)))
     places = np.arange(starts[0], len(data), dtype=np.int64)
     places -= np.repeat(starts, lengths)
-    values = _BYTE[data[starts[0]:]]
+    values = _BYTE[data[starts[0]:]] * inside[starts[0]:]
     values *= _powers(int(lengths.max()))[places]
     return mixed(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets)
 
 
-def hashed_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_blocks(texts: pa.Array, between: np.ndarray = WHITE_SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (index of the block's first text, word hashes, offsets): text i of a block has hashes[offsets[i]:offsets[i + 1]]."""
     if not len(texts):
         return
@@ -82,13 +85,13 @@ def hashed_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
         end = min(end, len(texts))
-        yield (at, *_hash_block(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]))
+        yield (at, *_hash_block(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], between))
         at = end
 
 
-def hashed_texts(texts: pa.Array) -> Iterator[np.ndarray]:
+def hashed_texts(texts: pa.Array, between: np.ndarray = WHITE_SPACE) -> Iterator[np.ndarray]:
     """The word hashes of each text of a column, in order."""
-    for _, hashes, offsets in hashed_blocks(texts):
+    for _, hashes, offsets in hashed_blocks(texts, between):
         for i in range(len(offsets) - 1):
             yield hashes[offsets[i]:offsets[i + 1]]
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from roadpulse.session import local_session
@@ -6,3 +8,8 @@ from roadpulse.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     return local_session(cores=4, shuffle_partitions=4)
+
+
+@pytest.fixture(scope="session")
+def data_dir():
+    return os.environ["TEST_DATA_DIR"]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_table, written
+from roadpulse.operators.sizing import broadcast_if_small
 
 # Kinds that count by themselves, in the order in which spans at the same place are listed.
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -80,9 +81,9 @@ def _confirmed(parts: DataFrame) -> DataFrame:
 def credential_spans(docs: DataFrame) -> DataFrame:
     """Every credential in the texts of ``docs`` (doc_id, text).
 
-    Returns (doc_id, strong, linked), one row per input row: arrays of (start,
-    end, kind), places counted in characters from 0, end exclusive, kind an
-    index into ``KINDS``. ``strong`` holds what counts by itself, ``linked``
+    Returns (doc_id, row, strong, linked), one row per input row: the hash of both
+    columns, and arrays of (start, end, kind), places counted in characters from
+    0, end exclusive, kind an index into ``KINDS``. ``strong`` holds what counts by itself, ``linked``
     the weak parts that others confirm. Null and empty texts have none. Repeated rows
     stay, each with its spans; other columns are ignored.
     """
@@ -105,7 +106,28 @@ def credential_spans(docs: DataFrame) -> DataFrame:
     parts = found.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("p")).select("row", "p.*")
     linked = _confirmed(parts).groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind")).alias("linked"))
     return found.join(linked, "row", "left").select(
-        "doc_id", "strong", F.coalesce("linked", F.array().cast("array<struct<start:bigint,end:bigint,kind:int>>")).alias("linked"))
+        "doc_id", "row", "strong", F.coalesce("linked", F.array().cast("array<struct<start:bigint,end:bigint,kind:int>>")).alias("linked"))
+
+
+def redacted(docs: DataFrame, mark: str = "[secret]", most: int = 100_000) -> DataFrame:
+    """``docs`` with every credential in its text replaced by ``mark``; all columns and rows stay.
+
+    Findings of up to ``most`` documents are broadcast, so that texts need no shuffle.
+    """
+    spans = F.array_sort(F.concat("strong", "linked")).alias("__spans")
+    found = written(credential_spans(docs).where("size(strong) + size(linked) > 0").select(F.col("row").alias("__row"), spans)
+                    .dropDuplicates(["__row"]), "redactions")
+    text = docs["text"]
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+
+    def replace(state: Column, span: Column) -> Column:
+        before = F.substr(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+        return F.when(span["start"] >= state["at"], F.struct(span["end"].alias("at"), F.concat(state["out"], before, F.lit(mark)).alias("out"))).otherwise(
+            F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
+
+    clean = F.aggregate("__spans", start, replace, lambda s: F.concat(s["out"], F.substr(text, (s["at"] + 1).cast("int"))))
+    joined = docs.join(broadcast_if_small(found, most), F.xxhash64(docs["doc_id"], text) == F.col("__row"), "left")
+    return joined.select(*[F.when(F.col("__row").isNull(), text).otherwise(clean).alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

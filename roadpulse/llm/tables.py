@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadpulse.operators.sizing import broadcast_if_small
 from roadpulse.session import shared_folder
 
 
@@ -22,3 +24,12 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_folder(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(docs: DataFrame, found: DataFrame, key: Column, most: int = 1_000_000) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not among the values of ``found``, a table of one column.
+
+    Up to ``most`` values are broadcast, so that texts need no shuffle.
+    """
+    found = written(found.toDF("__found").where("__found is not null").distinct(), "found")
+    return docs.join(broadcast_if_small(found, most), key == F.col("__found"), "left_anti")

@@ -43,5 +43,12 @@ def test_weak_parts_need_their_complement(spark):
     assert sorted(names) == [(1, []), (2, []), (3, both), (3, both), (4, []), (5, []), (6, ["endpoint", *both]), (7, []), (8, ["secret"]), (9, [])]
 
 
+def test_redaction(spark):
+    rows = [(1, 'é token = "0123456789abcdef0123456789abcdef" end', 5), (2, "clean", 5), (3, None, 5), (3, None, 5), (4, "AKIAABCDEFGHIJKL k3XbQ9vT2mLp8RzWc5Yd", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    assert sorted(map(tuple, secrets.redacted(docs).collect()), key=str) == sorted(
+        [(1, 'é [secret]" end', 5), (2, "clean", 5), (3, None, 5), (3, None, 5), (4, "[secret] [secret]", 5)], key=str)
+
+
 def test_no_rows(spark):
     assert secrets.credential_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0

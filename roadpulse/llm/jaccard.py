@@ -32,7 +32,7 @@ from roadpulse.operators.sizing import broadcast_if_small
 # N-grams with a hash below this (a quarter of all) are looked up across the whole corpus.
 PROBE_BELOW = np.uint64(1 << 62)
 # An n-gram in more sets than this is frequent.
-FREQUENT = 32
+FREQUENT = 1000
 # Ids of this many sets or fewer are broadcast to fetch their texts; 16 bytes each.
 BROADCAST_IDS = 1_000_000
 
@@ -77,8 +77,8 @@ def _whole_sets(n: int):
 
 
 def signatures_of(shared: np.ndarray, counts: np.ndarray, size: int, percent: int, combine: int,
-                  frequent: int) -> np.ndarray:
-    """Signatures of a set of ``size`` n-grams, of which ``shared`` (in ``counts`` sets each) occur in others too.
+                  frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Single and combined signatures of a set of ``size`` n-grams, of which ``shared`` (in ``counts`` sets each) occur in others too.
 
     ``shared`` is in the order common to all sets: by count, then by hash. A
     partner lacks at most ``spare`` of the n-grams, and both sides together
@@ -94,12 +94,10 @@ def signatures_of(shared: np.ndarray, counts: np.ndarray, size: int, percent: in
     singles = shared[:min(rare, max(0, spare + 1 - alone))]
     left = apart - alone - rare
     if alone + rare > spare or left < 0:
-        return singles
+        return singles, singles[:0]
     reach = (combine - 1) * (left + 1) + 1 + (spare - alone - rare)
     runs = shared[rare:rare + max(reach, combine)].view(np.uint64)
-    if len(runs) < combine:
-        return singles
-    return np.concatenate([singles, ngrams(runs, combine).view(np.int64)])
+    return singles, ngrams(runs, combine).view(np.int64) if len(runs) >= combine else singles[:0]
 
 
 def _signatures(percent: int, combine: int, frequent: int):
@@ -109,11 +107,22 @@ def _signatures(percent: int, combine: int, frequent: int):
             held, offsets = column.flatten(), column.offsets.to_numpy() - column.offsets[0].as_py()
             counts, hashes = (held.field(name).to_numpy(zero_copy_only=False) for name in ("sets", "shingle"))
             sizes = batch.column("n").to_numpy(zero_copy_only=False)
-            found = [signatures_of(hashes[a:b], counts[a:b], int(size), percent, combine, frequent)
-                     for a, b, size in zip(offsets[:-1], offsets[1:], sizes, strict=True)]
+            hashed, before, places, widths, lengths, rare = [], [], [], [], [], []
+            for a, b, size in zip(offsets[:-1], offsets[1:], sizes.tolist(), strict=True):
+                single, runs = signatures_of(hashes[a:b], counts[a:b], size, percent, combine, frequent)
+                rare.append(size - int((counts[a:b] > frequent).sum()))
+                hashed += [single, runs]
+                before += [np.append(0, x[:-1])[:len(x)] for x in (single, runs)]
+                places += [np.arange(len(single)) + size - (b - a), np.arange(len(runs)) + rare[-1]]
+                widths += [np.zeros(len(single), np.int64), np.full(len(runs), combine - 1)]
+                lengths.append(len(single) + len(runs))
+            fields = [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (hashed, before, places, widths)]
+            signatures = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)),
+                                                  pa.StructArray.from_arrays(fields, names=["signature", "before", "place", "width"]))
+            company = [counts[a:b].sum() / n for a, b, n in zip(offsets[:-1], offsets[1:], sizes, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("n"), pa.array(np.diff(offsets), pa.int64()),
-                 pa.array(found, pa.list_(pa.int64()))], names=["key", "n", "common", "signatures"])
+                [batch.column("key"), batch.column("n"), pa.array(np.diff(offsets), pa.int64()), pa.array(rare, pa.int64()),
+                 pa.array(company, pa.float64()), signatures], names=["key", "n", "common", "rare", "company", "signatures"])
     return run
 
 
@@ -123,6 +132,20 @@ def _may_link(a: str, b: str, percent: int) -> str:
     return f"100 * {common} >= {percent} * ({a}.n + {b}.n - {common})"
 
 
+def _meet(percent: int) -> str:
+    """Condition on the places of the first signature that linking sets x and y share.
+
+    What stands before it in one set is not in the other, and linking sets of
+    these sizes have at least ``need`` n-grams in common. A combined signature
+    may come later, by what can break up the runs before it. Sets that also share
+    the signature before have met there.
+    """
+    need = f"ceil({percent} * (x.n + y.n) / {100 + percent})"
+    breaks = f"x.width * (x.n + y.n - 2 * {need} - x.rare - y.rare)"
+    return (f"x.place <= x.n - {need} + {breaks} and y.place <= y.n - {need} + {breaks} "
+            "and (x.before != y.before or x.before = 0)")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold."""
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
@@ -163,11 +186,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, combine: int
                .join(open_sets.select("key", "n"), "key"))
     signed = written(ordered.select("key", "n", "shared")
                      .mapInArrow(_signatures(percent, combine, frequent),
-                                 "key long, n long, common long, signatures array<long>")
-                     .select("key", "n", "common", F.explode("signatures").alias("signature")), "signatures")
+                                 "key long, n long, common long, rare long, company double, "
+                                 "signatures array<struct<signature:long,before:long,place:long,width:long>>")
+                     .select("key", "n", "common", "rare", "company", F.inline("signatures")), "signatures")
 
     typical = (signed.groupBy("signature")
-               .agg(F.min(F.struct((-F.col("common") / F.col("n")).alias("order"), "key", "n", "common")).alias("t"),
+               .agg(F.min(F.struct((-F.col("company")).alias("order"), "key", "n", "common")).alias("t"),
                     F.count("*").alias("rows")).where("rows > 1")
                .select("signature", F.col("t.key").alias("key"), F.col("t.n").alias("n"), F.col("t.common").alias("common")))
     stars = (signed.alias("y").join(typical.alias("x"), "signature")
@@ -184,7 +208,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, combine: int
     outside = placed.where("component != centre")
     apart = (outside.alias("x").join(placed.alias("y"), "signature")
              .where("x.component != y.component and (y.component = y.centre or x.key < y.key)")
-             .where(_may_link("x", "y", percent))
+             .where(_may_link("x", "y", percent)).where(_meet(percent))
              .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
     links = first_links.union(_links(apart, sets, percent))
     return _by_document(found, kinds, connected_components(links, "a", "b"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -37,30 +38,38 @@ SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "ids binary")
 
 
+_MARKS = string.punctuation.encode()
+
+
 class WordIds(dict):
-    """Token ids, as bytes, of each word met, for tokenizers that treat words apart from each other."""
+    """Token ids, as bytes, of each word met, for tokenizers that ignore case and treat words and punctuation apart."""
 
-    def __init__(self, file: str, limit: int = 600_000):
+    def __init__(self, file: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(file), limit
-        self.apart = self._ids("a b  c\n") == self._ids("a") + self._ids("b") + self._ids("c")
+        self.apart = self._ids("Ab  c,!\nd") == b"".join(map(self._ids, ["ab", "c", ",!", "d"]))
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self[word] = self._ids(word)
+        text, stem = word.decode(), word.rstrip(_MARKS)
+        if stem != word and text[:len(text) - len(word) + len(stem)][-1:].isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = self._ids(text)
+        self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
         """Unsigned little-endian 32-bit token ids of ``text``."""
-        if not self.apart:
+        if not self.apart or "<|" in text:  # special tokens are found before case is ignored
             return self._ids(text)
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self.__getitem__, text.encode().lower().replace(b"\n", b" ").split(b" ")))
 
 
 def differencing(sizes: np.ndarray, windows: int) -> list[list[int]]:

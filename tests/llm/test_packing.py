@@ -14,7 +14,7 @@ from roadpulse.llm.packing import default_tokenizer, differencing, packed_sequen
 def test_round_trip(spark):
     rng = random.Random(5)
     texts = [" ".join(rng.choices(["Ab", "cd,", "émeute", "x9", "don't", "\n"], k=rng.choice([1, 30, 400, 5000])))
-             for _ in range(60)] + [None, "", " ", "a\x85b\x1cc d", "<|endoftext|> x", "ΑΣ ΣΑΣ"]
+             for _ in range(60)] + [None, "", " ", "a\x85b\x1cc d", "<|endoftext|> x", "<|ENDOFTEXT|> x", "ΑΣ, ΣΑΣ", "É,! e\u0301.. A\u0301; x_. don't' (WORD***) “q”. 12., ’."]
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     found = packed_sequences(spark.createDataFrame(rows, "doc_id long, text string, ids string"), default_tokenizer()).collect()
     tokenizer = Tokenizer.from_file(default_tokenizer())

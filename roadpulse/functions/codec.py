@@ -22,25 +22,28 @@ def payload_text(value: Column | str) -> Column:
     return F.make_valid_utf8(as_column(value).cast("string"))
 
 
-def is_json_object(text: Column | str) -> Column:
-    """TRUE when the text is a JSON object (even ``{}``); FALSE for anything else.
+# What JSON itself does not allow, but the parser would by default.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    ``json_object_keys`` is NULL for invalid JSON, empty text and JSON values
-    that are not objects.
-    """
-    return F.json_object_keys(as_column(text)).isNotNull()
+
+def is_json_object(text: Column | str) -> Column:
+    """TRUE when the whole text is one JSON object (even ``{}``); FALSE for anything else, NULL included."""
+    return decode_fields(text, T.StructType([T.StructField("any", T.StringType())])).isNotNull()
 
 
 def decode_fields(text: Column | str, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``.
+    """Parse JSON text into a struct of ``schema``; NULL unless the whole text is one JSON object.
 
     Field names match case-sensitively and a repeated name keeps its last
     value. A JSON number in a STRING field becomes its text; a string or a
-    fraction in an INT field becomes NULL. Non-object text gives all-NULL
-    fields (a NULL struct for NULL or empty text; select its fields with
-    ``struct.*`` and both read as NULL columns).
+    fraction in an INT field becomes NULL.
+
+    The text is parsed as the only element of an array, which leaves no room
+    for anything after the object.
     """
-    return F.from_json(as_column(text), schema, {"mode": "PERMISSIVE"})
+    objects = F.from_json(F.concat(F.lit("["), as_column(text), F.lit("]")), T.ArrayType(schema), _STRICT)
+    # A filter over the parsed array, so that it is parsed once.
+    return F.get(F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
 
 
 def decode(df: DataFrame, schema: T.StructType, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from roadpulse.functions.codec import as_column
 
 # ISO-8601 date-time as the cars send it: date, 'T' or one space, hh:mm:ss, an
 # optional fraction of up to six digits, then optionally 'Z' or +hh:mm / -hh:mm.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Rendering of a timestamp with exactly six fraction digits.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

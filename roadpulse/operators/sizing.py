@@ -41,19 +41,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over at least ``min_partitions`` partitions when it has fewer.
+    """``df`` spread round-robin over ``min_partitions`` partitions when at most half as many hold rows.
 
-    A landed topic written as a single row group scans as one task, which
-    would leave every per-row step (JSON parsing above all) on one core. Large
-    inputs already scan as many partitions and pass through unchanged, so no
-    shuffle is added where the scan is parallel.
+    A landed topic written as a single row group has all its rows in one split
+    of the file, however many splits there are, which would leave every per-row
+    step (JSON parsing above all) on one core. A scan that keeps most cores busy
+    passes through unchanged. Reading no column, the check needs metadata only.
     """
     if df.isStreaming:
         return df
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
+        busy = df.select(F.spark_partition_id().alias("split")).distinct().count()
     except (AttributeError, NotImplementedError):
         # Sessions without a local SparkContext (Spark Connect) cannot see scan partitions; leave the plan as is.
         return df
-    return df.repartition(target) if partitions < target else df
+    return df.repartition(target) if 2 * busy <= target else df

@@ -72,16 +72,13 @@ def alert_counter_service(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_stream_chain(spark: SparkSession, root: str) -> DataFrame:
-    """Start the three chained stages together, drain them, then start them again; the compacted changelog.
+    """Start the three chained stages together and drain them; the compacted changelog.
 
     The stages run concurrently, each with its own checkpoint, and are
-    drained upstream first. The second start resumes from the checkpoints and
-    finds nothing new, so it neither repeats nor loses published records.
+    drained upstream first.
     """
     layout = _layout(spark, root, "chain")
-    dims = common.dimensions(spark, root)
-    for _ in range(2):
-        drain(start_chain(spark, layout, dims, starting="earliest"))
+    drain(start_chain(spark, layout, common.dimensions(spark, root), starting="earliest"))
     return _compacted(spark, layout.changelog())
 
 
@@ -92,11 +89,11 @@ def stream_restart(spark: SparkSession, root: str) -> DataFrame:
     stop falls between (or inside) batches.
     """
     layout = _arrival_ordered(spark, root, "restart")
-    dims = common.dimensions(spark, root)
     slow = Trigger(processing_time="0 seconds", max_files_per_trigger=1)
-    stop_after(start_enrichment(spark, layout.enrichment_io(), dims, slow), batches=3)
+    stop_after(start_enrichment(spark, layout.enrichment_io(), common.dimensions(spark, root), slow), batches=3)
     stop_after(start_detection(spark, layout.detection_io(), slow), batches=2)
-    run_bounded(spark, layout, dims, stages=("enrichment", "detection"))
+    # A restart reads the fleet as it is by then.
+    run_bounded(spark, layout, common.dimensions(spark, root), stages=("enrichment", "detection"))
     return _decoded_alerts(spark, layout.alerts)
 
 

@@ -17,24 +17,24 @@ from roadpulse.sources.tables import Dimensions
 
 # Default car models: (model_id, brand, model).
 DEFAULT_MODELS = [
-    (1, "Mazda", "3"),
-    (2, "Mazda", "6"),
-    (3, "Toyota", "Corolla"),
-    (4, "Hyundai", "i20"),
-    (5, "Kia", "Sportage"),
-    (6, "Kia", "Rio"),
-    (7, "Kia", "Picanto"),
+    (1, "Skoda", "Octavia"),
+    (2, "Skoda", "Fabia"),
+    (3, "Renault", "Clio"),
+    (4, "Volvo", "V60"),
+    (5, "Fiat", "Panda"),
+    (6, "Fiat", "Tipo"),
+    (7, "Seat", "Leon"),
 ]
 
 # Default car colours: (color_id, name).
 DEFAULT_COLORS = [
     (1, "Black"),
-    (2, "Red"),
-    (3, "Gray"),
+    (2, "Orange"),
+    (3, "Beige"),
     (4, "White"),
-    (5, "Green"),
-    (6, "Blue"),
-    (7, "Pink"),
+    (5, "Brown"),
+    (6, "Purple"),
+    (7, "Gold"),
 ]
 
 

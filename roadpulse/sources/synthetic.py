@@ -79,6 +79,8 @@ def generate_telemetry(spark: SparkSession, cars: int, ticks: int, start: dt.dat
     event_time is written with six fraction digits; event_id is car id, a
     vertical bar, then event_time.
     """
+    if cars > 9 * 10 ** (CAR_ID_DIGITS - 1):
+        raise ValueError(f"at most {9 * 10 ** (CAR_ID_DIGITS - 1)} cars have distinct {CAR_ID_DIGITS}-digit ids")
     start_s = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
     return _load_rows(spark.range(0, ticks * cars, 1, partitions), F.col("id"), cars, start_s, seed, tick_seconds)
 

@@ -24,9 +24,8 @@ from roadpulse.schemas import PUBLISHED
 
 
 def kafka_source_options(servers: str, topic: str, starting_offsets: str = "earliest") -> dict[str, str]:
-    """Options of a Kafka stream source for one topic."""
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets,
-            "failOnDataLoss": "false"}
+    """Options of a Kafka stream source for one topic; it fails if unread records have expired."""
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -98,7 +97,10 @@ def start_positions(spark: SparkSession, topic: DataFrame, path: str) -> DataFra
     """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Nothing there yet, or a first start that was stopped while writing.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         latest = topic.groupBy(F.col("partition").alias("__start_partition")).agg(
             F.max("offset").alias("__start_offset"))
         latest.write.mode("overwrite").parquet(path)
@@ -112,14 +114,16 @@ def republish_in_arrival_order(messages: DataFrame, path: str, slices: int, orde
     one file per trigger replays the topic in the order the broker received
     it: late readings arrive late, as they did. Each slice is one write,
     made after the previous one, so file times follow arrival order. The
-    messages are assigned to slices once and cached for the writes.
+    messages are assigned to slices once and cached for the writes; those
+    without a time come first.
     """
     bounds = messages.agg(F.min(F.unix_micros(order)).alias("lo"), F.max(F.unix_micros(order)).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         messages.limit(0).write.mode("overwrite").parquet(path)
         return
     width = max(1, (bounds["hi"] - bounds["lo"]) // slices + 1)
-    sliced = messages.withColumn("__slice", ((F.unix_micros(order) - F.lit(bounds["lo"])) / F.lit(width)).cast("int"))
+    place = ((F.unix_micros(order) - F.lit(bounds["lo"])) / F.lit(width)).cast("int")
+    sliced = messages.withColumn("__slice", F.coalesce(place, F.lit(0)))
     sliced = sliced.persist()
     try:
         for i in range(slices):

@@ -27,7 +27,9 @@ from roadpulse.operators.alerts import alert_feed, detect_alerts
 from roadpulse.operators.enrich import enrich, fleet_side
 from roadpulse.operators.summary import TRACKED_COLORS, WATERMARK, WINDOW, summarise
 from roadpulse.schemas import ENRICHED, ENRICHED_FIELDS, PUBLISHED, READING, TOPIC_MESSAGE
+from roadpulse.session import new_run_folder
 from roadpulse.sources.changelog import append_batch
+from roadpulse.sources.dimensions import write_dimensions
 from roadpulse.sources.tables import Dimensions
 from roadpulse.sources.topics import folder_sink, kafka_sink, read_folder_stream, read_kafka, start_positions
 
@@ -125,9 +127,11 @@ def summary_stream(alert_records: DataFrame, duration: str = WINDOW, watermark:
 def start_enrichment(spark: SparkSession, io: StageIO, dims: Dimensions, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Stream topic messages, enrich them and publish JSON records to the enriched topic folder.
 
-    The dimensions are cached once at start and fixed for the run.
+    The dimensions are landed in a folder of this start and fixed for the run,
+    so a later start never meets rows cached for an earlier one. Pass newly read
+    dimensions at each start to pick up fleet changes.
     """
-    dims = dims.cache()
+    dims = write_dimensions(dims, new_run_folder(spark, "fleet")).cache()
     log.info("enrichment dimensions: cars=%d car_colors=%d car_models=%d",
              dims.row_count("cars"), dims.row_count("colors"), dims.row_count("models"))
     fleet = fleet_side(dims, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -44,7 +44,7 @@ _MARKS = string.punctuation.encode()
 class WordIds(dict):
     """Token ids, as bytes, of each word met, for tokenizers that ignore case and treat words and punctuation apart."""
 
-    def __init__(self, file: str, limit: int = 1_000_000):
+    def __init__(self, file: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()

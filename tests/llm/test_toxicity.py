@@ -40,7 +40,7 @@ def test_held_out_documents(spark, data_dir):
 
 def test_odd_rows(spark):
     rng = random.Random(1)
-    plain = [(i, " ".join(rng.choices("a b c d e f g".split(), k=30)), 0) for i in range(200)]
+    plain = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(30)), 0) for i in range(200)]
     made_up = [(i, t + " blip zorg blip zorg" * (i % 10 == 0), 9) for i, t, _ in plain] + [(300, None, 0), (301, "", 0), (None, "blip zorg blip", 0)]
     docs = spark.createDataFrame(made_up, "doc_id long, text string, score int")
     labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)] + [(5, None), (None, 1)], "doc_id long, toxic int")

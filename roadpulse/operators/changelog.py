@@ -3,7 +3,8 @@
 An update-mode changelog holds one row per window per micro-batch that
 touched it, with the window's running totals after that batch. The newest
 row of a window is its true figure; summing all rows overcounts. Log order is
-(batch_id, window_start, line_no).
+(batch_id, window_start, line_no); a log without line numbers, such as the
+counter's own, has one row per batch and window and needs none.
 """
 
 from __future__ import annotations
@@ -186,12 +187,12 @@ def red_zones(compacted: DataFrame) -> DataFrame:
 
 def recent_feed(log: DataFrame, n: int = RECENT_ROWS, span: str = TRAILING_SPAN) -> DataFrame:
     """The ``n`` newest rows of the trailing range, relabelled for the live table."""
-    order = [F.desc("window_start"), F.desc("batch_id"), F.desc("line_no")]
+    order = [F.desc(c) for c in _order_cols(log, ("window_start", "batch_id", "line_no"))]
     return trailing(log, span).orderBy(*order).limit(n).select(
         F.col("window_start").alias("timestamp"), F.col("num_of_rows").alias("total_alerts"),
         F.col("num_of_black").alias("black_cars"), F.col("num_of_white").alias("white_cars"),
         F.col("num_of_silver").alias("silver_cars"), F.col("maximum_speed").alias("top_speed"),
-        F.col("maximum_rpm").alias("peak_rpm"), "line_no")
+        F.col("maximum_rpm").alias("peak_rpm"), *_order_cols(log, ("line_no",)))
 
 
 def consistency_violations(log: DataFrame) -> DataFrame:
@@ -213,7 +214,7 @@ def consistency_violations(log: DataFrame) -> DataFrame:
                              F.when(F.coalesce(max_fell, F.lit(False)), F.lit("max_decreased")),
                              F.when(F.coalesce(exceed, F.lit(False)), F.lit("colors_exceed"))),
                      lambda r: r.isNotNull())
-    return checked.select("line_no", "batch_id", "window_start", F.explode(rules).alias("rule"))
+    return checked.select(*_order_cols(log, ("line_no", "batch_id", "window_start")), F.explode(rules).alias("rule"))
 
 
 def missing_minutes(log: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from roadpulse.functions.rules import expected_gear
 from roadpulse.operators.sizing import FLEET_BROADCAST_ROWS, LOOKUP_BROADCAST_ROWS, broadcast_if, broadcast_if_small
 from roadpulse.sources.tables import Dimensions
 
+# Parts into which one car's readings are dealt when a stream joins a large fleet.
+SALTS = 8
 ENRICHMENT_COLUMNS = ("driver_id", "brand_name", "model_name", "color_name", "expected_gear")
 
 
@@ -78,14 +80,19 @@ def fleet_side(dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS, par
     """The fleet side of the enrichment join: __car_key and the four names.
 
     Broadcast when the fleet is within the bound. Otherwise, if
-    ``partitions`` is given, it is hash-partitioned by car id and cached, so a
-    stream joining it every micro-batch shuffles only its own rows.
+    ``partitions`` is given, it is hash-partitioned and cached, so a stream
+    joining it every micro-batch shuffles only its own rows. Each fleet row is
+    then repeated under ``SALTS`` values of __salt, over which the readings of
+    one car are dealt: Spark does not split a hot key that meets a cached side.
     """
     attrs = (car_attributes(dims)
              .select(F.col("car_id").alias("__car_key"), "driver_id", "brand_name", "model_name", "color_name"))
     if dims.within("cars", broadcast_rows):
         return F.broadcast(attrs)
-    return attrs.repartition(partitions, "__car_key").cache() if partitions else attrs
+    if not partitions:
+        return attrs
+    salted = attrs.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return salted.repartition(partitions, "__car_key", "__salt").cache()
 
 
 def enrich(readings: DataFrame, dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS,
@@ -97,6 +104,13 @@ def enrich(readings: DataFrame, dims: Dimensions, broadcast_rows: int = FLEET_BR
     side is static); ``fleet`` passes a prepared :func:`fleet_side`.
     """
     attrs = fleet if fleet is not None else fleet_side(dims, broadcast_rows)
-    joined = readings.join(attrs, F.col("car_id") == F.col("__car_key"), "left")
-    return joined.select(*[F.col(c) for c in readings.columns], "driver_id", "brand_name", "model_name",
+    same_car = F.col("car_id") == F.col("__car_key")
+    columns = readings.columns
+    if "__salt" in attrs.columns:
+        row = F.xxhash64(*columns)
+        # Readings without a car match nothing; any salt spreads them.
+        readings = readings.withColumn("__part", F.when(F.col("car_id").isNull(), row).otherwise(F.pmod(row, F.lit(SALTS))))
+        same_car &= F.col("__part") == F.col("__salt")
+    joined = readings.join(attrs, same_car, "left")
+    return joined.select(*[F.col(c) for c in columns], "driver_id", "brand_name", "model_name",
                          "color_name", expected_gear("speed").alias("expected_gear"))

@@ -13,18 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.codec import decode
+from roadpulse.functions.rules import any_rule, expected_gear, fired
+from roadpulse.operators import changelog as log_ops
+from roadpulse.operators.enrich import car_attributes
 from roadpulse.operators.changelog import compact
 from roadpulse.plans import common, summaries
 from roadpulse.schemas import ENRICHED, MEASURES, READING, TOPIC_MESSAGE
 from roadpulse.session import new_run_folder, use_utc
 from roadpulse.sources.changelog import read_changelog
 from roadpulse.sources.tables import MESSAGES, read_messages, table_path
-from roadpulse.sources.topics import folder_sink, read_folder_stream, read_published, republish_in_arrival_order
-from roadpulse.streaming.chain import ChainLayout, drain, run_bounded, run_to_end, start_chain, stop_after
-from roadpulse.streaming.stages import Trigger, drop_repeated_deliveries, start_counter, start_detection, start_enrichment
+from roadpulse.sources.topics import folder_sink, published_by_arrival, read_folder_stream, read_published
+from roadpulse.streaming.chain import ChainLayout, drain, run_bounded, run_to_end, start_chain
+from roadpulse.streaming.stages import (StageIO, Trigger, drop_repeated_deliveries, fleet_state, start_counter,
+                                        start_detection, start_enrichment, start_fleet_state, start_stateful)
 
 # Slices of a topic replayed in arrival order, one micro-batch each.
 REPLAY_SLICES = 12
+# Slices after which a job that shows a restart stops its running streams.
+SLICES_BEFORE_STOP = 4
 # How long a delivered payload is remembered to drop its repeats (copies trail by up to 30 s).
 DEDUP_WATERMARK = "2 minutes"
 
@@ -34,14 +40,6 @@ def _layout(spark: SparkSession, root: str, label: str, messages: str | None = N
     return ChainLayout(new_run_folder(spark, label), messages or table_path(root, MESSAGES))
 
 
-def _arrival_ordered(spark: SparkSession, root: str, label: str) -> ChainLayout:
-    """A chain folder whose readings topic is the landed topic replayed in arrival order."""
-    layout = _layout(spark, root, label)
-    replay = layout.path("topic")
-    republish_in_arrival_order(read_messages(spark, root), replay, REPLAY_SLICES)
-    return ChainLayout(layout.base, replay)
-
-
 def _compacted(spark: SparkSession, path: str) -> DataFrame:
     return compact(read_changelog(spark, path)).select("window_start", *MEASURES)
 
@@ -54,14 +52,14 @@ def enrichment_service(spark: SparkSession, root: str) -> DataFrame:
     """Stream the readings topic through enrichment; the published enriched records."""
     layout = _layout(spark, root, "enrichment")
     run_bounded(spark, layout, common.dimensions(spark, root), stages=("enrichment",))
-    return read_published(spark, layout.enriched)
+    return read_published(spark, layout.enriched).select("partition", "offset", "value")
 
 
 def detection_service(spark: SparkSession, root: str) -> DataFrame:
     """Stream the enriched topic through detection; the published alert records."""
     layout = _layout(spark, root, "detection")
     run_bounded(spark, layout, common.dimensions(spark, root), stages=("enrichment", "detection"))
-    return read_published(spark, layout.alerts)
+    return read_published(spark, layout.alerts).select("partition", "offset", "value")
 
 
 def alert_counter_service(spark: SparkSession, root: str) -> DataFrame:
@@ -83,38 +81,38 @@ def fleet_stream_chain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_restart(spark: SparkSession, root: str) -> DataFrame:
-    """Stop enrichment and detection mid-run, restart both from their checkpoints; all alert records.
-
-    The topic is replayed in arrival order, one slice per micro-batch, so the
-    stop falls between (or inside) batches.
-    """
-    layout = _arrival_ordered(spark, root, "restart")
-    slow = Trigger(processing_time="0 seconds", max_files_per_trigger=1)
-    stop_after(start_enrichment(spark, layout.enrichment_io(), common.dimensions(spark, root), slow), batches=3)
-    stop_after(start_detection(spark, layout.detection_io(), slow), batches=2)
+    """Stop enrichment and detection while their topic grows, restart both from their checkpoints; all alert records."""
+    layout = _layout(spark, root, "restart")
+    layout = replace(layout, messages=layout.path("topic"))
+    for i in published_by_arrival(read_messages(spark, root), layout.messages, REPLAY_SLICES):
+        if i + 1 == SLICES_BEFORE_STOP:
+            drain([start_enrichment(spark, layout.enrichment_io(), common.dimensions(spark, root)),
+                   start_detection(spark, layout.detection_io())])
     # A restart reads the fleet as it is by then.
     run_bounded(spark, layout, common.dimensions(spark, root), stages=("enrichment", "detection"))
     return _decoded_alerts(spark, layout.alerts)
 
 
-def _alerts_in_arrival_order(spark: SparkSession, root: str, label: str) -> tuple[ChainLayout, str]:
-    """A chain folder whose alert topic holds the alerts in slices of broker arrival time."""
+def _counted_by_arrival(spark: SparkSession, root: str, label: str, stop_after: int | None = None) -> str:
+    """The changelog of the alerts counted in order of arrival, one micro-batch per slice of broker time.
+
+    The counter picks up its state from its checkpoint for each slice. The
+    slice ``stop_after`` is counted by a continuous query, which is then stopped.
+    """
     layout = _layout(spark, root, label)
     run_bounded(spark, layout, common.dimensions(spark, root), stages=("enrichment", "detection"))
-    arrivals = read_messages(spark, root).select("partition", "offset", "timestamp").dropDuplicates(["partition", "offset"])
-    alerts = read_published(spark, layout.alerts).join(arrivals, ["partition", "offset"], "left")
-    ordered = layout.path("alerts_by_arrival")
-    republish_in_arrival_order(alerts, ordered, REPLAY_SLICES)
-    return layout, ordered
+    io = replace(layout.counter_io(), source=layout.path("alerts_by_arrival"))
+    for i in published_by_arrival(read_published(spark, layout.alerts), io.source, REPLAY_SLICES):
+        if i + 1 == stop_after:
+            drain([start_counter(spark, io)])
+        else:
+            run_to_end(start_counter(spark, io, Trigger(available_now=True)))
+    return io.sink
 
 
 def summary_restart(spark: SparkSession, root: str) -> DataFrame:
-    """Stop the counter mid-run and restart it from its checkpoint, appending to the same changelog."""
-    layout, ordered = _alerts_in_arrival_order(spark, root, "summary-restart")
-    io = replace(layout.counter_io(), source=ordered)
-    stop_after(start_counter(spark, io, Trigger(processing_time="0 seconds", max_files_per_trigger=1)), batches=4)
-    run_to_end(start_counter(spark, io, Trigger(available_now=True, max_files_per_trigger=1)))
-    return _compacted(spark, io.sink)
+    """Stop the running counter and restart it from its checkpoint, appending to the same changelog."""
+    return _compacted(spark, _counted_by_arrival(spark, root, "summary-restart", SLICES_BEFORE_STOP))
 
 
 def summary_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -130,25 +128,18 @@ def summary_replay(spark: SparkSession, root: str) -> DataFrame:
     return _compacted(spark, replay.sink)
 
 
-def _arrival_ordered_counter(spark: SparkSession, root: str, label: str) -> str:
-    layout, ordered = _alerts_in_arrival_order(spark, root, label)
-    io = replace(layout.counter_io(), source=ordered)
-    run_to_end(start_counter(spark, io, Trigger(available_now=True, max_files_per_trigger=1)))
-    return io.sink
-
-
 def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
     """Alerts replayed in arrival order through the watermarked counter; the compacted changelog.
 
     Alerts that arrive after the watermark passed their window are dropped
     without a side output, so a window's count may fall short of the batch summary.
     """
-    return _compacted(spark, _arrival_ordered_counter(spark, root, "late-data"))
+    return _compacted(spark, _counted_by_arrival(spark, root, "late-data"))
 
 
 def stream_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The update-mode changelog of alerts replayed in arrival order: batch_id, window and running totals."""
-    return read_changelog(spark, _arrival_ordered_counter(spark, root, "changelog-stream"))
+    return read_changelog(spark, _counted_by_arrival(spark, root, "changelog-stream"))
 
 
 def stream_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -157,14 +148,54 @@ def stream_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     A payload seen again while the watermark on broker time still remembers
     it is dropped; messages without a payload are all kept.
     """
-    layout = _arrival_ordered(spark, root, "dedup")
-    messages = read_folder_stream(spark, layout.messages, TOPIC_MESSAGE, max_files_per_trigger=1)
-    readings = decode(drop_repeated_deliveries(messages, DEDUP_WATERMARK), READING, keep=("partition", "offset"))
-    out = layout.path("readings")
-    run_to_end(folder_sink(readings, out, layout.checkpoint("dedup")).trigger(availableNow=True).start())
+    layout = _layout(spark, root, "dedup")
+    topic, out = layout.path("topic"), layout.path("readings")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))  # the state holds a row per recent payload
+    for _ in published_by_arrival(read_messages(spark, root), topic, REPLAY_SLICES):
+        messages = drop_repeated_deliveries(read_folder_stream(spark, topic, TOPIC_MESSAGE), DEDUP_WATERMARK)
+        writer = folder_sink(decode(messages, READING, keep=("partition", "offset")), out, layout.checkpoint("dedup"))
+        run_to_end(start_stateful(spark, writer.trigger(availableNow=True), partitions))
     return spark.read.parquet(out).select("partition", "offset", *READING.fieldNames())
 
 
+def fleet_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each fleet row with its car's newest reading, kept while the topic streams in.
+
+    The stream is stopped between the parts of the topic and resumes with the
+    state of its checkpoint. A reading that arrives late never replaces a newer one.
+    """
+    layout = _layout(spark, root, "fleet-state")
+    io = StageIO(layout.path("topic"), layout.path("state"), layout.checkpoint("state"))
+    for _ in published_by_arrival(read_messages(spark, root), io.source, 3):
+        run_to_end(start_fleet_state(spark, io, Trigger(available_now=True)))
+    state = fleet_state(spark, io.sink).select(F.col("car_id").alias("__car"), "newest.*")
+    cars = car_attributes(common.dimensions(spark, root))
+    joined = cars.join(state, F.col("car_id") == F.col("__car"), "left").withColumn("expected_gear", expected_gear("speed"))
+    return joined.select("car_id", "driver_id", "brand_name", "model_name", "color_name", "event_ts", "speed", "rpm",
+                         "gear", F.when(F.col("__car").isNotNull(), fired(any_rule())).alias("alerting"))
+
+
+def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Count the alerts as they arrive, then refresh the dashboard from the counter's own changelog.
+
+    Writes the 30-minute trend, the live table and the list of broken log laws
+    next to each other and returns the headline figures, one row.
+    """
+    layout = _layout(spark, root, "dashboard")
+    log = read_changelog(spark, _counted_by_arrival(spark, root, "dashboard-log"))
+
+    def rows(name: str, table: DataFrame):
+        table.write.parquet(layout.path(name))
+        return spark.read.schema(table.schema).parquet(layout.path(name)).agg(F.count(F.lit(1))).scalar()
+
+    parts = {"trend_windows": rows("trend", log_ops.trend(log)), "feed_rows": rows("feed", log_ops.recent_feed(log)),
+             "broken_laws": rows("broken_laws", log_ops.consistency_violations(log))}
+    return log_ops.dashboard_kpis(log).select(
+        "window_start", "current_alerts", "alerts_delta", "session_total", log_ops.logged_total(compact(log)).alias("window_total"),
+        "critical_rpm_rows", "max_speed", "max_rpm", "black", "white", "silver",
+        *[count.alias(name) for name, count in parts.items()])
+
+
 def watermark_loss(spark: SparkSession, root: str) -> DataFrame:
     """Per minute: alerts in the batch summary, alerts the watermarked stream kept, and the difference dropped.
 
@@ -178,3 +209,15 @@ def watermark_loss(spark: SparkSession, root: str) -> DataFrame:
     kept = F.coalesce(F.col("streamed_alerts"), F.lit(0)).cast("bigint")
     return joined.select("window_start", "batch_alerts", kept.alias("streamed_alerts"),
                          (F.col("batch_alerts") - kept).alias("dropped"))
+
+
+# DuckDB statement of the fleet's newest readings, used to check them on an independent engine.
+FLEET_LATEST_STATE_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """,
+newest AS (SELECT * FROM timed_readings WHERE car_id IS NOT NULL AND event_ts IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY event_ts DESC, broker_ts DESC, partition DESC, "offset" DESC) = 1)
+SELECT c.car_id, c.driver_id, m.car_brand AS brand_name, m.car_model AS model_name, k.color_name, n.event_ts, n.speed, n.rpm, n.gear,
+       CASE WHEN n.event_ts IS NOT NULL
+            THEN coalesce(n.speed > 200 OR n.gear <> CAST(round(n.speed / 30) AS INTEGER) OR n.rpm > 6000, false) END AS alerting
+FROM cars c LEFT JOIN newest n ON c.car_id = n.car_id
+LEFT JOIN car_colors k ON CAST(c.color_id AS BIGINT) = CAST(k.color_id AS BIGINT)
+LEFT JOIN car_models m ON CAST(c.model_id AS BIGINT) = CAST(m.model_id AS BIGINT)"""

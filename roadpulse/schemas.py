@@ -58,10 +58,11 @@ TOPIC_MESSAGE = T.StructType([
 ])
 
 # Records roadpulse publishes to a folder-backed topic: the source message's
-# partition and offset, and the JSON payload.
+# partition, offset and broker time, and the JSON payload.
 PUBLISHED = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
     T.StructField("value", T.StringType()),
 ])
 

@@ -13,6 +13,7 @@ topic. Two backends share one record shape (``partition``, ``offset``,
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -107,27 +108,23 @@ def start_positions(spark: SparkSession, topic: DataFrame, path: str) -> DataFra
         return spark.read.parquet(path)
 
 
-def republish_in_arrival_order(messages: DataFrame, path: str, slices: int, order: str = "timestamp") -> None:
-    """Re-publish a landed topic to a folder as ``slices`` files in broker arrival order.
+def published_by_arrival(messages: DataFrame, path: str, slices: int) -> Iterator[int]:
+    """Publish ``messages`` to a topic folder in ``slices`` equal spans of broker time, one after the other.
 
-    A file stream reads a folder oldest file first, so streaming the folder
-    one file per trigger replays the topic in the order the broker received
-    it: late readings arrive late, as they did. Each slice is one write,
-    made after the previous one, so file times follow arrival order. The
-    messages are assigned to slices once and cached for the writes; those
-    without a time come first.
+    Yields after each slice, for the caller to stream it before the next one
+    is there: late readings arrive late, as they did. A slice is written by as
+    many tasks as hold its messages. Those without a time come first.
     """
-    bounds = messages.agg(F.min(F.unix_micros(order)).alias("lo"), F.max(F.unix_micros(order)).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        messages.limit(0).write.mode("overwrite").parquet(path)
-        return
-    width = max(1, (bounds["hi"] - bounds["lo"]) // slices + 1)
-    place = ((F.unix_micros(order) - F.lit(bounds["lo"])) / F.lit(width)).cast("int")
-    sliced = messages.withColumn("__slice", F.coalesce(place, F.lit(0)))
-    sliced = sliced.persist()
-    try:
-        for i in range(slices):
-            part = sliced.filter(F.col("__slice") == i).drop("__slice").coalesce(1)
-            part.write.mode("overwrite" if i == 0 else "append").parquet(path)
-    finally:
-        sliced.unpersist()
+    time = F.unix_micros("timestamp")
+    bounds = messages.agg(F.min(time).alias("first"), F.max(time).alias("last")).first()
+    first, last = bounds["first"] or 0, bounds["last"] or 0
+    # Bounds on the column itself reach the scan, which then reads little but the slice.
+    starts = [F.timestamp_micros(F.lit(first + (last - first) * i // slices)) for i in range(slices)]
+    for i in range(slices):
+        inside = F.lit(True) if i == 0 else F.col("timestamp") >= starts[i]
+        if i + 1 < slices:
+            inside &= F.col("timestamp") < starts[i + 1]
+        if i == 0:
+            inside = inside | F.col("timestamp").isNull()
+        messages.where(inside).write.mode("append").parquet(path)
+        yield i

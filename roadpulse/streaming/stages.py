@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.functions.codec import decode, encode
 from roadpulse.functions.times import parse_event_time
@@ -35,6 +35,11 @@ from roadpulse.sources.topics import folder_sink, kafka_sink, read_folder_stream
 
 log = logging.getLogger(__name__)
 
+# What a published record keeps of the message it came from.
+ENVELOPE = ("partition", "offset", "timestamp")
+# Partitions of a stateful query's state: some open minutes, or a row per car. Fixed by its first start.
+STATE_PARTITIONS = 8
+
 
 @dataclass
 class Trigger:
@@ -106,15 +111,15 @@ def drop_repeated_deliveries(messages: DataFrame, watermark: str) -> DataFrame:
 
 
 def enrichment_stream(messages: DataFrame, dims: Dimensions, fleet: DataFrame | None = None) -> DataFrame:
-    """Topic messages to published enriched records: partition, offset, value (JSON)."""
-    readings = decode(messages, READING, keep=("partition", "offset"))
-    return enrich(readings, dims, fleet=fleet).select("partition", "offset", encode(ENRICHED_FIELDS).alias("value"))
+    """Topic messages to published enriched records: partition, offset, timestamp, value (JSON)."""
+    readings = decode(messages, READING, keep=ENVELOPE)
+    return enrich(readings, dims, fleet=fleet).select(*ENVELOPE, encode(ENRICHED_FIELDS).alias("value"))
 
 
 def detection_stream(enriched_records: DataFrame) -> DataFrame:
     """Published enriched records to published alert records, each alert unchanged."""
-    rows = decode(enriched_records, ENRICHED, keep=("partition", "offset"))
-    return detect_alerts(rows).select("partition", "offset", encode(ENRICHED_FIELDS).alias("value"))
+    rows = decode(enriched_records, ENRICHED, keep=ENVELOPE)
+    return detect_alerts(rows).select(*ENVELOPE, encode(ENRICHED_FIELDS).alias("value"))
 
 
 def summary_stream(alert_records: DataFrame, duration: str = WINDOW, watermark: str = WATERMARK,
@@ -145,6 +150,24 @@ def start_detection(spark: SparkSession, io: StageIO, trigger: Trigger = Trigger
     return trigger.apply(_publish(detection_stream(records), io)).start()
 
 
+def start_stateful(spark: SparkSession, writer: DataStreamWriter, partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Start a query that keeps state, in ``partitions`` partitions rather than the session's number for large shuffles.
+
+    Batches without data are left out: they would only move the watermark,
+    so that which late rows count would depend on pauses in the input. A query
+    copies the session's settings when it starts; they are put back afterwards.
+    """
+    wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def changelog_writer(path: str):
     """foreachBatch callback: log a micro-batch's changed windows, skipping empty batches.
 
@@ -162,19 +185,50 @@ def changelog_writer(path: str):
 
 
 def start_counter(spark: SparkSession, io: StageIO, trigger: Trigger = Trigger(processing_time="1 second"),
-                  duration: str = WINDOW, watermark: str = WATERMARK) -> StreamingQuery:
+                  duration: str = WINDOW, watermark: str = WATERMARK,
+                  state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Stream the alert topic and append each micro-batch's updated windows to the changelog folder."""
     summary = summary_stream(_read(spark, io, PUBLISHED, trigger), duration, watermark)
     writer = (summary.writeStream.outputMode("update").option("checkpointLocation", io.checkpoint)
               .foreachBatch(changelog_writer(io.sink)))
     if io.name:
         writer = writer.queryName(io.name)
-    return trigger.apply(writer).start()
+    return start_stateful(spark, trigger.apply(writer), state_partitions)
+
+
+def newest_readings(messages: DataFrame) -> DataFrame:
+    """Per car id, its reading with the greatest event time; ties go to the message that the broker took last."""
+    readings = (decode(messages, READING, keep=("topic", *ENVELOPE)).withColumn("event_ts", parse_event_time("event_time"))
+                .where("car_id is not null and event_ts is not null"))
+    newest = F.max(F.struct("event_ts", "timestamp", "topic", "partition", "offset", "speed", "rpm", "gear"))
+    return readings.groupBy("car_id").agg(newest.alias("newest"))
+
+
+def start_fleet_state(spark: SparkSession, io: StageIO, trigger: Trigger = Trigger(),
+                      state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Keep each car's newest reading, and add those that changed in a micro-batch to the table ``io.sink``.
+
+    A batch that is repeated after a failure adds rows that are there already,
+    which :func:`fleet_state` tells apart from nothing newer.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(io.sink)
+
+    changed = newest_readings(_read(spark, io, TOPIC_MESSAGE, trigger))
+    writer = changed.writeStream.outputMode("update").option("checkpointLocation", io.checkpoint).foreachBatch(add)
+    return start_stateful(spark, trigger.apply(writer), state_partitions)
+
+
+def fleet_state(spark: SparkSession, path: str) -> DataFrame:
+    """The newest reading of each car in a table that :func:`start_fleet_state` writes."""
+    return spark.read.parquet(path).groupBy("car_id").agg(F.max("newest").alias("newest"))
 
 
-def start_alert_console(spark: SparkSession, alert_topic: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+def start_alert_console(spark: SparkSession, alert_topic: str, trigger: Trigger = Trigger(),
+                        kafka_servers: str | None = None) -> StreamingQuery:
     """Print the eight-column alert feed of the alert topic to the console, for an operator watching live."""
-    records = read_folder_stream(spark, alert_topic, PUBLISHED, trigger.max_files_per_trigger)
+    records = (read_kafka(spark, kafka_servers, alert_topic, "latest") if kafka_servers
+               else read_folder_stream(spark, alert_topic, PUBLISHED, trigger.max_files_per_trigger))
     feed = alert_feed(decode(records, ENRICHED))
     writer = feed.writeStream.format("console").option("truncate", "false").outputMode("append")
     return trigger.apply(writer).start()

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.rules import any_rule, default_rules, fired, prose_rules
+from roadpulse.functions.rules import any_rule, default_rules, expected_gear, fired, prose_rules
+from roadpulse.operators.fanout import weigh_by_fleet
+from roadpulse.sources.tables import Dimensions
 
 # Columns of the operator console's alert feed, in display order.
 ALERT_FEED_COLUMNS = ("event_time", "car_id", "brand_name", "speed", "gear", "expected_gear", "driver_id", "rpm")
@@ -36,28 +38,32 @@ def rule_results(enriched: DataFrame, rule: Column) -> DataFrame:
     return enriched.select("partition", "offset", "speed", "rpm", "gear", "expected_gear", rule.alias("fires"))
 
 
-def alerts_by_rule(alerts: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Per rule: alerts where it is TRUE, and that count's share of all alerts.
+def rule_combinations(readings: DataFrame, dims: Dimensions, rules: dict[str, Column] | None = None) -> DataFrame:
+    """Alert counts per exact combination of rules that fired (NULL read as FALSE), over enriched rows.
 
-    One pass with one partial aggregate, then a tiny unpivot.
+    Alerts are counted per car id and combination first and then weighed by
+    the car's fleet rows, so no single alert meets the fleet.
     """
     rules = default_rules() if rules is None else rules
-    counts = alerts.agg(F.count(F.lit(1)).alias("__total"),
-                        *[F.count_if(fired(rule)).alias(name) for name, rule in rules.items()])
-    names = list(rules)
+    alerts = with_rule_flags(readings.withColumn("expected_gear", expected_gear("speed")).where(any_rule(rules)), rules)
+    per_car = alerts.groupBy("car_id", *rules).agg(F.count(F.lit(1)).alias("alerts"))
+    return weigh_by_fleet(per_car, dims, ["alerts"]).groupBy(*rules).agg(F.sum("alerts").alias("alerts"))
+
+
+def alerts_by_rule(combinations: DataFrame) -> DataFrame:
+    """Per rule: alerts where it is TRUE, and that count's share of all alerts, from :func:`rule_combinations`."""
+    names = [c for c in combinations.columns if c != "alerts"]
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("alerts"))), F.lit(0)).cast("bigint")
+
+    counts = combinations.agg(total(F.lit(True)).alias("__total"), *[total(F.col(n)).alias(n) for n in names])
     stacked = counts.select("__total", F.explode(F.array(*[
         F.struct(F.lit(n).alias("rule"), F.col(n).alias("alerts")) for n in names])).alias("r"))
     return stacked.select(F.col("r.rule").alias("rule"), F.col("r.alerts").alias("alerts"),
                           F.try_divide(F.col("r.alerts").cast("double"), F.col("__total")).alias("share"))
 
 
-def rule_combinations(alerts: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Alert counts per exact combination of rules that fired (NULL read as FALSE)."""
-    rules = default_rules() if rules is None else rules
-    flagged = with_rule_flags(alerts, rules)
-    return flagged.groupBy(*rules).agg(F.count(F.lit(1)).alias("alerts"))
-
-
 def enrichment_rule_counts(enriched: DataFrame) -> DataFrame:
     """One row of join and rule counts over enriched readings, in one pass.
 

@@ -115,11 +115,11 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alerts_by_rule(spark: SparkSession, root: str) -> DataFrame:
-    return alert_ops.alerts_by_rule(common.alerts(spark, root))
+    return alert_ops.alerts_by_rule(rule_combinations(spark, root))
 
 
 def rule_combinations(spark: SparkSession, root: str) -> DataFrame:
-    return alert_ops.rule_combinations(common.alerts(spark, root))
+    return alert_ops.rule_combinations(common.readings(spark, root, keep=()), common.dimensions(spark, root))
 
 
 # DuckDB statements of the jobs above, used to check them on an independent engine.

@@ -12,7 +12,7 @@ from roadpulse.operators.fanout import weigh_by_fleet, with_fleet_attributes
 from roadpulse.operators.summary import alert_share, summarise_readings
 from roadpulse.plans import common
 from roadpulse.schemas import MEASURES, READING
-from roadpulse.functions.codec import decode, is_json_object, payload_text
+from roadpulse.functions.codec import decode_fields, payload_text
 from roadpulse.sources.tables import read_messages
 
 # Arrival lag past which a 30-second watermark may drop a reading, and "very late".
@@ -55,12 +55,12 @@ def window_maxima(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_alert_summary(spark: SparkSession, root: str) -> DataFrame:
     """Alert summary counting each distinct payload once (at-least-once delivery undone).
 
-    Copies are dropped by exact payload bytes; the de-duplication aggregates
-    partially on the map side, so a payload repeated many times is collapsed
-    before the shuffle.
+    Copies decode alike, so alerts are picked first; copies among them are
+    then dropped by payload digest, partially where they are read.
     """
-    messages = read_messages(spark, root).filter(F.col("value").isNotNull()).select("value").dropDuplicates(["value"])
-    rows = decode(messages, READING)
+    alerts = (common.readings(spark, root, keep=("value",)).withColumn("expected_gear", expected_gear("speed"))
+              .where(any_rule()).select(F.sha2("value", 256).alias("digest"), *READING.fieldNames()))
+    rows = alerts.dropDuplicates(["digest"]).drop("digest")
     return summarise_readings(rows, common.dimensions(spark, root)).select("window_start", *MEASURES)
 
 
@@ -149,12 +149,17 @@ def top_reporting_cars(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 
 def partition_offset_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per topic partition: messages, offset range, gaps, repeats and broker time range."""
-    messages = read_messages(spark, root)
-    stats = messages.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"), F.count_distinct("offset").alias("__distinct"),
+    """Per topic partition: messages, offset range, gaps, repeats and broker time range.
+
+    Distinct offsets are counted exactly, as bits of one small bitmap per range of offsets.
+    """
+    ranges = read_messages(spark, root).groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("range")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("offset"))).alias("distinct"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    stats = ranges.groupBy("topic", "partition").agg(
+        F.sum("messages").alias("messages"), F.min("min_offset").alias("min_offset"), F.max("max_offset").alias("max_offset"),
+        F.sum("distinct").alias("__distinct"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
     return stats.select(
         "topic", "partition", "messages", "min_offset", "max_offset",
         (F.col("max_offset") - F.col("min_offset") + 1 - F.col("__distinct")).alias("missing"),
@@ -171,22 +176,32 @@ def gear_mismatch_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_quality_profile(spark: SparkSession, root: str) -> DataFrame:
-    """One-row profile of the landed topic's data quality."""
-    messages = spread(read_messages(spark, root).select("value"))
-    rows = decode(messages.withColumn("__text", payload_text("value")), READING,
-                  keep=("value", "__text"))
+    """One-row profile of the landed topic's data quality.
+
+    Readings are counted per car id before these meet the fleet, and repeated
+    payloads are found by digest.
+    """
+    messages = read_messages(spark, root).select("value")
+    reading = decode_fields(payload_text("value"), READING)
+    rows = spread(messages).select(F.inline(F.array(F.struct(reading.alias("reading")))))
+    field, names = "reading.{}".format, READING.fieldNames()
+    per_car = rows.groupBy(F.col("reading.car_id").alias("car_id")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reading").isNull()).alias("not_object"),
+        *[F.count_if(F.col(field(f)).isNull()).alias(f"null_{f}") for f in names],
+        F.count_if(F.col(field("event_time")).isNotNull() & parse_event_time(field("event_time")).isNull()).alias("bad_event_time"))
     dims = common.dimensions(spark, root)
     known = broadcast_if(dims.cars.select(F.col("car_id").alias("__car_key")).distinct(),
                          dims.within("cars", FLEET_BROADCAST_ROWS)).withColumn("__known", F.lit(True))
-    rows = rows.join(known, F.col("car_id") == F.col("__car_key"), "left")
-    present = F.col("value").isNotNull() & (F.length("value") > 0)
-    return rows.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(~is_json_object("__text")).alias("not_object"),
-        *[F.count_if(F.col(f).isNull()).alias(f"null_{f}") for f in READING.fieldNames()],
-        F.count_if(F.col("event_time").isNotNull() & parse_event_time("event_time").isNull()).alias("bad_event_time"),
-        F.count_if(F.col("car_id").isNotNull() & F.col("__known").isNull()).alias("unknown_car"),
-        (F.count_if(present) - F.count_distinct(F.when(present, F.col("value")))).alias("repeated"))
+    unknown = F.col("car_id").isNotNull() & F.col("__known").isNull()
+    counts = [c for c in per_car.columns if c != "car_id"]
+
+    def total(count):
+        return F.coalesce(F.sum(count), F.lit(0)).cast("bigint")
+
+    payloads = messages.where("length(value) > 0").groupBy(F.sha2("value", 256)).agg((F.count(F.lit(1)) - 1).alias("more"))
+    return (per_car.join(known, F.col("car_id") == F.col("__car_key"), "left")
+            .agg(*[total(c).alias(c) for c in counts], total(F.when(unknown, F.col("messages"))).alias("unknown_car"))
+            .withColumn("repeated", payloads.agg(total("more")).scalar()))
 
 
 def _rule_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -251,13 +266,18 @@ def unknown_car_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Payloads landed more than once: copies and the broker time range of the copies."""
-    messages = read_messages(spark, root).filter(F.col("value").isNotNull() & (F.length("value") > 0))
-    groups = messages.groupBy("value").agg(F.count(F.lit(1)).alias("copies"),
-                                           F.min("timestamp").alias("first_timestamp"),
-                                           F.max("timestamp").alias("last_timestamp"))
-    return groups.filter(F.col("copies") > 1).select(payload_text("value").alias("value_text"), "copies",
-                                                     "first_timestamp", "last_timestamp")
+    """Payloads landed more than once: copies and the broker time range of the copies.
+
+    Repeats are found by digest; only their payloads are fetched.
+    """
+    messages = read_messages(spark, root).where("length(value) > 0").withColumn("digest", F.sha2("value", 256))
+    repeated = messages.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp")).where("copies > 1")
+    payloads = (messages.select("digest", "value").join(repeated.select("digest"), "digest", "left_semi")
+                .groupBy("digest").agg(F.any_value("value").alias("value")))
+    return payloads.join(repeated, "digest").select(payload_text("value").alias("value_text"), "copies",
+                                                    "first_timestamp", "last_timestamp")
 
 
 # DuckDB statements of the jobs above, used to check them on an independent engine.

@@ -13,6 +13,7 @@ from roadpulse.operators.summary import summarise, with_event_ts
 from roadpulse.plans import common
 from roadpulse.schemas import ENRICHED, ENRICHED_FIELDS, MEASURES
 from roadpulse.session import new_run_folder
+from roadpulse.sources.runs import finish_run, read_newest, run_folder
 from roadpulse.sources.tables import Dimensions
 from roadpulse.sources.topics import publish, read_published
 
@@ -29,24 +30,25 @@ def write_backfill(readings: DataFrame, dims: Dimensions, out: str) -> BackfillT
 
     Each step reads the table the previous step wrote, so no step recomputes
     JSON decoding or the fleet join, and a lost executor costs at most the
-    step it was in. Earlier output under ``out`` is replaced. No watermark
-    applies: late readings count in their own minute.
+    step it was in. Once all are written they take the place of earlier output
+    under ``out``. No watermark applies: late readings count in their own minute.
     """
-    base = out.rstrip("/")
+    base = run_folder(out)
     tables = BackfillTables(f"{base}/enriched_readings", f"{base}/alerts", f"{base}/alert_summary")
     spark = readings.sparkSession
-    enrich(readings, dims).write.mode("overwrite").parquet(tables.enriched)
-    detect_alerts(spark.read.parquet(tables.enriched)).write.mode("overwrite").parquet(tables.alerts)
+    enrich(readings, dims).write.parquet(tables.enriched)
+    detect_alerts(spark.read.parquet(tables.enriched)).write.parquet(tables.alerts)
     alerts = with_event_ts(spark.read.parquet(tables.alerts))
-    summarise(alerts).select("window_start", *MEASURES).write.mode("overwrite").parquet(tables.summary)
+    summarise(alerts).select("window_start", *MEASURES).write.parquet(tables.summary)
+    finish_run(spark, out, base)
     return tables
 
 
-def telemetry_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the landed topic into enriched, alert and summary tables; the summary, read back."""
-    tables = write_backfill(common.readings(spark, root), common.dimensions(spark, root),
-                            new_run_folder(spark, "backfill"))
-    return spark.read.parquet(tables.summary)
+def telemetry_backfill(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Backfill the landed topic into enriched, alert and summary tables under ``target``; the summary, read back."""
+    target = target or new_run_folder(spark, "backfill")
+    write_backfill(common.readings(spark, root), common.dimensions(spark, root), target)
+    return read_newest(spark, target, "alert_summary")
 
 
 def topic_roundtrip(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from roadpulse.operators import changelog as log_ops
 from roadpulse.schemas import MEASURES
 from roadpulse.session import new_run_folder, use_utc
 from roadpulse.sources.changelog import read_changelog, write_batches
+from roadpulse.sources.runs import finish_run, read_newest, run_folder
 from roadpulse.sources.tables import ALERT_LOG, read_table
 
 
@@ -32,8 +33,10 @@ def snapshot_changelog(spark: SparkSession, path: str, out: str) -> DataFrame:
     instead of every folder.
     """
     use_utc(spark)
-    log_ops.compact(read_changelog(spark, path)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    folder = run_folder(out)
+    log_ops.compact(read_changelog(spark, path)).write.parquet(f"{folder}/windows")
+    finish_run(spark, out, folder)
+    return read_newest(spark, out, "windows")
 
 
 def compacted_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import CAR_COLORS, CAR_MODELS, CARS
+from roadpulse.sources.runs import finish_run, read_newest, run_folder
 from roadpulse.sources.tables import CAR_COLORS as COLORS_NAME
 from roadpulse.sources.tables import CAR_MODELS as MODELS_NAME
 from roadpulse.sources.tables import CARS as CARS_NAME
@@ -54,21 +55,20 @@ def conform(dims: Dimensions) -> Dimensions:
 
 
 def write_dimensions(dims: Dimensions, root: str, fleet_files: int | None = None) -> Dimensions:
-    """Write all rows of each table as Parquet under ``root/<table>``, replacing what was there.
+    """Write all rows of each table as Parquet under ``root``, in place of what an earlier run landed there.
 
     ``fleet_files`` coalesces the fleet table to that many files (the lookups
     are tiny and always one file). Returns the written tables, read back.
     """
-    dims = conform(dims)
+    dims, spark, folder = conform(dims), dims.cars.sparkSession, run_folder(root)
     cars = dims.cars.coalesce(fleet_files) if fleet_files else dims.cars
-    base = root.rstrip("/")
-    cars.write.mode("overwrite").parquet(f"{base}/{CARS_NAME}")
-    dims.colors.coalesce(1).write.mode("overwrite").parquet(f"{base}/{COLORS_NAME}")
-    dims.models.coalesce(1).write.mode("overwrite").parquet(f"{base}/{MODELS_NAME}")
-    return read_written_dimensions(dims.cars.sparkSession, root)
+    cars.write.parquet(f"{folder}/{CARS_NAME}")
+    dims.colors.coalesce(1).write.parquet(f"{folder}/{COLORS_NAME}")
+    dims.models.coalesce(1).write.parquet(f"{folder}/{MODELS_NAME}")
+    finish_run(spark, root, folder)
+    return read_written_dimensions(spark, root)
 
 
 def read_written_dimensions(spark: SparkSession, root: str) -> Dimensions:
-    base = root.rstrip("/")
-    return Dimensions(spark.read.parquet(f"{base}/{CARS_NAME}"), spark.read.parquet(f"{base}/{COLORS_NAME}"),
-                      spark.read.parquet(f"{base}/{MODELS_NAME}"))
+    """The tables that the newest finished :func:`write_dimensions` left under ``root``."""
+    return Dimensions(*[read_newest(spark, root, name) for name in (CARS_NAME, COLORS_NAME, MODELS_NAME)])

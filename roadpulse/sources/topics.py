@@ -80,9 +80,9 @@ def folder_sink(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
 
 
 def publish(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Batch-publish records (partition, offset, value, ...) to a topic folder, replacing it."""
+    """Batch-publish records (partition, offset, value, ...) to a topic folder, after those it holds."""
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("append").parquet(path)
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType = PUBLISHED) -> DataFrame:
@@ -104,7 +104,7 @@ def start_positions(spark: SparkSession, topic: DataFrame, path: str) -> DataFra
             raise
         latest = topic.groupBy(F.col("partition").alias("__start_partition")).agg(
             F.max("offset").alias("__start_offset"))
-        latest.write.mode("overwrite").parquet(path)
+        latest.write.mode("append").parquet(path)
         return spark.read.parquet(path)
 
 

@@ -1,12 +1,12 @@
 """Find passages of benchmark items in training documents, edited copies included.
 
-The rarest word n-grams of each item are its seeds: they are what a copy has in
-common with the item and other text has not. A document that holds a seed is
-aligned with the item around that place by Smith-Waterman over words, which
-scores a copy by what is left of the item after changes, insertions and losses.
+Every word trigram of an item is a seed. A document that holds a seed, and enough
+of the item's words to reach the wanted score, is aligned with the item around
+that place by Smith-Waterman over words, which scores a copy by what is left of
+the item after changes, insertions and losses.
 
-How often an n-gram occurs is counted over all documents. Items are taken in
-blocks of bounded size, which every task holds; documents are never shuffled.
+Items are taken in blocks of bounded size, which every task holds; documents are
+read once for each block and never shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_table
-from roadpulse.llm.words import PUNCTUATION, hashed_blocks, hashed_texts, ngrams
+from roadpulse.llm.words import PUNCTUATION, hashed_texts, ngrams
 
 SEED_WORDS = 3
 # Shorter items can't be told from ordinary phrases.
@@ -33,14 +33,12 @@ EQUAL, OTHER, MISSING = 2, -1, -1
 class Seeds:
     """Looks up which seeds of some items occur where in a sequence of words."""
 
-    def __init__(self, items: list[np.ndarray], kept: np.ndarray | None = None):
+    def __init__(self, items: list[np.ndarray]):
         grams = [ngrams(words, SEED_WORDS) for words in items]
         of = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
-        if kept is not None:
-            of, hashes = of[kept], hashes[kept]
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.items, self.places = hashes[order], of[order], order
+        self.hashes, self.items = hashes[order], of[order]
         self.marks = np.zeros(1 << 20, bool)
         self.marks[self._mark(self.hashes)] = True
 
@@ -71,55 +69,43 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _within_reach(found: np.ndarray, items: list[np.ndarray], words: np.ndarray, least: float) -> np.ndarray:
+    """Which of the items ``found`` have so many words in ``words`` that an alignment can reach ``least``."""
+    kinds, back = np.unique(found, return_inverse=True)
+    lengths = np.array([len(items[i]) for i in kinds])
+    shared = np.add.reduceat(np.isin(np.concatenate([items[i] for i in kinds]), words), np.cumsum(lengths) - lengths, dtype=np.int64)
+    return (shared >= least * lengths)[back]
+
+
 def _passages(words: np.ndarray, items: list[np.ndarray], seeds: Seeds, least: float) -> Iterator[tuple]:
     """(item, start, end, score) of each part of a text that holds enough of an item."""
     at, seed = seeds.found(ngrams(words, SEED_WORDS))
     if not len(at):
         return
-    order = np.lexsort((at, seeds.items[seed]))
-    at, of = at[order], seeds.items[seed][order]
+    of = seeds.items[seed]
+    possible = _within_reach(of, items, words, least)
+    at, of = at[possible], of[possible]
+    if not len(at):
+        return
+    order = np.lexsort((at, of))
+    at, of = at[order], of[order]
     reach = np.array([2 * len(items[i]) for i in of], np.int64)
     groups = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (at[1:] - at[:-1] > reach[1:])])
     for first, last in zip(groups, [*groups[1:], len(at)], strict=True):
         item = items[of[first]]
         start = max(0, at[first] - len(item))
         part = words[start:at[last - 1] + len(item) + SEED_WORDS]
+        if np.isin(item, part).sum() < least * len(item):
+            continue
         score, end = align(item, part)
         if score >= least * EQUAL * len(item):
             _, length = align(item[::-1], part[:end][::-1])
             yield int(of[first]), int(start + end - length), int(start + end), score / (EQUAL * len(item))
 
 
-def _count(items: list[np.ndarray]):
-    """How many documents of a batch hold each n-gram of the items."""
+def _search(ids: list, items: list[np.ndarray], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = Seeds(items)
-        docs = np.zeros(len(seeds.hashes), np.int64)
-        for batch in batches:
-            for _, hashes, offsets in hashed_blocks(batch.column("text"), PUNCTUATION):
-                at, seed = seeds.found(ngrams(hashes, SEED_WORDS))
-                doc = np.searchsorted(offsets, at, side="right")
-                within = at + SEED_WORDS <= offsets[doc]  # not across two texts
-                doc, seed = doc[within], seed[within]
-                docs += np.bincount(np.unique(doc * len(docs) + seed) % max(1, len(docs)), minlength=len(docs))
-        held = np.flatnonzero(docs)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds.places[held]), pa.array(docs[held])], names=["place", "docs"])
-    return run
-
-
-def _rarest(items: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
-    """Places of the seeds: the rarer half of the n-grams of each item, eight at least."""
-    kept, at = [], 0
-    for words in items:
-        n = len(ngrams(words, SEED_WORDS))
-        kept.append(at + np.argsort(docs[at:at + n], kind="stable")[:max(8, (n + 1) // 2)])
-        at += n
-    return np.concatenate([np.zeros(0, np.int64), *kept])
-
-
-def _search(ids: list, items: list[np.ndarray], kept: np.ndarray, least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = Seeds(items, kept)
         for batch in batches:
             rows = [(doc, ids[item], start, end, score)
                     for doc, words in zip(batch.column("doc_id"), hashed_texts(batch.column("text"), PUNCTUATION), strict=True)
@@ -138,9 +124,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -
     Returns (doc_id, item_id, start_word, end_word, score), a row per passage;
     words are separated by ASCII punctuation and white space. score is the alignment's
     share of the item's own and at least ``least``: 1 for a whole copy, about
-    0.55 if three words in ten are others. Null and empty texts hold no passage, and
-    neither do items below eight words have any. Repeated documents and items
-    give a row each. Other columns are ignored.
+    0.55 if three words in ten are others. A copy is found if it keeps three words
+    in a row. Null and empty texts hold no passage, and neither do items below
+    eight words have any. Repeated documents and items give a row each. Other
+    columns are ignored.
     """
     texts = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
     wanted = benchmark.selectExpr("cast(item_id as long) as item_id", "text").where("text is not null")
@@ -153,11 +140,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -
         ids, items = [rows["item_id"][i].as_py() for i in long_enough], [words[i] for i in long_enough]
         if not items:
             continue
-        counts = texts.mapInArrow(_count(items), "place long, docs long").groupBy("place").agg(F.sum("docs").alias("docs")).toArrow()
-        held = np.zeros(sum(len(w) - SEED_WORDS + 1 for w in items), np.int64)
-        held[counts["place"].to_numpy()] = counts["docs"].to_numpy()
-        found.append(texts.mapInArrow(_search(ids, items, _rarest(items, held), least),
-                                      "doc_id long, item_id long, start_word long, end_word long, score double"))
+        found.append(texts.mapInArrow(_search(ids, items, least), "doc_id long, item_id long, start_word long, end_word long, score double"))
     none = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start_word long, end_word long, score double")
     return reduce(DataFrame.union, found) if found else none
 

@@ -49,6 +49,25 @@ def test_copies_are_found_and_clean_texts_left_alone(spark):
     assert (whole.start_word, whole.end_word, whole.score) == (0, len(items[3]), 1.0)
 
 
+def test_copies_with_up_to_three_words_in_ten_replaced(spark):
+    rng = random.Random(5)
+    items = [[f"i{i}w{k}" for k in range(rng.randint(20, 50))] for i in range(60)]
+    docs, expected = [], set()
+    for i in range(600):
+        copy = list(items[i % 60])
+        for at in rng.sample(range(len(copy)), int(len(copy) * (0.2, 0.25, 0.3)[i % 3])):
+            copy[at] = f"other{i}n{at}"
+        docs.append((i, " ".join(["before", *copy, "after"])))
+        if plain_alignment(items[i % 60], copy) >= len(copy):
+            expected.add((i, i % 60))
+    # With whole copies elsewhere, the trigrams that a changed copy has lost are still in the corpus.
+    docs += [(1000 + i, " ".join(item)) for i, item in enumerate(items)]
+    found = leaked_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()
+    assert len(expected) > 550
+    assert {(r.doc_id, r.item_id) for r in found if r.doc_id < 1000} == expected
+
+
 def test_no_rows(spark):
     docs, bench = (spark.createDataFrame([], f"{n} long, text string") for n in ("doc_id", "item_id"))
     one = spark.createDataFrame([(1, "a b c d e f g h i")], "item_id long, text string")

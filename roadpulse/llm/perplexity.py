@@ -3,9 +3,9 @@
 Word counts come from every training document. The most frequent words have
 numbers in a gated recurrent network (see :mod:`roadpulse.llm.recurrent`);
 others share its last class in proportion to their counts. The network learns
-by truncated back-propagation from a stretch of every training document: several
-tasks train a copy each on their share, and the copies are averaged, round by
-round. Scoring reads whole texts and carries the state across windows.
+by truncated back-propagation from every word of the training documents: each
+task trains a copy on the documents it reads, and the copies are averaged, round
+by round. Learning and scoring carry the state across windows.
 
 Only the counts of frequent words travel to every task; those of the long tail
 are joined.
@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.recurrent import Network
 from roadpulse.llm.tables import read_table, written
-from roadpulse.llm.words import hashed_blocks, hashed_texts
+from roadpulse.llm.words import hashed_blocks
 
 # Words with a number in the network; a text's end is one more.
 NUMBERED_WORDS = 8191
 # Words whose counts every task holds, at 12 bytes each.
 COUNTED_WORDS = 500_000
-# Words of each training document that the network learns from, copies that train side by side, and rounds of averaging.
-STRETCH, LEARNERS, ROUNDS = 64, 12, 2
+# Rounds of averaging, and documents for each copy of the network: more documents train more copies.
+ROUNDS, DOCUMENTS_A_COPY = 2, 5000
+# Words that a copy holds at once, about, and pieces in which copies are averaged.
+WORDS_HELD, PIECES = 1_000_000, 64
 END = 0
 
 
@@ -74,32 +76,36 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))], names=["word", "n"])
 
 
-def _stretches(vocabulary: Vocabulary):
-    """A stretch of each text as word numbers, from a place that its content decides."""
+def _sequences(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All texts as word numbers, some at a time, with ``END`` before, between and after them."""
+    held, words = [np.array([END], np.int32)], 0
+    for batch in batches:
+        for _, hashes, offsets in hashed_blocks(batch.column("text")):
+            held.append(np.insert(vocabulary.read(hashes).astype(np.int32), offsets[1:], END))
+            words += len(held[-1])
+            if words >= WORDS_HELD:
+                yield np.concatenate(held)
+                held, words = held[:1], 0
+    if words:
+        yield np.concatenate(held)
+
+
+def _trained(vocabulary: Vocabulary, network: Network):
+    """Trains a copy of the network on a partition; returns its parameters in pieces and how many words it read."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, dealt = [], []
-            for hashes in hashed_texts(batch.column("text")):
-                mark = int(hashes[:8].sum() % np.uint64(1 << 40)) if len(hashes) else 0
-                start = mark % max(1, len(hashes) - STRETCH + 1)
-                part = vocabulary.read(hashes[max(0, start - 1):start + STRETCH])
-                part = np.concatenate([[END] if start == 0 else [], part, [END] if start + STRETCH >= len(hashes) else []])
-                found.append(part.astype(np.int32))
-                dealt.append(mark // 7919 % (LEARNERS * ROUNDS))
-            yield pa.RecordBatch.from_arrays([pa.array(dealt, pa.int32()), pa.array(found, pa.list_(pa.int32()))], names=["share", "words"])
+        words = network.train(_sequences(vocabulary, batches), END)
+        if words:
+            pieces = np.array_split(np.concatenate([v.ravel() for v in network.values.values()]).astype(np.float32), PIECES)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([words] * PIECES, pa.int64()),
+                                              pa.array([p.tobytes() for p in pieces], pa.binary())], names=["piece", "words", "value"])
     return run
 
 
-def _trained(network: Network):
-    """Trains a copy of the network on one share; returns its parameters and how many texts it read."""
-    def run(share: pa.Table) -> pa.Table:
-        texts = [np.array(w, np.int64) for w in share["words"].to_pylist()]
-        np.random.default_rng(len(texts)).shuffle(texts)
-        network.train(texts)
-        names = list(network.values)
-        return pa.table({"texts": [len(texts)] * len(names), "name": names,
-                         "value": pa.array([network.values[k].astype(np.float32).tobytes() for k in names], pa.binary())})
-    return run
+def _mean(copies: pa.Table) -> pa.Table:
+    """The mean of one piece over all copies, weighted by the words they read."""
+    values = np.stack([np.frombuffer(v, np.float32) for v in copies["value"].to_pylist()])
+    mean = np.average(values, axis=0, weights=copies["words"].to_numpy()).astype(np.float32)
+    return pa.table({"piece": copies["piece"][:1], "value": pa.array([mean.tobytes()], pa.binary())})
 
 
 def _scored(vocabulary: Vocabulary, network: Network):
@@ -133,14 +139,18 @@ def _scored(vocabulary: Vocabulary, network: Network):
     return run
 
 
-def _averaged(network: Network, stretches: DataFrame) -> Network:
+def _learned(network: Network, vocabulary: Vocabulary, rows: DataFrame) -> Network:
+    """``network`` after learning from all ``rows`` (row, text), a part of them in each round."""
+    copies = max(rows.sparkSession.sparkContext.defaultParallelism, vocabulary.texts // DOCUMENTS_A_COPY)
     for turn in range(ROUNDS):
-        copies = (stretches.where(F.col("share") % ROUNDS == turn).groupBy("share")
-                  .applyInArrow(_trained(network), "texts long, name string, value binary").toArrow().to_pylist())
-        for name, old in network.values.items():
-            own = [(c["texts"], np.frombuffer(c["value"], np.float32)) for c in copies if c["name"] == name]
-            if own:
-                network.values[name] = np.average([v for _, v in own], axis=0, weights=[n for n, _ in own]).reshape(old.shape).astype(np.float32)
+        pieces = (rows.where(F.pmod("row", F.lit(ROUNDS)) == turn).select("text").coalesce(copies)
+                  .mapInArrow(_trained(vocabulary, network), "piece int, words long, value binary")
+                  .groupBy("piece").applyInArrow(_mean, "piece int, value binary").toArrow().sort_by("piece"))
+        if len(pieces):
+            values, at = np.frombuffer(b"".join(pieces["value"].to_pylist()), np.float32), 0
+            for name, old in network.values.items():
+                network.values[name] = values[at:at + old.size].reshape(old.shape).copy()
+                at += old.size
     return network
 
 
@@ -158,8 +168,8 @@ def log_likelihoods(docs: DataFrame, held_out: Column, numbered_words: int = NUM
     """
     rows = docs.select("text", F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.xxhash64("doc_id", "text").alias("row"))
-    learned = rows.where("not held_out").select("text")
-    counts = written(learned.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    learned = rows.where("not held_out").select("row", "text")
+    counts = written(learned.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, kinds = counts.agg(F.sum("n"), F.count("*")).first()
     texts = learned.count()
     frequent = counts.orderBy(F.desc("n"), "word").limit(counted_words).toArrow()
@@ -171,8 +181,7 @@ def log_likelihoods(docs: DataFrame, held_out: Column, numbered_words: int = NUM
 
     numbered = vocabulary.numbered_counts()
     outside = vocabulary.tokens + vocabulary.kinds + 1 - int((numbered + 1).sum())
-    stretches = written(learned.mapInArrow(_stretches(vocabulary), "share int, words array<int>"), "stretches")
-    network = _averaged(Network(numbered + 1, outside), stretches)
+    network = _learned(Network(numbered + 1, outside), vocabulary, learned)
 
     scored = written(rows.mapInArrow(
         _scored(vocabulary, network),

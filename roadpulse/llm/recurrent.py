@@ -9,6 +9,8 @@ untrained network equals the unigram model.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 
@@ -16,9 +18,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
+def _chosen(logits: np.ndarray, places: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-softmax of each row at its place, and with ``slopes`` what it changes by with each logit. Overwrites ``logits``."""
+    at = (np.arange(len(logits)), places)
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    found = logits[at]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=1)
+    found -= np.log(total)
+    if not slopes:
+        return found, None
+    logits /= -total[:, None]
+    logits[at] += 1
+    return found, logits
 
 
 class Network:
@@ -56,13 +68,9 @@ class Network:
         v = self.values
         classes = targets // self.per_class
         classes[targets == self.words] = self.classes
-        rows = np.arange(len(targets))
-        table = _log_softmax(states @ v["class"] + v["class_bias"])
-        found = table[rows, classes]
+        found, error = _chosen(states @ v["class"] + v["class_bias"], classes, slopes is not None)
         back = None
         if slopes is not None:
-            error = -np.exp(table)
-            error[rows, classes] += 1
             slopes["class"] += states.T @ error
             slopes["class_bias"] += error.sum(axis=0)
             back = error @ v["class"].T
@@ -71,66 +79,86 @@ class Network:
         for k in np.flatnonzero(np.diff(np.append(0, ends[:-1]))):
             own = order[ends[k - 1] if k else 0:ends[k]]
             held = states[own]
-            table = _log_softmax(held @ v["word"][k] + v["word_bias"][k])
-            place = (np.arange(len(own)), targets[own] % self.per_class)
-            found[own] += table[place]
+            more, error = _chosen(held @ v["word"][k] + v["word_bias"][k], targets[own] % self.per_class, slopes is not None)
+            found[own] += more
             if slopes is not None:
-                error = -np.exp(table)
-                error[place] += 1
                 slopes["word"][k] += held.T @ error
                 slopes["word_bias"][k] += error.sum(axis=0)
                 back[own] += error @ v["word"][k].T
         return found, back
 
-    def learn_window(self, read: np.ndarray, targets: np.ndarray, state: np.ndarray, slopes: dict) -> tuple[np.ndarray, float]:
-        """Back-propagate through one window (steps by texts) from the state carried into it; targets below 0 don't count."""
+    def learn_window(self, read: np.ndarray, targets: np.ndarray, state: np.ndarray, slopes: dict,
+                     start: int | None = None) -> tuple[np.ndarray, float]:
+        """Back-propagate through one window (steps by lanes) from the state carried into it.
+
+        Targets below 0 don't count. The state begins anew where ``start`` is read.
+        """
         n, v = self.size, self.values
-        inputs, kept, states = self.inputs(), [], [state]
-        for words in read:
-            state, *made = self.step(inputs[words], state)
-            kept.append(made)
-            states.append(state)
+        kinds, back = np.unique(read, return_inverse=True)
+        back = back.reshape(read.shape)
+        inputs, kept, after = v["embedding"][kinds] @ v["input"] + v["gates"], [], []
+        carried = (read != start)[:, :, None] if start is not None else np.ones((len(read), 1, 1), bool)
+        for t in range(len(read)):
+            before = state * carried[t]
+            state, *made = self.step(inputs[back[t]], before)
+            kept.append((before, *made))
+            after.append(state)
         # The state after reading a word predicts the next one.
         counted = targets.ravel() >= 0
-        after = np.stack(states[1:]).reshape(-1, n)
-        found, back = self.log_probabilities(after[counted], targets.ravel()[counted], slopes)
+        after = np.stack(after).reshape(-1, n)
+        found, error = self.log_probabilities(after[counted], targets.ravel()[counted], slopes)
         outer = np.zeros_like(after)
-        outer[counted] = back
-        outer = outer.reshape(len(read), -1, n)
-        d_inputs = np.zeros_like(inputs)
+        outer[counted] = error
+        outer = outer.reshape(*read.shape, n)
+        d_read = np.empty((*read.shape, 3 * n), after.dtype)
         d_state = np.zeros_like(state)
         for t in range(len(read) - 1, -1, -1):
-            (gates, fresh, inner), before = kept[t], states[t]
+            before, gates, fresh, inner = kept[t]
             d_state = d_state + outer[t]
             keep, reset = gates[:, :n], gates[:, n:]
             d_fresh = d_state * (1 - keep) * (1 - fresh * fresh)
-            d_keep = d_state * (before - fresh) * keep * (1 - keep)
-            d_reset = d_fresh * inner[:, 2 * n:] * reset * (1 - reset)
-            d_inner = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
-            np.add.at(d_inputs, read[t], np.concatenate([d_keep, d_reset, d_fresh], axis=1))
+            d_read[t, :, :n] = d_state * (before - fresh) * keep * (1 - keep)
+            d_read[t, :, n:2 * n] = d_fresh * inner[:, 2 * n:] * reset * (1 - reset)
+            d_read[t, :, 2 * n:] = d_fresh
+            d_inner = d_read[t].copy()
+            d_inner[:, 2 * n:] *= reset
             slopes["state"] += before.T @ d_inner
-            d_state = d_state * keep + d_inner @ v["state"].T
+            d_state = (d_state * keep + d_inner @ v["state"].T) * carried[t]
+        order = np.argsort(back.ravel(), kind="stable")
+        firsts = np.searchsorted(back.ravel()[order], np.arange(len(kinds)))
+        d_inputs = np.add.reduceat(d_read.reshape(-1, 3 * n)[order], firsts)
         slopes["gates"] += d_inputs.sum(axis=0)
-        slopes["input"] += v["embedding"].T @ d_inputs
-        slopes["embedding"] += d_inputs @ v["input"].T
+        slopes["input"] += v["embedding"][kinds].T @ d_inputs
+        slopes["embedding"][kinds] += d_inputs @ v["input"].T
         return state, float(found.sum())
 
-    def train(self, texts: list[np.ndarray], window: int = 32, together: int = 64, rate: float = 0.01) -> None:
-        """One pass over word-number sequences by Adam, each text's state carried from window to window."""
+    def train(self, parts: Iterable[np.ndarray], start: int, window: int = 32, together: int = 256, rate: float = 0.01) -> int:
+        """One pass by Adam over every word of ``parts``; returns how many there were.
+
+        A part is a sequence of whole texts with ``start`` before, between and after
+        them. It is cut into lanes that run side by side, each from window to
+        window; where a lane begins within a text, the words before it give its state.
+        """
         first = {k: np.zeros_like(x) for k, x in self.values.items()}
         second = {k: np.zeros_like(x) for k, x in self.values.items()}
-        turn = 0
-        for at in range(0, len(texts), together):
-            group = texts[at:at + together]
-            longest = max(map(len, group))
-            words = np.full((longest, len(group)), -1, np.int64)
-            for lane, text in enumerate(group):
-                words[:len(text), lane] = text
-            state = np.zeros((len(group), self.size), np.float32)
-            for start in range(0, longest - 1, window):
-                read, targets = words[start:start + window][:longest - 1 - start], words[start + 1:start + 1 + window]
+        turn = total = 0
+        for part in parts:
+            count = len(part) - 1
+            # Short parts have fewer lanes, so that there are some steps to learn in.
+            lanes = max(1, min(together, count // (32 * window)))
+            length = -(-count // lanes)
+            padded = np.full(lanes * length + 1, -1, np.int64)
+            padded[:count + 1] = part
+            begins = np.arange(lanes) * length
+            words = padded[begins + np.arange(length + 1)[:, None]]
+            state, inputs = np.zeros((lanes, self.size), np.float32), self.inputs()
+            for back in range(window, 0, -1):
+                before = padded[np.maximum(begins - back, 0)]
+                state = self.step(inputs[before], state * (before != start)[:, None])[0]
+            for at in range(0, length, window):
+                read, targets = words[at:at + window][:length - at], words[at + 1:at + 1 + window]
                 slopes = {k: np.zeros_like(x) for k, x in self.values.items()}
-                state, _ = self.learn_window(np.where(read < 0, self.words, read), targets, state, slopes)
+                state, _ = self.learn_window(np.where(read < 0, self.words, read), targets, state, slopes, start)
                 turn += 1
                 size = max(1, (targets >= 0).sum())
                 for k, value in self.values.items():
@@ -138,6 +166,8 @@ class Network:
                     first[k] += 0.1 * (slope - first[k])
                     second[k] += 0.01 * (slope * slope - second[k])
                     value += rate * (first[k] / (1 - 0.9 ** turn)) / (np.sqrt(second[k] / (1 - 0.99 ** turn)) + 1e-6)
+            total += count
+        return total
 
     def score(self, texts: list[np.ndarray], start: int, window: int = 64) -> np.ndarray:
         """Natural log-probability of each whole text, read after the word ``start``.

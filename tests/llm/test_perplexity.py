@@ -7,11 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.llm.perplexity import log_likelihoods
+from roadpulse.llm.perplexity import END, Vocabulary, _sequences, _trained, log_likelihoods
 from roadpulse.llm.recurrent import Network
+from roadpulse.llm.words import hashed_texts
 
 
 def small_network(rng):
@@ -21,20 +23,21 @@ def small_network(rng):
     return network
 
 
-def test_slopes_equal_finite_differences():
+@pytest.mark.parametrize("start", [None, 3])
+def test_slopes_equal_finite_differences(start):
     rng = np.random.default_rng(0)
     network = small_network(rng)
     read, targets, state = rng.integers(0, 12, (6, 3)), rng.integers(0, 12, (6, 3)), rng.normal(size=(3, 5)) * 0.1
     targets[4:, 0] = -1
     none = lambda: {k: np.zeros_like(v) for k, v in network.values.items()}
     slopes = none()
-    network.learn_window(read, targets, state, slopes)
+    network.learn_window(read, targets, state, slopes, start)
     for name, value in network.values.items():
         at = tuple(rng.integers(0, s) for s in value.shape)
         totals = []
         for change in (1e-5, -2e-5):
             value[at] += change
-            totals.append(network.learn_window(read, targets, state, none())[1])
+            totals.append(network.learn_window(read, targets, state, none(), start)[1])
         value[at] += 1e-5
         assert slopes[name][at] == pytest.approx((totals[0] - totals[1]) / 2e-5, abs=1e-5)
 
@@ -49,6 +52,25 @@ def test_whole_texts_score_alike_in_any_window_and_company():
     assert each.sum() == pytest.approx(1)
 
 
+def test_every_word_of_every_text_is_learned_from_once(monkeypatch):
+    texts = pa.array([" ".join(f"w{i}x{k}" for k in range(n)) for i, n in enumerate((3000, 0, 1, 700, 5))])
+    words = np.sort(np.concatenate(list(hashed_texts(texts))))
+    vocabulary = Vocabulary(words, np.ones(len(words), np.int64), np.arange(1, len(words) + 1), 5, len(words) + 5, len(words), len(words) + 1)
+    network, seen = Network(vocabulary.numbered_counts() + 1, 1.0, size=4), []
+    learn = network.learn_window
+    monkeypatch.setattr(network, "learn_window", lambda read, targets, *rest: seen.extend(targets[targets >= 0].tolist()) or learn(read, targets, *rest))
+    batches = [pa.RecordBatch.from_arrays([part], names=["text"]) for part in (texts[:2], texts[2:])]
+    assert network.train(_sequences(vocabulary, iter(batches)), END) == len(words) + 5
+    assert sorted(seen) == [END] * 5 + list(range(1, len(words) + 1))
+
+
+def test_documents_that_begin_alike_train_in_several_copies(spark):
+    docs = spark.range(0, 400, numPartitions=4).selectExpr("id as row", "'one two three four five six seven eight nine' as text")
+    vocabulary = Vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), 400, 4000, 10, 1)
+    copies = docs.select("text").mapInArrow(_trained(vocabulary, Network(np.ones(1), 1.0)), "piece int, words long, value binary")
+    assert [r.words for r in copies.where("piece = 0").collect()] == [1000] * 4
+
+
 def made_up_texts():
     """Two languages of their own words, and odd texts."""
     rng = random.Random(3)

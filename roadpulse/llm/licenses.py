@@ -8,6 +8,8 @@ meets the known digests in a hash join.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,22 @@ KNOWN_TEXTS = [
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
+# Headings under which copies of a licence are found; many have none.
+TITLES = {"MIT": ["", "The MIT License", "The MIT License (MIT)"], "ISC": ["", "The ISC License"], "0BSD": ["", "Zero-Clause BSD"],
+          "BSD-2-Clause": ["", "The 2-Clause BSD License"], "BSD-3-Clause": ["", "The 3-Clause BSD License"]}
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _whole_licenses() -> list[tuple[str, str]]:
+    """The licences kept as files, also without what follows their terms, and all under their other headings."""
+    texts = [(file.stem, file.read_text("utf-8")) for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    terms = [(name, text.partition(TERMS_END)[0] + TERMS_END) for name, text in texts if TERMS_END in text]
+    titled = [(name, f"{title}\n\n{text.partition('\n\n')[2]}") for name, text in KNOWN_TEXTS[:3] + texts for title in TITLES.get(name, [])]
+    return texts + terms + titled
+
+
+KNOWN_TEXTS += _whole_licenses()
+
 # Spellings that mean the same, in lower case.
 EQUIVALENTS = [("licence", "license"), ("licenced", "licensed"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
                ("creative commons attribution", "cc by"), ("noncommercial", "nc"), ("non-commercial", "nc"), ("sharealike", "sa"), ("gnu gpl", "gnu general public license"),

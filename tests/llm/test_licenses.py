@@ -1,3 +1,6 @@
+from pathlib import Path
+
+from roadpulse.llm import licenses
 from roadpulse.llm.licenses import KNOWN_TEXTS, licensed_texts
 
 
@@ -12,3 +15,13 @@ def test_copies_that_say_the_same(spark):
     reserved = "LicenseRef-all-rights-reserved"
     assert found == sorted([(1, 0, "MIT"), (2, 0, "MIT"), (4, 2, "Apache-2.0"), (6, 0, reserved), (6, 0, reserved), (None, 0, "MIT")], key=str)
     assert licensed_texts(docs.limit(0)).count() == 0
+
+
+def test_whole_licenses_with_and_without_heading(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense"]
+    rows = [(name, (folder / f"{name}.txt").read_text()) for name in names]
+    body = KNOWN_TEXTS[0][1].removeprefix("MIT License")
+    rows += [("MIT", body), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 A. Person" + body)]
+    found = licensed_texts(spark.createDataFrame(rows, "doc_id string, text string")).where("line = 0").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name, _ in rows)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_table, written
-from roadpulse.llm.words import PUNCTUATION, WHITE_SPACE, hashed_blocks
+from roadpulse.llm.words import PIECE_BYTES, PUNCTUATION, WHITE_SPACE, hashed_blocks
 
 ROUNDS, STEPS = 2, 5
 # A view is sure of a document from this chance on; its opinion counts a part of a label.
@@ -38,7 +38,10 @@ TEXT_FEATURES = 13
 
 def _sums(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many bytes of each text the table marks."""
-    return np.diff(np.searchsorted(np.flatnonzero(table[data]), offsets))
+    total = np.zeros(len(offsets) - 1, np.int64)
+    for at in range(0, len(data), PIECE_BYTES):
+        total += np.diff(np.searchsorted(np.flatnonzero(table[data[at:at + PIECE_BYTES]]), offsets - at))
+    return total
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

@@ -11,16 +11,31 @@ from roadpulse.operators.sizing import broadcast_if_small
 from roadpulse.session import shared_folder
 
 
+BATCH_BYTES = 4 << 20
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in batches of at most ``BATCH_BYTES``.
+
+    A batch is held several times over, by the JVM and by a worker for each core,
+    next to the heap; whole texts longer than this make a batch of their own.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name) != f"{BATCH_BYTES}b":
+        spark.conf.set(name, f"{BATCH_BYTES}b")
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a new folder under the cluster's shared checkpoint folder, and read back.
 
     Later steps start from the files, so a lost executor costs no more than
     the step it was working on. The folder is the checkpoint folder's to clean.
     """
+    bound_batches(df.sparkSession)
     path = f"{shared_folder(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

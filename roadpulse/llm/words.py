@@ -3,6 +3,7 @@
 Words are runs of anything but ASCII white space (space and U+0009 to U+000D),
 or of anything but ASCII punctuation and white space, with A-Z lower-cased and
 no other letter changed. A null text has no words.
+Memory beside the texts is about 30 bytes a word of the longest text.
 Two different words or n-grams share a hash with a chance of about one in 2^64.
 """
 
@@ -25,7 +26,8 @@ WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-BLOCK_BYTES = 1 << 20
+# Texts are taken together up to so many bytes, and read so many at a time; work on a piece takes about 40 times its size.
+BLOCK_BYTES, PIECE_BYTES = 1 << 20, 1 << 18
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -53,27 +55,36 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
-def _word_places(inside: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Index of the first byte of each word of ``data``; texts begin at ``offsets``."""
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    begins = offsets[offsets < len(data)]
-    first[begins] = inside[begins]
-    return np.flatnonzero(first)
-
-
 def _hash_block(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of the texts of one block, and how many words come before each text."""
-    inside = ~between[data]
-    starts = _word_places(inside, data, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    lengths = np.diff(np.append(starts, len(data)))
-    places = np.arange(starts[0], len(data), dtype=np.int64)
-    places -= np.repeat(starts, lengths)
-    values = _BYTE[data[starts[0]:]] * inside[starts[0]:]
-    values *= _powers(int(lengths.max()))[places]
-    return mixed(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets)
+    """Word hashes of the texts of one block, and how many words come before each text; texts begin at ``offsets``.
+
+    A word's hash comes from a sum over its bytes, so a text of any length is
+    read in small pieces that may cut words.
+    """
+    sums, places = [], [np.zeros(0, np.int64)]
+    carried = 0  # bytes so far of a word that the last piece has cut
+    for at in range(0, len(data), PIECE_BYTES):
+        inside = ~between[data[at:at + PIECE_BYTES]]
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        begins = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, at + len(inside))] - at
+        first[begins] = inside[begins]
+        goes_on = carried > 0 and inside[0] and not (len(begins) and begins[0] == 0)
+        first[0] &= not goes_on
+        starts = np.flatnonzero(first)
+        parts = np.append(0, starts) if goes_on else starts
+        if len(parts):
+            lengths = np.diff(np.append(parts, len(inside)))
+            values = _BYTE[data[at + parts[0]:at + len(inside)]] * inside[parts[0]:]
+            values *= _powers(int(lengths.max()))[np.arange(parts[0], len(inside)) - np.repeat(parts, lengths)]
+            found = np.add.reduceat(values, parts - parts[0])
+            if goes_on:
+                sums[-1][-1:] += found[:1] * np.uint64(pow(int(_BASE), int(carried), 1 << 64))
+            if len(starts):
+                sums.append(found[-len(starts):])
+                places.append(starts + at)
+        carried = 0 if not inside[-1] else len(inside) - starts[-1] if len(starts) else carried + len(inside)
+    return mixed(np.concatenate([np.zeros(0, np.uint64), *sums])), np.searchsorted(np.concatenate(places), offsets)
 
 
 def hashed_blocks(texts: pa.Array, between: np.ndarray = WHITE_SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -6,15 +6,15 @@ prefixes of edits; a prefix is given up when its cost and the least cost of the
 turns still to come exceed the best repair so far, or when another prefix has
 led to the same point for less. What is left when the stack is empty is optimal.
 
-Spark gathers and orders each conversation's turns; a conversation is one record
-and is repaired as a whole.
+Spark gathers and orders each conversation's turns; a conversation is one record,
+of up to some hundred megabytes, and is repaired as a whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,82 +31,57 @@ COMPLETE = ("", "a")
 ROLES = {"u": "user", "a": "assistant"}
 
 
-class Edits(NamedTuple):
-    """A sequence of edits, as its last one and the sequence before it."""
+def _steps(initial: str, fault: str, role: str) -> list[tuple[str, int, str]]:
+    """(edit, cost, role afterwards) for all that can be done with a turn after ``role`` but inserting before it."""
+    found = [("D", DELETE, role)]
+    if fault not in "bd":
+        unfinished = UNFINISHED if fault == "t" else 0
+        if initial in FOLLOWS[role]:
+            found.append(("K", unfinished, initial))
+        if initial != FOLLOWS[role][-1]:
+            found.append(("R", unfinished + REROLE, FOLLOWS[role][-1]))
+    return found
 
-    before: Edits | None
-    edit: str
-    length: int
 
-    def text(self) -> str:
-        found, at = [], self
-        while at.before is not None:
-            found.append(at.edit)
-            at = at.before
-        return "".join(reversed(found))
+def _least_costs(initials: str, faults: str) -> list[dict[str, float]]:
+    """For each turn and role before it, the least cost of this turn and all later ones.
 
-
-def _sorts_before(one: Edits, other: Edits) -> bool:
-    """Whether the edits of ``one`` sort before those of ``other``; looks back only to where the two part."""
-    first = one.length < other.length
-    while one.length > other.length:
-        one = one.before
-    while other.length > one.length:
-        other = other.before
-    while one is not other:
-        if one.edit != other.edit:
-            first = one.edit < other.edit
-        one, other = one.before, other.before
-    return first
-
-
-def _least_costs(initials: str, faults: str) -> list[int]:
-    """For each turn, a cost that it and those after it have at least: faults, and neighbours that can't both stay."""
-    own = [DELETE if f in "bdt" else int(r not in "sua") for r, f in zip(initials, faults, strict=True)]
-    least = [0] * (len(own) + 2)
-    for i in range(len(own) - 1, -1, -1):
-        least[i] = own[i] + least[i + 1]
-        if i + 1 < len(own) and initials[i + 1] not in FOLLOWS.get(initials[i], ()):
-            least[i] = max(least[i], max(1, own[i] + own[i + 1]) + least[i + 2])
-    return least
+    Insertions are left out: one costs more than deleting the turn beside it,
+    which shifts the roles as well. So no repair can cost less.
+    """
+    least = [{role: 0 if role in COMPLETE else math.inf for role in FOLLOWS}]
+    for initial, fault in zip(reversed(initials), reversed(faults), strict=True):
+        later = least[-1]
+        least.append({role: min(cost + later[after] for _, cost, after in _steps(initial, fault, role)) for role in FOLLOWS})
+    return least[::-1]
 
 
 def _search(initials: str, faults: str) -> tuple[int, str]:
     """Cost and initials of the cheapest edits; of equally cheap ones, those that sort first.
 
     ``initials`` has a character for each turn's role, ``faults`` b, d or t for
-    blank, duplicate and truncated turns and a space for others.
+    blank, duplicate and truncated turns and a space for others. Steps that
+    promise the same cost are followed in order of their initials. So of two
+    prefixes that reach a point at the same cost, the first one sorts first.
     """
     least, end = _least_costs(initials, faults), len(initials)
-    start = Edits(None, "", 0)
-    reached = {(0, ""): (0, start)}
-    stack, best = [(0, "", 0, start)], None
+    cheapest_at: dict[tuple[int, str], float] = {}
+    stack, edits, best = [(0, "", 0, 0, "")], [], (math.inf, "")
     while stack:
-        at, role, cost, edits = stack.pop()
-        if reached[at, role][1] is not edits or best and cost + least[at] > best[0]:
+        at, role, cost, before, edit = stack.pop()
+        if cost + least[at][role] > best[0] or cost >= cheapest_at.get((at, role), math.inf):
             continue
-        if at == end and role in COMPLETE and (best is None or cost < best[0] or _sorts_before(edits, best[1])):
-            best = (cost, edits)
-        expected = FOLLOWS[role][-1]
-        steps = [(cost + INSERT, "I", at, expected)]
+        cheapest_at[at, role] = cost
+        edits[before:] = edit
+        if at == end and role in COMPLETE:
+            best = min(best, (cost, "".join(edits)))
+        steps = [(cost + INSERT, "I", at, FOLLOWS[role][-1])]
         if at < end:
-            steps.append((cost + DELETE, "D", at + 1, role))
-            if faults[at] not in "bd":
-                unfinished = UNFINISHED if faults[at] == "t" else 0
-                if initials[at] in FOLLOWS[role]:
-                    steps.append((cost + unfinished, "K", at + 1, initials[at]))
-                if initials[at] != expected:
-                    steps.append((cost + unfinished + REROLE, "R", at + 1, expected))
+            steps += [(cost + more, e, at + 1, after) for e, more, after in _steps(initials[at], faults[at], role)]
         # The most promising step is put on the stack last, to be followed first.
-        for total, edit, then, after in sorted(steps, key=lambda s: (s[0] + least[s[2]], s[1]), reverse=True):
-            known = reached.get((then, after))
-            if best and total + least[then] > best[0] or known and total > known[0]:
-                continue
-            longer = Edits(edits, edit, edits.length + 1)
-            if known is None or total < known[0] or _sorts_before(longer, known[1]):
-                reached[then, after] = (total, longer)
-                stack.append((then, after, total, longer))
-    return best[0], best[1].text()
+        steps.sort(key=lambda s: (s[0] + least[s[2]][s[3]], s[1]), reverse=True)
+        stack += [(then, after, total, len(edits), e) for total, e, then, after in steps if total + least[then][after] <= best[0]]
+    return best
 
 
 _remembered = lru_cache(50_000)(_search)
@@ -175,12 +150,14 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
     whose roles can't follow each other), cost and audit (the edits' initials:
     Keep, Rerole, Delete, Insert), and repaired, the (role, text) that remain. Null
     roles and texts are empty, and a turn without role is never kept as it is.
-    Rows without conv_id are one conversation. Other columns are ignored.
+    A row without conv_id is a conversation of its own. Other columns are ignored.
     """
     bound_batches(turns.sparkSession)
-    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    kept = turns.select("conv_id", "turn", "role", "text", alone.alias("alone"))
+    whole = kept.groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     numbers = F.array_compact(F.array_distinct("turns.turn"))
     gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers), F.lit(0)).cast("long")
-    kept = F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    texts = F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return whole.select("conv_id", gaps.alias("gaps"), kept.alias("turns")).mapInArrow(_repairs, f"conv_id {kind}, gaps long, {_REPAIR}")
+    return whole.select("conv_id", gaps.alias("gaps"), texts.alias("turns")).mapInArrow(_repairs, f"conv_id {kind}, gaps long, {_REPAIR}")

@@ -66,13 +66,13 @@ def test_repairs_by_hand(spark):
             (4, 1, "assistant", "Yes."), (4, 0, "user", "Is it?"), (4, 1, "assistant", "Yes."),
             (None, 0, "tool", "Out."), (None, 1, "assistant", "In.")]
     frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").withColumns({"turns": F.lit(1), "gaps": F.lit("x")})
-    found = {r.conv_id: (*r[1:8], [tuple(t) for t in r.repaired]) for r in repaired_conversations(frame).collect()}
-    assert found == {
+    found = [(r.conv_id, *r[1:8], [tuple(t) for t in r.repaired]) for r in repaired_conversations(frame).collect()]
+    assert sorted(f[1:] for f in found if f[0] is None) == [(0, 0, 0, 0, 0, 2, "D", [])] * 2
+    assert {f[0]: f[1:] for f in found if f[0] is not None} == {
         1: (0, 0, 0, 0, 0, 0, "KKK", [("system", "Be brief."), ("user", "Hi."), ("assistant", "Hello.")]),
         2: (3, 0, 0, 0, 1, 1, "KR", [("user", "One."), ("assistant", "Two.")]),
         3: (0, 2, 0, 0, 1, 4, "DD", []),
-        4: (0, 0, 1, 0, 1, 2, "KKD", [("user", "Is it?"), ("assistant", "Yes.")]),
-        None: (0, 0, 0, 0, 1, 1, "RK", [("user", "Out."), ("assistant", "In.")])}
+        4: (0, 0, 1, 0, 1, 2, "KKD", [("user", "Is it?"), ("assistant", "Yes.")])}
 
 
 def test_no_conversations(spark):

@@ -8,6 +8,8 @@ itself. Everything runs in the JVM (``from_json`` / ``to_json``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ def payload_text(value: Column | str) -> Column:
 
 # What JSON itself does not allow, but the parser would by default.
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An object put after the text; it must be the second of two, or the text was not one object.
+_END = "__end"
+# How the parser writes any number with a fraction or an exponent.
+_FRACTION = r"^-?\d+\.\d+(E-?\d+)?\z"
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -31,19 +37,43 @@ def is_json_object(text: Column | str) -> Column:
     return decode_fields(text, T.StructType([T.StructField("any", T.StringType())])).isNotNull()
 
 
+def _whole_number(value: Column, kind: T.DataType) -> Column:
+    """A VARIANT as an integer type; NULL for values of another kind, fractions like 3.0 included."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", kind.simpleString()))
+
+
+def _as_written(decoded: Column, text: Column, name: str) -> Column:
+    """``decoded``, or the number as the text has it if it holds one of that value under ``name``."""
+    numbers = F.regexp_extract_all(text, F.lit(f'"{re.escape(name)}"\\s*:\\s*(-?\\d[\\d.eE+-]*)'))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == decoded.try_cast("double"))
+    return F.when(decoded.rlike(_FRACTION), F.coalesce(F.try_element_at(same, F.lit(-1)), decoded)).otherwise(decoded)
+
+
 def decode_fields(text: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text into a struct of ``schema``; NULL unless the whole text is one JSON object.
 
     Field names match case-sensitively and a repeated name keeps its last
-    value. A JSON number in a STRING field becomes its text; a string or a
-    fraction in an INT field becomes NULL.
+    value, whatever its kind. A value that is no string becomes its JSON text in a
+    STRING field; in an integer field all but whole numbers in range become NULL.
 
-    The text is parsed as the only element of an array, which leaves no room
-    for anything after the object.
+    Integer fields are read as VARIANT, which takes values of any kind, so that a
+    mistyped one neither fails its record nor leaves an earlier value in place.
     """
-    objects = F.from_json(F.concat(F.lit("["), as_column(text), F.lit("]")), T.ArrayType(schema), _STRICT)
-    # A filter over the parsed array, so that it is parsed once.
-    return F.get(F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
+    text = as_column(text)
+    whole = {f.name for f in schema.fields if isinstance(f.dataType, T.IntegralType)}
+    read = T.StructType([T.StructField(f.name, T.VariantType() if f.name in whole else f.dataType) for f in schema.fields]
+                        + [T.StructField(_END, T.BooleanType())])
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), T.ArrayType(read), _STRICT)
+
+    def typed(found: Column) -> Column:
+        first = F.get(found, F.lit(0))
+        return F.struct(*[(_whole_number(first[f.name], f.dataType) if f.name in whole
+                           else _as_written(first[f.name], text, f.name) if isinstance(f.dataType, T.StringType)
+                           else first[f.name]).alias(f.name) for f in schema.fields])
+
+    # Lambdas over the parsed array, so that it is parsed once.
+    alone = F.filter(F.array(objects), lambda found: (F.size(found) == 2) & F.get(found, F.lit(0)).isNotNull() & F.get(found, F.lit(1))[_END])
+    return F.get(F.transform(alone, typed), F.lit(0))
 
 
 def decode(df: DataFrame, schema: T.StructType, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadpulse.functions.codec import as_column
 
 # ISO-8601 date-time as the cars send it: date, 'T' or one space, hh:mm:ss, an
-# optional fraction of up to six digits, then optionally 'Z' or +hh:mm / -hh:mm.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+# optional fraction, then optionally 'Z' or +hh:mm / -hh:mm.
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Rendering of a timestamp with exactly six fraction digits.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -22,8 +22,8 @@ def parse_event_time(text: Column | str) -> Column:
     """Event-time text to a UTC timestamp; NULL when it does not parse.
 
     The text must have the full ISO date-time shape; a zone suffix is applied
-    and text without one is UTC (the session zone). Impossible dates and times
-    give NULL instead of an error.
+    and text without one is UTC (the session zone). Digits after a microsecond are
+    cut off. Impossible dates and times give NULL instead of an error.
     """
     text = as_column(text)
     return F.when(text.rlike(ISO_EVENT_TIME), text.try_cast("timestamp"))

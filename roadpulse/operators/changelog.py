@@ -44,6 +44,21 @@ def compact(log: DataFrame) -> DataFrame:
     return newest.select("window_start", *[F.col(f"__row.{c}").alias(c) for c in keep])
 
 
+def missed_alerts(summary: DataFrame, newest: DataFrame) -> DataFrame:
+    """Rows of ``summary`` that count more alerts than the window's row in ``newest``, with the difference as missed_alerts."""
+    known = newest.select("window_start", F.col("num_of_rows").alias("__known"))
+    missed = F.col("num_of_rows") - F.coalesce(F.col("__known"), F.lit(0))
+    return (summary.join(known, "window_start", "left").withColumn("missed_alerts", missed.cast("long"))
+            .where("missed_alerts > 0").drop("__known"))
+
+
+def added_alerts(log: DataFrame) -> DataFrame:
+    """Per micro-batch, the windows it changed and the alerts it added to them."""
+    before = F.lag("num_of_rows", 1, 0).over(Window.partitionBy("window_start").orderBy("batch_id"))
+    return (log.select("batch_id", (F.col("num_of_rows") - before).alias("more")).groupBy("batch_id")
+            .agg(F.sum("more").alias("added"), F.count(F.lit(1)).alias("changed_windows")))
+
+
 def latest_windows(log: DataFrame) -> DataFrame:
     """Per micro-batch, its row with the newest window (ties to the greater line_no)."""
     rank = F.struct(*[F.col(c) for c in _order_cols(log, ("window_start", "line_no"))])

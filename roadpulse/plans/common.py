@@ -85,7 +85,7 @@ readings AS (
   FROM messages_json),
 timed_readings AS (
   SELECT *, CASE WHEN regexp_full_match(event_time,
-                 '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})?')
+                 '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?')
             THEN (try_cast(event_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END AS event_ts
   FROM readings)"""
 

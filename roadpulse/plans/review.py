@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.rules import any_rule, default_rules, expected_gear, fired, wrong_gear
 from roadpulse.functions.times import parse_event_time
 from roadpulse.operators.fanout import weigh_by_fleet
+from roadpulse.operators.trips import trips
 from roadpulse.plans import common
 from roadpulse.sources.tables import Dimensions
 
@@ -50,6 +51,11 @@ def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
     return incidents(common.readings(spark, root, keep=()))
 
 
+def car_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The driving log: every car's trips with start, end, distance and top speed."""
+    return trips(common.readings(spark, root, keep=()))
+
+
 def alerts_by_limits(readings: DataFrame, dims: Dimensions, speed_limits: Sequence[int] = SPEED_LIMITS,
                      rpm_limits: Sequence[int] = RPM_LIMITS) -> DataFrame:
     """Alerts that each pair of limits would raise, and those of them that a limit raises by itself.
@@ -106,3 +112,13 @@ SELECT speed_limit, rpm_limit, count(*) FILTER (WHERE speed > speed_limit OR gea
        count(*) FILTER (WHERE speed > speed_limit OR rpm > rpm_limit) AS limit_alerts,
        count(*) FILTER (WHERE speed > speed_limit OR gear <> expected_gear OR rpm > rpm_limit) / count(*) AS alert_share
 FROM limits, enriched GROUP BY ALL"""
+CAR_TRIPS_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """,
+moments AS (SELECT car_id, event_ts, max(speed) AS speed FROM timed_readings
+       WHERE car_id IS NOT NULL AND event_ts IS NOT NULL AND speed >= 0 GROUP BY ALL),
+steps AS (SELECT *, epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) AS pause, lag(speed) OVER w AS before
+          FROM moments WINDOW w AS (PARTITION BY car_id ORDER BY event_ts)),
+numbered AS (SELECT *, coalesce(pause <= 300000000, false) AS goes_on,
+                    sum(CASE WHEN pause <= 300000000 THEN 0 ELSE 1 END) OVER (PARTITION BY car_id ORDER BY event_ts) AS trip FROM steps)
+SELECT car_id, min(event_ts) AS started, max(event_ts) AS ended,
+       CAST(sum(CASE WHEN goes_on THEN (before + speed) * pause ELSE 0 END) AS DOUBLE) / 7200000000 AS distance_km, max(speed) AS maximum_speed
+FROM numbered GROUP BY car_id, trip"""

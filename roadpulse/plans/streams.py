@@ -7,6 +7,7 @@ in a fresh folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,16 @@ from roadpulse.functions.codec import decode
 from roadpulse.functions.rules import any_rule, expected_gear, fired
 from roadpulse.operators import changelog as log_ops
 from roadpulse.operators.enrich import car_attributes
-from roadpulse.operators.changelog import compact
+from roadpulse.operators.changelog import added_alerts, compact, missed_alerts
+from roadpulse.operators.summary import WATERMARK
 from roadpulse.plans import common, summaries
 from roadpulse.schemas import ENRICHED, MEASURES, READING, TOPIC_MESSAGE
 from roadpulse.session import new_run_folder, use_utc
-from roadpulse.sources.changelog import read_changelog
+from roadpulse.sources.changelog import append_batch, read_changelog, read_compacted
 from roadpulse.sources.tables import MESSAGES, read_messages, table_path
-from roadpulse.sources.topics import folder_sink, published_by_arrival, read_folder_stream, read_published
+from roadpulse.sources.topics import arrival_slices, folder_sink, published_by_arrival, read_folder_stream, read_published
 from roadpulse.streaming.chain import ChainLayout, drain, run_bounded, run_to_end, start_chain
+from roadpulse.streaming.progress import batch_figures, watched_batches
 from roadpulse.streaming.stages import (StageIO, Trigger, drop_repeated_deliveries, fleet_state, start_counter,
                                         start_detection, start_enrichment, start_fleet_state, start_stateful)
 
@@ -41,7 +44,7 @@ def _layout(spark: SparkSession, root: str, label: str, messages: str | None = N
 
 
 def _compacted(spark: SparkSession, path: str) -> DataFrame:
-    return compact(read_changelog(spark, path)).select("window_start", *MEASURES)
+    return read_compacted(spark, path).select("window_start", *MEASURES)
 
 
 def _decoded_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -84,7 +87,8 @@ def stream_restart(spark: SparkSession, root: str) -> DataFrame:
     """Stop enrichment and detection while their topic grows, restart both from their checkpoints; all alert records."""
     layout = _layout(spark, root, "restart")
     layout = replace(layout, messages=layout.path("topic"))
-    for i in published_by_arrival(read_messages(spark, root), layout.messages, REPLAY_SLICES):
+    messages = read_messages(spark, root)
+    for i in published_by_arrival(messages, layout.messages, arrival_slices(messages, REPLAY_SLICES)):
         if i + 1 == SLICES_BEFORE_STOP:
             drain([start_enrichment(spark, layout.enrichment_io(), common.dimensions(spark, root)),
                    start_detection(spark, layout.detection_io())])
@@ -93,16 +97,17 @@ def stream_restart(spark: SparkSession, root: str) -> DataFrame:
     return _decoded_alerts(spark, layout.alerts)
 
 
-def _counted_by_arrival(spark: SparkSession, root: str, label: str, stop_after: int | None = None) -> str:
-    """The changelog of the alerts counted in order of arrival, one micro-batch per slice of broker time.
+def _counted_by_arrival(spark: SparkSession, root: str, label: str, stop_after: int | None = None, name: str | None = None) -> str:
+    """The changelog of the alerts counted in order of arrival, one micro-batch per slice of the topic's broker time.
 
-    The counter picks up its state from its checkpoint for each slice. The
+    The counter, called ``name``, picks up its state from its checkpoint for each slice. The
     slice ``stop_after`` is counted by a continuous query, which is then stopped.
     """
     layout = _layout(spark, root, label)
     run_bounded(spark, layout, common.dimensions(spark, root), stages=("enrichment", "detection"))
-    io = replace(layout.counter_io(), source=layout.path("alerts_by_arrival"))
-    for i in published_by_arrival(read_published(spark, layout.alerts), io.source, REPLAY_SLICES):
+    io = replace(layout.counter_io(), source=layout.path("alerts_by_arrival"), name=name)
+    begins = arrival_slices(read_messages(spark, root), REPLAY_SLICES)
+    for i in published_by_arrival(read_published(spark, layout.alerts), io.source, begins):
         if i + 1 == stop_after:
             drain([start_counter(spark, io)])
         else:
@@ -151,7 +156,8 @@ def stream_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, root, "dedup")
     topic, out = layout.path("topic"), layout.path("readings")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))  # the state holds a row per recent payload
-    for _ in published_by_arrival(read_messages(spark, root), topic, REPLAY_SLICES):
+    landed = read_messages(spark, root)
+    for _ in published_by_arrival(landed, topic, arrival_slices(landed, REPLAY_SLICES)):
         messages = drop_repeated_deliveries(read_folder_stream(spark, topic, TOPIC_MESSAGE), DEDUP_WATERMARK)
         writer = folder_sink(decode(messages, READING, keep=("partition", "offset")), out, layout.checkpoint("dedup"))
         run_to_end(start_stateful(spark, writer.trigger(availableNow=True), partitions))
@@ -166,7 +172,8 @@ def fleet_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """
     layout = _layout(spark, root, "fleet-state")
     io = StageIO(layout.path("topic"), layout.path("state"), layout.checkpoint("state"))
-    for _ in published_by_arrival(read_messages(spark, root), io.source, 3):
+    messages = read_messages(spark, root)
+    for _ in published_by_arrival(messages, io.source, arrival_slices(messages, 3)):
         run_to_end(start_fleet_state(spark, io, Trigger(available_now=True)))
     state = fleet_state(spark, io.sink).select(F.col("car_id").alias("__car"), "newest.*")
     cars = car_attributes(common.dimensions(spark, root))
@@ -211,6 +218,58 @@ def watermark_loss(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("batch_alerts") - kept).alias("dropped"))
 
 
+def repair_changelog(summary: DataFrame, path: str) -> DataFrame:
+    """Append one batch to a changelog that corrects every window in which ``summary`` counts more alerts.
+
+    Returns the rows of that batch with the alerts each window had missed.
+    Earlier batches stay as they are, and a log that is right gets none. Run it
+    on the log of a counter that has ended: one that goes on would use the
+    batch's number again.
+    """
+    spark = summary.sparkSession
+    before = read_compacted(spark, path)
+    last = before.agg(F.max("batch_id")).first()[0]
+    batch_id = 0 if last is None else last + 1
+    append_if_any = missed_alerts(summary, before).persist()
+    try:
+        if not append_if_any.isEmpty():
+            append_batch(append_if_any, batch_id, path)
+    finally:
+        append_if_any.unpersist()
+    # What the log held before is still told apart by its batch numbers.
+    earlier = compact(read_changelog(spark, path).where(F.col("batch_id") < batch_id))
+    return missed_alerts(read_changelog(spark, path, after=batch_id - 1), earlier).select("batch_id", "window_start", *MEASURES, "missed_alerts")
+
+
+def changelog_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Count the topic's alerts in order of arrival, then add those that the watermark dropped; the added rows."""
+    path = _counted_by_arrival(spark, root, "changelog-repair")
+    return repair_changelog(summaries.alert_summary(spark, root), path)
+
+
+def stream_progress_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each micro-batch of the alert counter took in, dropped and changed, one row per slice of the topic.
+
+    The figures of a batch come from the running stream, which reports them as
+    it finishes the batch; dropped alerts are those it took in but did not
+    add to any window of its changelog.
+    """
+    name = f"counter-{uuid.uuid4().hex}"
+    with watched_batches(spark, name) as reports:
+        path = _counted_by_arrival(spark, root, "progress", name=name)
+    messages = read_messages(spark, root)
+    begins = F.array(*[F.lit(b) for b in arrival_slices(messages, REPLAY_SLICES)])
+    arrived = F.coalesce(F.unix_micros("timestamp"), F.element_at(begins, 1))
+    slices = messages.groupBy((F.size(F.filter(begins, lambda b: b <= arrived)) - 1).cast("long").alias("batch_id")).agg(F.count(F.lit(1)).alias("messages"))
+    taken = batch_figures(spark, reports, WATERMARK)
+    counted = added_alerts(read_changelog(spark, path))
+    joined = slices.join(F.broadcast(taken), "batch_id", "left").join(counted, "batch_id", "left")
+    def known(column):
+        return F.coalesce(column, F.lit(0)).cast("long")
+    return joined.select("batch_id", "messages", known("alerts").alias("alerts"), known(F.col("alerts") - F.col("timed")).alias("untimed_alerts"),
+                         known(F.col("timed") - known("added")).alias("dropped_alerts"), known("changed_windows").alias("changed_windows"), "watermark")
+
+
 # DuckDB statement of the fleet's newest readings, used to check them on an independent engine.
 FLEET_LATEST_STATE_CHECK_SQL = "WITH " + common.DECODED_READINGS_SQL + """,
 newest AS (SELECT * FROM timed_readings WHERE car_id IS NOT NULL AND event_ts IS NOT NULL

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import CAR_COLORS, CAR_MODELS, CARS
-from roadpulse.sources.runs import finish_run, read_newest, run_folder
 from roadpulse.sources.tables import CAR_COLORS as COLORS_NAME
 from roadpulse.sources.tables import CAR_MODELS as MODELS_NAME
 from roadpulse.sources.tables import CARS as CARS_NAME
 from roadpulse.sources.tables import Dimensions
 
+# Folders that this process has landed tables in, and may land them in again.
+_landed: set[str] = set()
+
 # Default car models: (model_id, brand, model).
 DEFAULT_MODELS = [
     (1, "Skoda", "Octavia"),
@@ -55,20 +57,22 @@ def conform(dims: Dimensions) -> Dimensions:
 
 
 def write_dimensions(dims: Dimensions, root: str, fleet_files: int | None = None) -> Dimensions:
-    """Write all rows of each table as Parquet under ``root``, in place of what an earlier run landed there.
+    """Write all rows of each table as Parquet to ``root``/cars, ``root``/car_colors and ``root``/car_models.
 
-    ``fleet_files`` coalesces the fleet table to that many files (the lookups
-    are tiny and always one file). Returns the written tables, read back.
+    Tables that this process landed there are replaced. Anything older is not
+    this library's to remove: the write fails, and nothing is changed. ``fleet_files``
+    coalesces the fleet table to that many files (the lookups are tiny and
+    always one file). Returns the written tables, read back.
     """
-    dims, spark, folder = conform(dims), dims.cars.sparkSession, run_folder(root)
+    dims, spark = conform(dims), dims.cars.sparkSession
     cars = dims.cars.coalesce(fleet_files) if fleet_files else dims.cars
-    cars.write.parquet(f"{folder}/{CARS_NAME}")
-    dims.colors.coalesce(1).write.parquet(f"{folder}/{COLORS_NAME}")
-    dims.models.coalesce(1).write.parquet(f"{folder}/{MODELS_NAME}")
-    finish_run(spark, root, folder)
+    for name, table in ((CARS_NAME, cars), (COLORS_NAME, dims.colors.coalesce(1)), (MODELS_NAME, dims.models.coalesce(1))):
+        folder = f"{root.rstrip('/')}/{name}"
+        table.write.mode("overwrite" if folder in _landed else "errorifexists").parquet(folder)
+        _landed.add(folder)
     return read_written_dimensions(spark, root)
 
 
 def read_written_dimensions(spark: SparkSession, root: str) -> Dimensions:
-    """The tables that the newest finished :func:`write_dimensions` left under ``root``."""
-    return Dimensions(*[read_newest(spark, root, name) for name in (CARS_NAME, COLORS_NAME, MODELS_NAME)])
+    """The tables that :func:`write_dimensions` left under ``root``."""
+    return Dimensions(*[spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in (CARS_NAME, COLORS_NAME, MODELS_NAME)])

@@ -108,18 +108,24 @@ def start_positions(spark: SparkSession, topic: DataFrame, path: str) -> DataFra
         return spark.read.parquet(path)
 
 
-def published_by_arrival(messages: DataFrame, path: str, slices: int) -> Iterator[int]:
-    """Publish ``messages`` to a topic folder in ``slices`` equal spans of broker time, one after the other.
-
-    Yields after each slice, for the caller to stream it before the next one
-    is there: late readings arrive late, as they did. A slice is written by as
-    many tasks as hold its messages. Those without a time come first.
-    """
+def arrival_slices(messages: DataFrame, slices: int) -> list[int]:
+    """Where each of ``slices`` equal spans of broker time begins, in microseconds since 1970."""
     time = F.unix_micros("timestamp")
     bounds = messages.agg(F.min(time).alias("first"), F.max(time).alias("last")).first()
     first, last = bounds["first"] or 0, bounds["last"] or 0
+    return [first + (last - first) * i // slices for i in range(slices)]
+
+
+def published_by_arrival(messages: DataFrame, path: str, begins: list[int]) -> Iterator[int]:
+    """Publish ``messages`` to a topic folder in slices of broker time, one after the other.
+
+    ``begins`` comes from :func:`arrival_slices`. Yields after each slice, for
+    the caller to stream it before the next one is there: late readings arrive
+    late, as they did. A slice is written by as many tasks as hold its messages,
+    and as an empty file if there are none. Messages without a time come first.
+    """
     # Bounds on the column itself reach the scan, which then reads little but the slice.
-    starts = [F.timestamp_micros(F.lit(first + (last - first) * i // slices)) for i in range(slices)]
+    starts, slices = [F.timestamp_micros(F.lit(begin)) for begin in begins], len(begins)
     for i in range(slices):
         inside = F.lit(True) if i == 0 else F.col("timestamp") >= starts[i]
         if i + 1 < slices:

@@ -1,4 +1,4 @@
-"""The three stages chained through topic folders, and bounded, restarted and replayed runs.
+"""The three stages chained through topics, supervised, bounded, restarted and replayed.
 
 A chain lives under one folder::
 
@@ -6,11 +6,15 @@ A chain lives under one folder::
     <base>/alerts        alert topic
     <base>/changelog     the counter's per-batch changelog
     <base>/checkpoints/  one checkpoint per stage
+
+On Kafka, the two topics between the stages are Kafka topics instead of folders.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,21 +26,26 @@ from roadpulse.streaming.stages import StageIO, Trigger, start_counter, start_de
 
 @dataclass(frozen=True)
 class ChainLayout:
-    """Folders of one chain; ``messages`` is the readings topic folder (or landed file)."""
+    """Where one chain reads and writes; ``messages`` is the readings topic folder (or landed file).
+
+    With ``kafka_servers``, ``messages`` is a Kafka topic, and the enriched and
+    alert topics are named after it.
+    """
 
     base: str
     messages: str
+    kafka_servers: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}"
 
     @property
     def enriched(self) -> str:
-        return self.path("enriched")
+        return f"{self.messages}-enriched" if self.kafka_servers else self.path("enriched")
 
     @property
     def alerts(self) -> str:
-        return self.path("alerts")
+        return f"{self.messages}-alerts" if self.kafka_servers else self.path("alerts")
 
     def changelog(self, run: str = "changelog") -> str:
         return self.path(run)
@@ -45,27 +54,74 @@ class ChainLayout:
         return self.path(f"checkpoints/{stage}")
 
     def enrichment_io(self, starting: str = "earliest") -> StageIO:
-        return StageIO(self.messages, self.enriched, self.checkpoint("enrichment"), starting=starting)
+        return StageIO(self.messages, self.enriched, self.checkpoint("enrichment"), starting=starting, kafka_servers=self.kafka_servers)
 
     def detection_io(self, starting: str = "earliest") -> StageIO:
-        return StageIO(self.enriched, self.alerts, self.checkpoint("detection"), starting=starting)
+        return StageIO(self.enriched, self.alerts, self.checkpoint("detection"), starting=starting, kafka_servers=self.kafka_servers)
 
     def counter_io(self, run: str = "changelog", starting: str = "earliest") -> StageIO:
-        return StageIO(self.alerts, self.changelog(run), self.checkpoint(run), starting=starting)
+        return StageIO(self.alerts, self.changelog(run), self.checkpoint(run), starting=starting, kafka_servers=self.kafka_servers)
+
+
+Starters = dict[str, Callable[[], StreamingQuery]]
+
+
+def chain_stages(spark: SparkSession, layout: ChainLayout, dims: Dimensions,
+                 stage_trigger: Trigger = Trigger(), counter_trigger: Trigger = Trigger(processing_time="1 second"),
+                 starting: str = "latest") -> Starters:
+    """How to start enrichment, detection and counting, each reading the previous one's output.
+
+    The stateless stages start at ``starting``; the counter always replays the
+    alert topic from its earliest record.
+    """
+    return {"enrichment": lambda: start_enrichment(spark, layout.enrichment_io(starting), dims, stage_trigger),
+            "detection": lambda: start_detection(spark, layout.detection_io(starting), stage_trigger),
+            "counter": lambda: start_counter(spark, layout.counter_io(), counter_trigger)}
+
+
+def start_chain(spark: SparkSession, layout: ChainLayout, dims: Dimensions, **options) -> list[StreamingQuery]:
+    """Start the three stages of :func:`chain_stages` and return the running queries without blocking.
+
+    The caller waits on them or stops them; :func:`supervise` does both.
+    """
+    return [start() for start in chain_stages(spark, layout, dims, **options).values()]
+
+
+class StageFailure(RuntimeError):
+    """A stage of a chain failed, and the others were stopped; ``errors`` holds the error of each stage that failed."""
+
+    def __init__(self, errors: dict[str, str]):
+        super().__init__("; ".join(f"{stage}: {error}" for stage, error in errors.items()))
+        self.errors = errors
 
 
-def start_chain(spark: SparkSession, layout: ChainLayout, dims: Dimensions,
-                stage_trigger: Trigger = Trigger(), counter_trigger: Trigger = Trigger(processing_time="1 second"),
-                starting: str = "latest") -> list[StreamingQuery]:
-    """Start enrichment, detection and counting, each reading the previous one's output.
+def supervise(stages: Starters, to_end: bool = False, pause_s: float = 0.2) -> None:
+    """Start the stages and keep them running together: when one ends, the others are stopped.
 
-    Returns the three running queries without blocking; the caller waits on
-    or stops them. The stateless stages start at ``starting``; the counter
-    always replays the alert topic from its earliest record.
+    Raises :class:`StageFailure` if a stage fails, or can't start. Each stage's
+    checkpoint holds what it has finished, so calling this again goes on from
+    there. With ``to_end``, the stages are stopped once each in turn has
+    processed all that the one before it published.
     """
-    return [start_enrichment(spark, layout.enrichment_io(starting), dims, stage_trigger),
-            start_detection(spark, layout.detection_io(starting), stage_trigger),
-            start_counter(spark, layout.counter_io(), counter_trigger)]
+    running: dict[str, StreamingQuery] = {}
+    errors: dict[str, str] = {}
+    with ThreadPoolExecutor(1) as waiting:
+        try:
+            for stage, start in stages.items():
+                try:
+                    running[stage] = start()
+                except Exception as error:
+                    errors[stage] = str(error)
+                    break
+            drained = waiting.submit(lambda: [query.processAllAvailable() for query in running.values()]) if to_end else None
+            while not errors and all(query.isActive for query in running.values()) and not (drained and drained.done()):
+                time.sleep(pause_s)
+        finally:
+            for query in running.values():
+                query.stop()
+    errors |= {stage: str(query.exception()) for stage, query in running.items() if query.exception() is not None}
+    if errors:
+        raise StageFailure(errors)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -28,7 +28,7 @@ from roadpulse.operators.enrich import enrich, fleet_side
 from roadpulse.operators.summary import TRACKED_COLORS, WATERMARK, WINDOW, summarise
 from roadpulse.schemas import ENRICHED, ENRICHED_FIELDS, PUBLISHED, READING, TOPIC_MESSAGE
 from roadpulse.session import new_run_folder
-from roadpulse.sources.changelog import append_batch
+from roadpulse.sources.changelog import append_batch, write_snapshot
 from roadpulse.sources.dimensions import write_dimensions
 from roadpulse.sources.tables import Dimensions
 from roadpulse.sources.topics import folder_sink, kafka_sink, read_folder_stream, read_kafka, start_positions
@@ -39,6 +39,10 @@ log = logging.getLogger(__name__)
 ENVELOPE = ("partition", "offset", "timestamp")
 # Partitions of a stateful query's state: some open minutes, or a row per car. Fixed by its first start.
 STATE_PARTITIONS = 8
+# Micro-batches after which the counter adds a snapshot of its changelog.
+SNAPSHOT_BATCHES = 200
+# What each micro-batch of the counter reports of its alerts.
+ALERT_METRICS = "alerts"
 
 
 @dataclass
@@ -126,6 +130,8 @@ def summary_stream(alert_records: DataFrame, duration: str = WINDOW, watermark:
                    colors: tuple[str, ...] = TRACKED_COLORS) -> DataFrame:
     """Published alert records to per-window running summaries behind a watermark."""
     alerts = decode(alert_records, ENRICHED).withColumn("event_ts", parse_event_time("event_time"))
+    alerts = alerts.observe(ALERT_METRICS, F.count(F.lit(1)).alias("alerts"), F.count("event_ts").alias("timed"),
+                            F.max("event_ts").alias("newest"))
     return summarise(alerts.withWatermark("event_ts", watermark), duration=duration, colors=colors)
 
 
@@ -168,11 +174,11 @@ def start_stateful(spark: SparkSession, writer: DataStreamWriter, partitions: in
             spark.conf.set(name, value)
 
 
-def changelog_writer(path: str):
+def changelog_writer(path: str, snapshot_batches: int = SNAPSHOT_BATCHES):
     """foreachBatch callback: log a micro-batch's changed windows, skipping empty batches.
 
     The batch is persisted so the emptiness check and the write evaluate the
-    stateful aggregation once.
+    stateful aggregation once. Every ``snapshot_batches`` batches, the log gets a snapshot.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -181,6 +187,8 @@ def changelog_writer(path: str):
                 append_batch(batch, batch_id, path)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % snapshot_batches == 0:
+            write_snapshot(batch.sparkSession, path)
     return write
 
 

@@ -3,11 +3,13 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from roadpulse.operators.changelog import consistency_violations, recent_feed
 from roadpulse.operators.enrich import enrich, fleet_side
-from roadpulse.plans import archive, dashboard, fleet, hourly, review
+from roadpulse.plans import archive, dashboard, hourly, review
 from roadpulse.schemas import CAR_COLORS, CAR_MODELS, CARS, READING, TOPIC_MESSAGE
+from roadpulse.sources.dimensions import write_dimensions
 from roadpulse.sources.runs import newest_runs
 from roadpulse.sources.tables import Dimensions
 from roadpulse.streaming.stages import newest_readings
@@ -87,9 +89,18 @@ def test_newest_reading_breaks_ties_by_arrival(spark):
     assert [(r.car_id, r.newest.speed) for r in got] == [("a", 2)]
 
 
-def test_dimension_setup_twice_leaves_one_copy(spark, sf001, scratch):
-    first, second = (fleet.dimension_setup(spark, sf001, scratch).collect() for _ in range(2))
-    assert first == second
+def test_dimensions_land_in_folders_of_their_own_and_replace_earlier_ones(spark, dims, scratch):
+    for cars in (dims.cars, dims.cars.where("driver_id != 'd1'")):
+        write_dimensions(Dimensions(cars, dims.colors, dims.models), scratch)
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/cars").collect())) == [("b", "d2", 1, 2), ("b", "d3", 1, 1)]
+    assert [spark.read.parquet(f"{scratch}/{name}").count() for name in ("car_colors", "car_models")] == [2, 1]
+
+
+def test_dimensions_that_were_there_before_are_not_removed(spark, dims, scratch):
+    dims.cars.write.parquet(f"{scratch}/cars")
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        write_dimensions(dims, scratch)
+    assert spark.read.parquet(f"{scratch}/cars").count() == 3
 
 
 def test_a_hot_car_is_dealt_over_several_tasks_when_the_fleet_is_large(spark, dims):

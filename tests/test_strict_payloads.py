@@ -13,7 +13,7 @@ from roadpulse.sources.topics import kafka_source_options, read_published
 from roadpulse.streaming.stages import StageIO, Trigger, start_enrichment
 
 NOT_JSON = ["{'speed': 90}", '{"speed": 90} tail', '{"speed": 90} {"speed": 91}', '{"speed": 90},{"speed": 91}', '{"speed": NaN, "gear": 3}',
-            '{"car_id": "a\tb"}', "[1]", '[{"speed": 90}]', "7", "", " ", "null", "init_topic", '{"speed": 9', None]
+            '{"car_id": "a\tb"}', "[1]", '[{"speed": 90}]', '{"speed": 90}] tail', '{"speed": 90}]', '{"speed": 90}, 1] tail', '{"speed": 007}', "7", "", " ", "null", "init_topic", '{"speed": 9', None]
 
 
 def test_only_whole_json_objects_decode(spark):
@@ -29,6 +29,16 @@ def test_a_mistyped_field_nulls_only_itself(spark):
     assert all(r[0] for r in rows.select(is_json_object("value")).collect())
 
 
+def test_text_fields_keep_values_as_written_and_repeated_names_the_last_one(spark):
+    expected = {'{"speed": 90, "speed": "x"}': (None, None), '{"speed": "x", "speed": 90}': (None, 90), '{"speed": 90, "speed": null}': (None, None),
+                '{"speed": 90, "speed": 3.0}': (None, None), '{"speed": 9999999999}': (None, None), '{"Speed": 1, "speed": 2}': (None, 2),
+                '{"car_id": 1.50}': ("1.50", None), '{"car_id": 1e5}': ("1e5", None), '{"car_id": 1234567}': ("1234567", None),
+                '{"car_id": "1.50"}': ("1.50", None), '{"car_id": true}': ("true", None), '{"car_id": {"b":1,"a":[2]}}': ('{"b":1,"a":[2]}', None),
+                '{"car_id": "a", "car_id": 12345678901234567890}': ("12345678901234567890", None), '{"car_id": "a", "car_id": null}': (None, None)}
+    rows = decode(spark.createDataFrame([(t, t) for t in expected], "t string, value string"), READING, keep=("t",))
+    assert {r.t: (r.car_id, r.speed) for r in rows.collect()} == expected
+
+
 def test_a_time_ends_with_its_text(spark):
     row = spark.createDataFrame([("2026-03-02T06:00:00",), ("2026-03-02T06:00:00\n",)], "t string").select(parse_event_time("t"))
     assert [r[0] is None for r in row.collect()] == [False, True]

@@ -17,6 +17,9 @@ TIMES = [
     ("2026-03-02T06:00:01Z", dt.datetime(2026, 3, 2, 6, 0, 1)),
     ("2026-03-02T08:00:01+02:00", dt.datetime(2026, 3, 2, 6, 0, 1)),
     ("2026-03-02T06:00:01.123456+00:00", dt.datetime(2026, 3, 2, 6, 0, 1, 123456)),
+    ("2026-03-02T06:00:01.12345699", dt.datetime(2026, 3, 2, 6, 0, 1, 123456)),
+    ("2026-03-02T07:00:01.9999999999+01:00", dt.datetime(2026, 3, 2, 6, 0, 1, 999999)),
+    ("2026-03-02T06:00:01.", None),
     ("1970-01-01T00:00:00", dt.datetime(1970, 1, 1)),
     ("2026-02-30T00:00:00", None),
     ("2026-03-02T25:00:00", None),

@@ -171,11 +171,11 @@ def fleet_latest_state(spark: SparkSession, root: str) -> DataFrame:
     state of its checkpoint. A reading that arrives late never replaces a newer one.
     """
     layout = _layout(spark, root, "fleet-state")
-    io = StageIO(layout.path("topic"), layout.path("state"), layout.checkpoint("state"))
+    io = StageIO(layout.path("topic"), sink="", checkpoint=layout.checkpoint("state"))
     messages = read_messages(spark, root)
     for _ in published_by_arrival(messages, io.source, arrival_slices(messages, 3)):
         run_to_end(start_fleet_state(spark, io, Trigger(available_now=True)))
-    state = fleet_state(spark, io.sink).select(F.col("car_id").alias("__car"), "newest.*")
+    state = fleet_state(spark, io.checkpoint).select(F.col("car_id").alias("__car"), "newest.*")
     cars = car_attributes(common.dimensions(spark, root))
     joined = cars.join(state, F.col("car_id") == F.col("__car"), "left").withColumn("expected_gear", expected_gear("speed"))
     return joined.select("car_id", "driver_id", "brand_name", "model_name", "color_name", "event_ts", "speed", "rpm",

@@ -214,22 +214,20 @@ def newest_readings(messages: DataFrame) -> DataFrame:
 
 def start_fleet_state(spark: SparkSession, io: StageIO, trigger: Trigger = Trigger(),
                       state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
-    """Keep each car's newest reading, and add those that changed in a micro-batch to the table ``io.sink``.
+    """Keep each car's newest reading in the query's state, where :func:`fleet_state` finds it.
 
-    A batch that is repeated after a failure adds rows that are there already,
-    which :func:`fleet_state` tells apart from nothing newer.
+    Nothing is written to ``io.sink``, so what is stored grows with the fleet only, not with time.
     """
-    def add(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(io.sink)
-
     changed = newest_readings(_read(spark, io, TOPIC_MESSAGE, trigger))
-    writer = changed.writeStream.outputMode("update").option("checkpointLocation", io.checkpoint).foreachBatch(add)
+    writer = changed.writeStream.format("noop").outputMode("update").option("checkpointLocation", io.checkpoint)
     return start_stateful(spark, trigger.apply(writer), state_partitions)
 
 
-def fleet_state(spark: SparkSession, path: str) -> DataFrame:
-    """The newest reading of each car in a table that :func:`start_fleet_state` writes."""
-    return spark.read.parquet(path).groupBy("car_id").agg(F.max("newest").alias("newest"))
+def fleet_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The newest reading of each car, after the last finished micro-batch of :func:`start_fleet_state`; it may be running."""
+    state = spark.read.format("statestore").option("path", checkpoint).load()
+    newest, = state.schema["value"].dataType.names
+    return state.select("key.car_id", F.col("value")[newest].alias("newest"))
 
 
 def start_alert_console(spark: SparkSession, alert_topic: str, trigger: Trigger = Trigger(),

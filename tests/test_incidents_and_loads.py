@@ -74,10 +74,16 @@ def test_an_hour_loaded_again_replaces_what_it_had_added(spark, dims, scratch):
     hours = hourly.arrival_hours(messages)
     for hour in [*hours, hours[0]]:
         hourly.load_hour(messages, dims, hour, scratch)
-    row, = hourly.read_newest(spark, f"{scratch}/summary", "minutes").collect()
+    row, = hourly.read_loaded(spark, scratch, "summary").collect()
     assert (row.num_of_rows, row.num_of_black, row.maximum_speed, row.runs) == (3, 2, 210, 2)
     assert (row.first_run.hour, row.last_run.hour) == (10, 11)
-    assert hourly.read_newest(spark, scratch, "enriched").count() == 3
+    assert hourly.read_loaded(spark, scratch, "enriched").count() == 3
+    # The first hour turns out to hold nothing of that day.
+    hourly.load_hour(messages.where("offset = 1"), dims, hours[0], scratch)
+    row, = hourly.read_loaded(spark, scratch, "summary").collect()
+    assert (row.num_of_rows, row.runs, row.first_run.hour) == (2, 1, 11)
+    hourly.load_hour(messages.where("offset = 0"), dims, hours[1], scratch)
+    assert hourly.read_loaded(spark, scratch, "summary").count() == 0 == hourly.read_loaded(spark, scratch, "alerts").count()
 
 
 def test_newest_reading_breaks_ties_by_arrival(spark):

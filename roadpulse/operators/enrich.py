@@ -13,7 +13,9 @@ the large side passes through a single join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.rules import expected_gear
@@ -22,6 +24,8 @@ from roadpulse.sources.tables import Dimensions
 
 # Parts into which one car's readings are dealt when a stream joins a large fleet.
 SALTS = 8
+# A car with more than this share of the readings is hot.
+HOT_SHARE = 0.02
 ENRICHMENT_COLUMNS = ("driver_id", "brand_name", "model_name", "color_name", "expected_gear")
 
 
@@ -76,14 +80,27 @@ def car_attributes(dims: Dimensions, broadcast_rows: int = LOOKUP_BROADCAST_ROWS
             .drop("__model_key"))
 
 
-def fleet_side(dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS, partitions: int | None = None) -> DataFrame:
+def hot_cars(readings: DataFrame, share: float = HOT_SHARE) -> list[str]:
+    """Car ids that send more than about ``share`` of the readings, by a sketch that each task fills for itself."""
+    found = readings.agg(F.count(F.lit(1)).alias("all"), F.expr(f"approx_top_k(car_id, {round(1 / share)})").alias("top")).first()
+    return sorted(car["item"] for car in found["top"] or [] if car["item"] is not None and car["count"] > share * found["all"])
+
+
+def _salt(car_id: str, hot: Sequence[str] | None, dealt: Column, single: Column) -> Column:
+    """``dealt`` for hot cars, all if they aren't known, and ``single`` for the others."""
+    return dealt if hot is None else F.when(F.col(car_id).isin(*hot), dealt).otherwise(single) if hot else single
+
+
+def fleet_side(dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS, partitions: int | None = None,
+               hot: Sequence[str] | None = None) -> DataFrame:
     """The fleet side of the enrichment join: __car_key and the four names.
 
     Broadcast when the fleet is within the bound. Otherwise, if
     ``partitions`` is given, it is hash-partitioned and cached, so a stream
-    joining it every micro-batch shuffles only its own rows. Each fleet row is
-    then repeated under ``SALTS`` values of __salt, over which the readings of
-    one car are dealt: Spark does not split a hot key that meets a cached side.
+    joining it every micro-batch shuffles only its own rows. The rows of each car in
+    ``hot``, or of every car if that isn't known, are then repeated under ``SALTS``
+    values of __salt, over which the car's readings are dealt: Spark does not
+    split a hot key that meets a cached side.
     """
     attrs = (car_attributes(dims)
              .select(F.col("car_id").alias("__car_key"), "driver_id", "brand_name", "model_name", "color_name"))
@@ -91,17 +108,19 @@ def fleet_side(dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS, par
         return F.broadcast(attrs)
     if not partitions:
         return attrs
-    salted = attrs.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    zero = F.lit(0).cast("long")
+    salts = _salt("__car_key", hot, F.sequence(zero, F.lit(SALTS - 1).cast("long")), F.array(zero))
+    salted = attrs.withColumn("__salt", F.explode(salts))
     return salted.repartition(partitions, "__car_key", "__salt").cache()
 
 
 def enrich(readings: DataFrame, dims: Dimensions, broadcast_rows: int = FLEET_BROADCAST_ROWS,
-           fleet: DataFrame | None = None) -> DataFrame:
+           fleet: DataFrame | None = None, hot: Sequence[str] | None = None) -> DataFrame:
     """Append driver_id, brand_name, model_name, color_name and expected_gear.
 
     ``readings`` holds at least car_id and speed; all its columns are kept in
     front, unchanged. Works on batch and streaming readings alike (the fleet
-    side is static); ``fleet`` passes a prepared :func:`fleet_side`.
+    side is static); ``fleet`` passes a :func:`fleet_side` prepared for the same ``hot`` cars.
     """
     attrs = fleet if fleet is not None else fleet_side(dims, broadcast_rows)
     same_car = F.col("car_id") == F.col("__car_key")
@@ -109,7 +128,8 @@ def enrich(readings: DataFrame, dims: Dimensions, broadcast_rows: int = FLEET_BR
     if "__salt" in attrs.columns:
         row = F.xxhash64(*columns)
         # Readings without a car match nothing; any salt spreads them.
-        readings = readings.withColumn("__part", F.when(F.col("car_id").isNull(), row).otherwise(F.pmod(row, F.lit(SALTS))))
+        readings = readings.withColumn("__part", F.when(F.col("car_id").isNull(), row)
+                                       .otherwise(_salt("car_id", hot, F.pmod(row, F.lit(SALTS)), F.lit(0).cast("long"))))
         same_car &= F.col("__part") == F.col("__salt")
     joined = readings.join(attrs, same_car, "left")
     return joined.select(*[F.col(c) for c in columns], "driver_id", "brand_name", "model_name",

@@ -22,7 +22,7 @@ from roadpulse.operators.summary import WATERMARK
 from roadpulse.plans import common, summaries
 from roadpulse.schemas import ENRICHED, MEASURES, READING, TOPIC_MESSAGE
 from roadpulse.session import new_run_folder, use_utc
-from roadpulse.sources.changelog import append_batch, read_changelog, read_compacted
+from roadpulse.sources.changelog import append_batch, read_changelog, read_compacted, read_trailing
 from roadpulse.sources.tables import MESSAGES, read_messages, table_path
 from roadpulse.sources.topics import arrival_slices, folder_sink, published_by_arrival, read_folder_stream, read_published
 from roadpulse.streaming.chain import ChainLayout, drain, run_bounded, run_to_end, start_chain
@@ -189,16 +189,17 @@ def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
     next to each other and returns the headline figures, one row.
     """
     layout = _layout(spark, root, "dashboard")
-    log = read_changelog(spark, _counted_by_arrival(spark, root, "dashboard-log"))
+    path = _counted_by_arrival(spark, root, "dashboard-log")
+    log, recent = read_changelog(spark, path), read_trailing(spark, path)
 
     def rows(name: str, table: DataFrame):
         table.write.parquet(layout.path(name))
         return spark.read.schema(table.schema).parquet(layout.path(name)).agg(F.count(F.lit(1))).scalar()
 
-    parts = {"trend_windows": rows("trend", log_ops.trend(log)), "feed_rows": rows("feed", log_ops.recent_feed(log)),
+    parts = {"trend_windows": rows("trend", log_ops.trend(recent)), "feed_rows": rows("feed", log_ops.recent_feed(recent)),
              "broken_laws": rows("broken_laws", log_ops.consistency_violations(log))}
     return log_ops.dashboard_kpis(log).select(
-        "window_start", "current_alerts", "alerts_delta", "session_total", log_ops.logged_total(compact(log)).alias("window_total"),
+        "window_start", "current_alerts", "alerts_delta", "session_total", log_ops.logged_total(read_compacted(spark, path)).alias("window_total"),
         "critical_rpm_rows", "max_speed", "max_rpm", "black", "white", "silver",
         *[count.alias(name) for name, count in parts.items()])
 

@@ -15,6 +15,7 @@ checkpoint; a restart reads the current tables.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,10 +115,11 @@ def drop_repeated_deliveries(messages: DataFrame, watermark: str) -> DataFrame:
             .dropDuplicatesWithinWatermark(["__key"]).drop("__key"))
 
 
-def enrichment_stream(messages: DataFrame, dims: Dimensions, fleet: DataFrame | None = None) -> DataFrame:
+def enrichment_stream(messages: DataFrame, dims: Dimensions, fleet: DataFrame | None = None,
+                      hot: Sequence[str] | None = None) -> DataFrame:
     """Topic messages to published enriched records: partition, offset, timestamp, value (JSON)."""
     readings = decode(messages, READING, keep=ENVELOPE)
-    return enrich(readings, dims, fleet=fleet).select(*ENVELOPE, encode(ENRICHED_FIELDS).alias("value"))
+    return enrich(readings, dims, fleet=fleet, hot=hot).select(*ENVELOPE, encode(ENRICHED_FIELDS).alias("value"))
 
 
 def detection_stream(enriched_records: DataFrame) -> DataFrame:
@@ -135,18 +137,20 @@ def summary_stream(alert_records: DataFrame, duration: str = WINDOW, watermark:
     return summarise(alerts.withWatermark("event_ts", watermark), duration=duration, colors=colors)
 
 
-def start_enrichment(spark: SparkSession, io: StageIO, dims: Dimensions, trigger: Trigger = Trigger()) -> StreamingQuery:
+def start_enrichment(spark: SparkSession, io: StageIO, dims: Dimensions, trigger: Trigger = Trigger(),
+                     hot: Sequence[str] | None = None) -> StreamingQuery:
     """Stream topic messages, enrich them and publish JSON records to the enriched topic folder.
 
     The dimensions are landed in a folder of this start and fixed for the run,
     so a later start never meets rows cached for an earlier one. Pass newly read
-    dimensions at each start to pick up fleet changes.
+    dimensions at each start to pick up fleet changes. ``hot`` names the cars that
+    send most (see :func:`hot_cars`), which matters for fleets too large to broadcast.
     """
     dims = write_dimensions(dims, new_run_folder(spark, "fleet")).cache()
     log.info("enrichment dimensions: cars=%d car_colors=%d car_models=%d",
              dims.row_count("cars"), dims.row_count("colors"), dims.row_count("models"))
-    fleet = fleet_side(dims, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    out = enrichment_stream(_read(spark, io, TOPIC_MESSAGE, trigger), dims, fleet)
+    fleet = fleet_side(dims, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")), hot=hot)
+    out = enrichment_stream(_read(spark, io, TOPIC_MESSAGE, trigger), dims, fleet, hot)
     return trigger.apply(_publish(out, io)).start()
 
 

@@ -4,9 +4,10 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from roadpulse.operators.changelog import consistency_violations, recent_feed
-from roadpulse.operators.enrich import enrich, fleet_side
+from roadpulse.operators.enrich import enrich, fleet_side, hot_cars
 from roadpulse.plans import archive, dashboard, hourly, review
 from roadpulse.schemas import CAR_COLORS, CAR_MODELS, CARS, READING, TOPIC_MESSAGE
 from roadpulse.sources.dimensions import write_dimensions
@@ -110,7 +111,6 @@ def test_dimensions_that_were_there_before_are_not_removed(spark, dims, scratch)
 
 
 def test_a_hot_car_is_dealt_over_several_tasks_when_the_fleet_is_large(spark, dims):
-    from pyspark.sql import functions as F
     rows = spark.range(4000).selectExpr("case when id % 4 = 0 then null else 'b' end car_id", "id offset", "90 speed")
     joined = enrich(rows, dims, fleet=fleet_side(dims, broadcast_rows=0, partitions=16))
     assert joined.count() == 7000 and joined.where("driver_id is null").count() == 1000
@@ -118,6 +118,19 @@ def test_a_hot_car_is_dealt_over_several_tasks_when_the_fleet_is_large(spark, di
     assert largest < 3500
 
 
+def test_only_hot_cars_are_repeated_in_a_large_fleet(spark, dims):
+    rows = spark.range(4000).selectExpr("case when id % 2 = 0 then 'b' when id % 4 = 1 then 'a' when id % 8 = 3 then null else 'x' || id end car_id",
+                                        "id offset", "90 speed")
+    hot = hot_cars(rows)
+    assert hot == ["a", "b"]
+    fleet = fleet_side(dims, broadcast_rows=0, partitions=16, hot=["b"])
+    assert fleet.count() == 1 + 2 * 8
+    joined = enrich(rows, dims, fleet=fleet, hot=["b"])
+    assert joined.count() == 6000 and joined.where("driver_id is null").count() == 1000
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+    assert hot_cars(rows.limit(0)) == [] and fleet_side(dims, broadcast_rows=0, partitions=16, hot=[]).count() == 3
+
+
 def test_live_table_and_log_checks_need_no_line_numbers(spark, sf001):
     log = dashboard.alert_log(spark, sf001).drop("line_no")
     assert recent_feed(log).count() == 20

@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators.changelog import added_alerts, compact
+from roadpulse.operators.changelog import added_alerts, compact, trailing
 from roadpulse.plans.streams import repair_changelog
 from roadpulse.schemas import SUMMARY
-from roadpulse.sources.changelog import append_batch, read_changelog, read_compacted, write_snapshot
+from roadpulse.sources.changelog import append_batch, read_changelog, read_compacted, read_trailing, write_snapshot
 from roadpulse.streaming.chain import StageFailure, run_to_end, supervise
 from roadpulse.streaming.progress import batch_figures, watched_batches
 from roadpulse.streaming.stages import StageIO, Trigger, start_counter
@@ -41,6 +41,20 @@ def test_a_snapshot_saves_opening_earlier_batches(spark, scratch):
     assert counts(read_compacted(spark, path)) == [(0, 3), (1, 2), (2, 1)]
 
 
+def test_recent_windows_need_only_the_batches_since_they_opened(spark, scratch):
+    path = f"{scratch}/log"
+    assert read_trailing(spark, path).count() == 0
+    for batch, rows in enumerate([[(0, 1)], [(5, 1)], [(31, 1), (5, 2)], [(3, 1), (40, 1)], [(10, 1)]]):
+        append_batch(windows(spark, *rows), batch, path)
+        if batch == 2:
+            write_snapshot(spark, path)
+        found = read_trailing(spark, path)
+        assert counts(found) == counts(trailing(read_changelog(spark, path)))
+    assert counts(found) == [(10, 1), (31, 1), (40, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "(batch_id" in plan.split("PartitionFilters: [")[1].split("]")[0] and " > 1)" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_a_repair_adds_what_is_missing_once(spark, scratch):
     path, summary = f"{scratch}/log", windows(spark, (0, 3), (1, 2), (2, 1))
     append_batch(windows(spark, (0, 1)), 0, path)

@@ -62,37 +62,54 @@ def _whole_licenses() -> list[tuple[str, str]]:
 
 KNOWN_TEXTS += _whole_licenses()
 
-# Spellings that mean the same, in lower case.
-EQUIVALENTS = [("licence", "license"), ("licenced", "licensed"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
-               ("creative commons attribution", "cc by"), ("noncommercial", "nc"), ("non-commercial", "nc"), ("sharealike", "sa"), ("gnu gpl", "gnu general public license"),
-               ("version ", "v"), ("v. ", "v")]
+# Spellings that mean the same, as words in lower case without punctuation.
+EQUIVALENTS = [("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
+               ("creative commons attribution", "cc by"), ("noncommercial", "nc"), ("non commercial", "nc"), ("sharealike", "sa"),
+               ("gnu gpl", "gnu general public license")]
 
-COPYRIGHT_LINE = r"(?im)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*$"
+# A line by which someone claims the copyright: it names a year or a holder. Sentences of a licence may begin with the same word.
+COPYRIGHT_LINE = (r"(?im)^[ \t]*(?:copyright\b(?=[^\n]*(?:\b\d{4}\b|\(c\)|©|<|\[)|[ \t]+by\b|[ \t]+(?-i:[A-Z][a-z]))|\(c\)|©)[^\n]*$")
+
+
+def _evened(text: Column) -> Column:
+    """The words of ``text`` without case, punctuation, line breaks and differences of spelling."""
+    text = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    for spelling, usual in EQUIVALENTS:
+        text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {usual} "))
+    # "version 2", "v. 2" and "v2" are the same.
+    return F.trim(F.replace(F.replace(text, F.lit(" version "), F.lit(" v")), F.lit(" v "), F.lit(" v")))
 
 
 def canonical(text: Column) -> Column:
     """``text`` without what copies of a licence differ in."""
-    text = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
-    for spelling, usual in EQUIVALENTS:
-        text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return _evened(F.regexp_replace(text, COPYRIGHT_LINE, " "))
 
 
 def licensed_texts(docs: DataFrame, known: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
     """Find the documents of ``docs`` (doc_id, text) that are a known licence or have one as a line.
 
     Returns (doc_id, line, license), a row per finding; line counts from 1 and
-    is 0 where the whole document is the licence. Null, empty and blank texts
-    hold none. Repeated rows give a row each; other columns are ignored.
+    is 0 where the whole document is the licence, however its lines are wrapped.
+    Null, empty and blank texts hold none. Repeated rows give a row each; other
+    columns are ignored.
+
+    Some licences state a copyright of their own, which is no line by itself once
+    the text is wrapped anew. So documents with such a line are looked up with
+    and without it.
     """
-    spark = docs.sparkSession
-    digest = F.sha2(canonical(F.col("part")), 256).alias("digest")
-    names = spark.createDataFrame(known, "license string, part string").select("license", digest).dropDuplicates(["digest"])
+    part = F.col("part")
+    texts = docs.sparkSession.createDataFrame(known, "license string, part string")
+    names = (texts.select("license", F.explode(F.array(F.sha2(canonical(part), 256), F.sha2(_evened(part), 256))).alias("digest"))
+             .dropDuplicates(["digest"]))
+    whole = F.broadcast(names.select(F.col("digest").alias("whole_digest"), F.col("license").alias("whole_license")))
     lines = F.split("text", "\r?\n")
     # A text of one line is a whole document.
     parts = F.concat(F.array("text"), F.when(F.size(lines) > 1, lines).otherwise(F.array().cast("array<string>")))
-    return (docs.select("doc_id", F.posexplode(parts).alias("line", "part")).where(F.col("part").rlike(r"\S"))
-            .select("doc_id", "line", digest).join(F.broadcast(names), "digest").select("doc_id", "line", "license"))
+    found = (docs.select("doc_id", F.posexplode(parts).alias("line", "part")).where(part.rlike(r"\S"))
+             .select("doc_id", "line", F.sha2(canonical(part), 256).alias("digest"),
+                     F.when((F.col("line") == 0) & part.rlike(COPYRIGHT_LINE), F.sha2(_evened(part), 256)).alias("whole_digest"))
+             .join(F.broadcast(names), "digest", "left").join(whole, "whole_digest", "left"))
+    return found.select("doc_id", "line", F.coalesce("license", "whole_license").alias("license")).where("license is not null")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

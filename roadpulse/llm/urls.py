@@ -48,18 +48,32 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> C
 
 def _settled(url: Column) -> Column:
     """The address that a site's own redirects lead to, without scheme."""
-    host = F.regexp_replace(host_of(url), r"^(www|m)\.|:(80|443)$", "")
+    host = F.regexp_replace(host_of(url), r"^(www|m)\.(?=[^:]*\.)|:(80|443)$", "")
     path = F.regexp_replace(F.regexp_replace(path_of(url), r"(/index)?\.html?$", ""), r"/+$", "")
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     kept = F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike("^(utm_[a-z]+|ref|fbclid|gclid)=")))
     return F.concat(host, path, F.lit("/"), F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` parts followed."""
+    def step(done: Column, part: Column) -> Column:
+        shorter = F.when(F.size(done) > 1, F.slice(done, 1, F.size(done) - 1)).otherwise(done)
+        return F.when(part == "..", shorter).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, r"/\.{1,2}$", "$0/"), "/")
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
 def _absolute(link: Column, url: Column) -> Column:
-    """``link`` as found on the page ``url``; null for an empty link or one that can't be resolved."""
-    site = F.regexp_extract(url, r"^((?s:.*?)://[^/?#]*)", 1)
+    """``link`` as found on the page ``url``; null for an empty link or one that leads to no other page."""
+    link = F.regexp_replace(link, "(?i)&(amp|#38|#x26);", "&")
+    site, path = F.regexp_extract(url, r"^((?s:.*?)://[^/?#]*)", 1), path_of(url)
+    named, after = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"[?#](?s:.*)", 0)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "^(?s:.*)/", 0))
+    target = F.when(named == "", path).when(named.startswith("/"), _without_dots(named)).otherwise(_without_dots(F.concat(folder, named)))
     return (F.when(link.contains("://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
-            .when(link.startswith("/") & (site != ""), F.concat(site, link)))
+            .when((link != "") & (site != "") & ~link.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), F.concat(site, target, after)))
 
 
 def judged_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:

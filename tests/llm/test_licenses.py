@@ -1,3 +1,4 @@
+import textwrap
 from pathlib import Path
 
 from roadpulse.llm import licenses
@@ -25,3 +26,14 @@ def test_whole_licenses_with_and_without_heading(spark):
     rows += [("MIT", body), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 A. Person" + body)]
     found = licensed_texts(spark.createDataFrame(rows, "doc_id string, text string")).where("line = 0").collect()
     assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name, _ in rows)
+
+
+def test_texts_are_found_at_any_line_width(spark):
+    texts = dict(reversed([(name, text) for name, text in licenses.KNOWN_TEXTS if len(text) > 500]))
+    rows = [(name, "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))) for name, text in texts.items() for width in (60, 72, 100)]
+    rows += [("MIT", "Copyright 2020 A. Person\n" + text) for name, text in rows if name == "MIT"]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = licensed_texts(docs).where("line = 0").collect()
+    assert len(texts) > 10 and sorted(map(tuple, found)) == sorted((name, 0, name) for name, _ in rows)
+    changed = [(name, text[:len(text) // 2] + " never " + text[len(text) // 2:]) for name, text in rows]
+    assert licensed_texts(spark.createDataFrame(changed, docs.schema)).where("line = 0").count() == 0

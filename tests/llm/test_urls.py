@@ -19,6 +19,13 @@ def test_rules_and_shared_decisions(spark):
         (12, "no address", link.format("http://a.net/"), None, "allow"),
         (12, "no address", link.format("http://a.net/"), None, "allow"),
         (13, "", "", None, "allow"),
+        (14, "http://www.com/1", "", None, "allow"),
+        (15, "http://m.com/1", link.format("http://x.net/"), None, "block"),
+        (16, "http://site.example/a/b/start.html", refresh.format("../../de/./old.html?x=1&amp;y=2"), None, "block"),
+        (17, "http://site.example/de/old?y=2&x=1", link.format("https://gone.net"), None, "block"),
+        (18, "http://site.example/a/b/other.html", link.format("start.html"), None, "block"),
+        (19, "http://site.example/a/b/free.html", link.format("mailto:start.html"), None, "allow"),
+        (20, "http://site.example", link.format("?x=1"), None, "allow"),
     ]
     rows = spark.createDataFrame([p[:3] + ("clash",) for p in pages], "page_id long, url string, html string, node string")
     found = sorted((r.page_id, r.rule, r.verdict) for r in judged_pages(rows).collect())

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.codec import decode_fields, payload_text
 from roadpulse.functions.times import hour_start, parse_event_time
-from roadpulse.operators.sizing import spread
+from roadpulse.operators.sizing import broadcast_if_small, spread
 from roadpulse.plans import common
 from roadpulse.schemas import READING
 from roadpulse.session import new_run_folder, use_utc
 from roadpulse.sources.runs import finish_run, newest_runs, run_folder
 from roadpulse.sources.tables import read_messages
 
+# Repeated payloads, as digests of about 100 bytes each, that are looked up by broadcast.
+REPEATED_BROADCAST_ROWS = 1_000_000
 # Clean readings have no payload left, quarantined messages no fields; the last two columns are folders.
 ARCHIVE = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, "
            + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in READING.fields)
@@ -26,8 +28,9 @@ def archive_messages(messages: DataFrame, target: str) -> None:
     ``destination`` is 'quarantine' for payloads that are not a JSON object,
     'repeat' for all but one of the messages with the same payload, else
     'readings'. Payloads are decoded once, to a staged table whose rows get a
-    number; the lowest number of each payload digest stays. So payloads are
-    never shuffled to find repeats, and one sent very often is no hot key.
+    number; the lowest number of each payload digest stays. Only digests that
+    occur more than once are looked up again, by broadcast up to a million of them,
+    so payloads aren't shuffled to find repeats, and one sent very often is no hot key.
     """
     spark, folder = messages.sparkSession, run_folder(target)
     reading = decode_fields(payload_text("value"), READING)
@@ -39,9 +42,11 @@ def archive_messages(messages: DataFrame, target: str) -> None:
     staged.write.parquet(f"{folder}/staged")
     staged = spark.read.parquet(f"{folder}/staged")
 
-    kept = staged.where("digest is not null").groupBy("digest").agg(F.min("row").alias("row"))
-    marked = staged.join(kept.select("row", F.lit(True).alias("kept")), "row", "left")
-    destination = (F.when(F.col("digest").isNull(), "quarantine").when(F.col("kept"), "readings").otherwise("repeat"))
+    counts = staged.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies"))
+    counts.where("copies > 1").select("digest", "first").write.parquet(f"{folder}/repeated")
+    repeated = broadcast_if_small(spark.read.parquet(f"{folder}/repeated"), REPEATED_BROADCAST_ROWS)
+    marked = staged.join(repeated, "digest", "left")
+    destination = F.when(F.col("digest").isNull(), "quarantine").when(F.col("row") != F.col("first"), "repeat").otherwise("readings")
     rows = marked.withColumn("destination", destination).select(
         "topic", "partition", "offset", "timestamp", F.when(F.col("destination") != "readings", F.col("value")).alias("value"),
         *[f"reading.{name}" for name in READING.fieldNames()], "destination", "event_hour")

@@ -55,12 +55,13 @@ def window_maxima(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_alert_summary(spark: SparkSession, root: str) -> DataFrame:
     """Alert summary counting each distinct payload once (at-least-once delivery undone).
 
-    Copies decode alike, so alerts are picked first; copies among them are
-    then dropped by payload digest, partially where they are read.
+    Copies decode alike, so alerts are picked first; rows that are equal in
+    payload digest and fields are then counted once, by hash and partially
+    where they are read.
     """
     alerts = (common.readings(spark, root, keep=("value",)).withColumn("expected_gear", expected_gear("speed"))
               .where(any_rule()).select(F.sha2("value", 256).alias("digest"), *READING.fieldNames()))
-    rows = alerts.dropDuplicates(["digest"]).drop("digest")
+    rows = alerts.distinct().drop("digest")
     return summarise_readings(rows, common.dimensions(spark, root)).select("window_start", *MEASURES)
 
 

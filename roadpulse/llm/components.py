@@ -3,8 +3,8 @@
 Alternating star contraction: each node's neighbours are tied to the smallest
 node around them until every component is a star around its smallest node. The
 number of turns grows with the logarithm of the longest path. No node list is
-ever gathered in one place: the smallest neighbour is a partial aggregate and a
-hub's edges meet it in a join that adaptive execution can split.
+ever gathered in one place: the smallest neighbour is a partial aggregate, and a
+hub's edges meet it in many tasks.
 """
 
 from __future__ import annotations
@@ -15,10 +15,22 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import written
 
 
+def with_group_least(rows: DataFrame, key: str, value: str, by: str, name: str) -> DataFrame:
+    """``rows`` with the least ``value`` among all rows of the same ``key`` as column ``name``.
+
+    A group is dealt by ``by``, a column that differs within it, over up to 64
+    parts; its figure goes to those parts only that it has, so neither a large
+    group nor many small ones gather in a task. Rows without a key are left out.
+    """
+    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(by), F.lit(64)).cast("int"))
+    least = dealt.groupBy(key).agg(F.min(value).alias(name), F.expr("bit_or(shiftleft(1L, __part))").alias("__parts"))
+    parts = F.explode(F.expr("filter(sequence(0, 63), p -> getbit(__parts, p) = 1)"))
+    return dealt.join(least.select(key, name, parts.alias("__part")), [key, "__part"]).drop("__part")
+
+
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) with the smallest of u and all its v."""
-    smallest = edges.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-    return edges.join(smallest, "u")
+    return with_group_least(edges, "u", "v", "v", "m").withColumn("m", F.least("u", "m"))
 
 
 def _contracted(edges: DataFrame) -> DataFrame:

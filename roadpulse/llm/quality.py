@@ -3,8 +3,9 @@
 One classifier sees only what a text is made of, the other only what is known
 about its page: source, language, length and layout. In each round both
 are fitted to the labelled documents and to those unlabelled ones of which the
-other view is sure, so each learns from cases that its own view finds hard. At
-last both are calibrated on labelled documents and their evidence is added.
+other view was sure in the round before, so each learns from cases that its own
+view finds hard. At last both are calibrated on labelled documents that neither
+has learned from, and their evidence is added.
 
 Fits are Newton steps: tasks sum small matrices over all documents, and only
 these sums reach the driver.
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import read_table, written
 from roadpulse.llm.words import PIECE_BYTES, PUNCTUATION, WHITE_SPACE, hashed_blocks
 
-ROUNDS, STEPS = 2, 5
+ROUNDS, STEPS = 4, 4
+# One labelled document in so many is kept for the calibration.
+KEPT_APART = 5
 # A view is sure of a document from this chance on; its opinion counts a part of a label.
 SURE, OPINION = 0.98, 0.2
 # Buckets for the values of source and language.
@@ -150,7 +153,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     the hash of all four columns, by which a caller finds its rows again. Null texts,
     languages and sources are values like others; labels without value or
     document are ignored, and of several for a document the highest holds.
-    Without any label all chances are a half, and all documents stay.
+    Without any label to calibrate by, all chances are a half, and all documents stay.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").cast("int").alias("quality"))
     bucket = lambda name, first, size: (F.pmod(F.xxhash64(F.lit(name), name), F.lit(size)) + first).alias(name)
@@ -161,11 +164,13 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     features = rows.mapInArrow(_features, _VIEWS).drop("quality").join(known, "doc_id", "left")
     features = written(features.select("row", "doc_id", "quality", "of_text", "of_page"), "quality-features")
 
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(KEPT_APART)) == 0
+    taught = features.withColumn("quality", F.when(~apart, F.col("quality")))
     weights, teachers = {"of_text": np.zeros(1 + TEXT_FEATURES), "of_page": np.zeros(5 + PAGE_BUCKETS)}, None
     for _ in range(ROUNDS):
-        teachers = weights = _fitted(features, weights, teachers)
+        teachers = weights = _fitted(taught, weights, teachers)
     opinions = features.mapInArrow(_opinions(weights), _VIEWS)
-    together = _fitted(opinions, {"of_text": np.zeros(3), "of_page": np.zeros(1)}, None)["of_text"]
+    together = _fitted(opinions.where(apart), {"of_text": np.zeros(3), "of_page": np.zeros(1)}, None)["of_text"]
     odds = sum((F.get("of_text", F.lit(i)) * float(w) for i, w in enumerate(together)), F.lit(0.0))
     return opinions.select("row", "doc_id", (1 / (1 + F.exp(-odds))).alias("score")).withColumn("keep", F.col("score") >= 0.5)
 

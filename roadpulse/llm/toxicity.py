@@ -90,7 +90,7 @@ def maximal_segments(places: np.ndarray, scores: np.ndarray, cost: float = COST)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two min-hashes of each text's word trigrams; edited copies mostly agree in one of them."""
+    """Two min-hashes of each text's word trigrams; near copies mostly agree in both, texts that only share a passage hardly ever."""
     for batch in batches:
         pairs = [(g.min(), mixed(g).min()) if len(g) else (0, 0)
                  for g in (ngrams(h, 3) for h in hashed_texts(batch.column("text"), PUNCTUATION))]
@@ -171,16 +171,17 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
     """Learn a lexicon from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     Word evidence comes from at most about ``labelled_rows`` labelled documents,
-    chosen by their ids' hashes; the corpus frequencies from all documents.
+    chosen by their ids' hashes, and from one of several near copies with the
+    same label; the corpus frequencies come from all documents.
     Without a toxic word nothing is toxic beyond the share of toxic labels.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, labelled_rows / max(1, known.count()))
     chosen = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
     learned = docs.join(chosen, "doc_id").select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int").alias("toxic"))
-    # A text that was copied many times, with small edits, is evidence only once.
+    # A text that was copied many times, with small edits, is evidence only once: the copy with the smallest id.
     apart = (learned.mapInArrow(_sketches, "doc_id long, toxic int, one long, two long")
-             .dropDuplicates(["toxic", "one"]).dropDuplicates(["toxic", "two"]).select("doc_id"))
+             .groupBy("toxic", "one", "two").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     counted = learned.join(F.broadcast(apart), "doc_id", "left_semi").select("text", "toxic").mapInArrow(_word_counts, "word long, toxic long, other long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).persist()
     totals = counted.agg(F.sum("toxic"), F.sum("other")).first()

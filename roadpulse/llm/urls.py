@@ -10,10 +10,13 @@ and each component shares one decision: an explicit allow wins over any block.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.components import connected_components
+from roadpulse.llm.components import connected_components, with_group_least
 from roadpulse.llm.tables import read_table, written
 
 # (verdict, host, path) of the standing rules.
@@ -37,13 +40,39 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
-    """The longest rule that fits, as a struct of its text and verdict; null when none does."""
-    chosen = F.lit(None).cast("struct<rule string, verdict string>")
-    for verdict, name, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
-        fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(start)
-        chosen = F.when(fits, F.struct(F.lit(name + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(chosen)
-    return chosen
+def longest_rule(rules: list[tuple[str, str, str]]) -> Callable[[str, str], tuple[str | None, str | None]]:
+    """A function that finds the longest of ``rules`` for a host and path, as its text and verdict, or two times None.
+
+    Of equally long rules that of the longer host counts, of equal ones the
+    allowing one. It looks up each parent domain and each length of path that
+    rules have there, so its time hardly grows with the number of rules.
+    """
+    starts: dict[str, dict[str, str]] = {}
+    for verdict, host, start in rules:
+        own = starts.setdefault(host, {})
+        own[start] = min(verdict, own.get(start, verdict))
+    lengths = {host: sorted({len(s) for s in own}, reverse=True) for host, own in starts.items()}
+
+    def find(host: str, path: str) -> tuple[str | None, str | None]:
+        best, name = (None, None), host
+        while True:
+            start = next((path[:n] for n in lengths.get(name, ()) if path[:n] in starts[name]), None)
+            if start is not None and len(name + start) > len(best[0] or ""):
+                best = name + start, starts[name][start]
+            if "." not in name:
+                return best
+            name = name.split(".", 1)[1]
+    return find
+
+
+def ruled(places: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """``places`` (host, path, ...) with the rule that fits and its verdict, both null when none does."""
+    @F.pandas_udf("rule string, verdict string")
+    def chosen(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
+        find = longest_rule(rules)
+        return pd.DataFrame([find(h, p) for h, p in zip(hosts, paths, strict=True)], columns=["rule", "verdict"], dtype=object)
+
+    return places.withColumn("chosen", chosen("host", "path")).select(*places.columns, "chosen.rule", "chosen.verdict")
 
 
 def _settled(url: Column) -> Column:
@@ -81,7 +110,8 @@ def judged_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
 
     Returns (page_id, host, path, rule, verdict). rule is the longest rule that
     fits the address itself, else null; its verdict is final. Other pages take
-    the decision of their component, and are allowed if it has none. A null
+    the decision of their component, and are allowed if it has none. Of equally
+    long rules that of the longer host counts, of equal ones the allowing one. A null
     address, or one without ``://``, has an empty host and path, is allowed and
     equals no other. Repeated rows stay; other columns are ignored.
     """
@@ -90,7 +120,6 @@ def judged_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
         "page_id", F.col("url"), _absolute(F.regexp_extract(html, CANONICAL_LINK, 1), F.col("url")).alias("canonical"),
         _absolute(F.regexp_extract(html, REDIRECT, 1), F.col("url")).alias("redirect"))
     marked = written(marked.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
-                     .withColumn("chosen", rule_for(F.col("host"), F.col("path"), rules))
                      .withColumn("node", F.when(F.col("url").contains("://"), F.xxhash64("url"))), "pages")
 
     def address(url: Column) -> Column:
@@ -106,15 +135,12 @@ def judged_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
     edges = written(edges, "addresses")
     grouped = connected_components(edges, "node", "other")
 
-    decided = (marked.where("chosen is not null").select("node", "chosen.verdict")
-               .union(edges.select(F.col("other").alias("node"), rule_for(F.col("host"), F.col("path"), rules)["verdict"]))
-               .where("verdict is not null").distinct())
+    places = marked.where("node is not null").select("node", "host", "path").union(edges.select("other", "host", "path")).distinct()
     # "allow" sorts before "block", so the smallest verdict is the one that wins.
-    shared = decided.join(grouped, "node").groupBy("component").agg(F.min("verdict").alias("shared"))
-    verdicts = grouped.join(shared, "component").select("node", "shared")
-    return marked.join(verdicts, "node", "left").select(
-        "page_id", "host", "path", F.col("chosen.rule").alias("rule"),
-        F.coalesce("chosen.verdict", "shared", F.lit("allow")).alias("verdict"))
+    decided = ruled(places, rules).groupBy("node").agg(F.min("verdict").alias("verdict"))
+    verdicts = with_group_least(grouped.join(decided, "node"), "component", "verdict", "node", "shared").select("node", "shared")
+    return ruled(marked.select("page_id", "node", "host", "path"), rules).join(verdicts, "node", "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("verdict", "shared", F.lit("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

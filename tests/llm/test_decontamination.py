@@ -68,6 +68,49 @@ def test_copies_with_up_to_three_words_in_ten_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in found if r.doc_id < 1000} == expected
 
 
+def found_in(spark, docs, items):
+    rows = leaked_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                           spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    return sorted((r.doc_id, r.item_id, r.start_word, r.end_word) for r in rows)
+
+
+def test_short_items_count_only_whole(spark):
+    items = ["What is a quokka?", "Why not", "one two three four five six seven"]
+    docs = ["He asked: what is a Quokka!", "what is a wombat", "why not", "and why not", "one two three four five six eight",
+            "zero one two three four five six seven"]
+    assert found_in(spark, docs, items) == [(0, 0, 2, 6), (2, 1, 0, 2), (5, 2, 1, 8)]
+
+
+def test_copies_side_by_side_are_passages_of_their_own(spark):
+    item = [f"w{i}" for i in range(12)]
+    docs = [" ".join(item * 3), " ".join([*item, *item[:5], *item]), " ".join(item * 20_000)]
+    found = found_in(spark, docs, [" ".join(item)])
+    assert found[:5] == [(0, 0, 0, 12), (0, 0, 12, 24), (0, 0, 24, 36), (1, 0, 0, 12), (1, 0, 17, 29)]
+    assert found[5:] == [(2, 0, 12 * i, 12 * i + 12) for i in range(20_000)]
+
+
+def test_scripts_without_spaces(spark):
+    item = "澳大利亚的首都是哪一座城市"
+    assert found_in(spark, [f"问题:{item}?堪培拉。", "澳大利亚有许多城市"], [item]) == [(0, 0, 2, 15)]
+
+
+def test_common_phrases_equal_an_alignment_of_all_pairs(spark):
+    """Texts of few different words, so that nearly every trigram is common."""
+    rng = random.Random(12)
+    items = [rng.choices([f"w{k}" for k in range(40)], k=rng.randint(10, 30)) for _ in range(15)]
+    docs = []
+    for i in range(300):
+        copy = list(items[i % 15])
+        for at in rng.sample(range(len(copy)), len(copy) * (i % 5) // 12):
+            copy[at] = "other"
+        docs.append(rng.choices(["x", "y", "w1", "w2"], k=5) + copy)
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if plain_alignment(item, doc) >= len(item)}
+    trigrams = lambda words: {tuple(words[k:k + 3]) for k in range(len(words) - 2)}
+    expected = {(d, i) for d, i in expected if trigrams(docs[d]) & trigrams(items[i])}
+    assert len(expected) >= 250
+    assert {f[:2] for f in found_in(spark, [" ".join(d) for d in docs], [" ".join(i) for i in items])} == expected
+
+
 def test_no_rows(spark):
     docs, bench = (spark.createDataFrame([], f"{n} long, text string") for n in ("doc_id", "item_id"))
     one = spark.createDataFrame([(1, "a b c d e f g h i")], "item_id long, text string")

@@ -48,3 +48,10 @@ def test_odd_rows(spark):
     assert len(scores) == 203 and scores[None] > 0.5 and scores[0] > 0.5
     assert max(scores[300], scores[301], scores[1]) < 0.2
     assert toxic_passages(docs.limit(0), learn(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_partitioning_does_not_change_scores(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    score = lambda d: {r.doc_id: r.score for r in toxic_passages(d, learn(d, labels)).select("doc_id", "score").collect()}
+    once, again = score(docs.select("doc_id", "text")), score(docs.select("doc_id", "text").repartition(7, "text"))
+    assert once.keys() == again.keys() and all(abs(once[k] - again[k]) < 1e-9 for k in once)

@@ -23,9 +23,12 @@ def with_group_least(rows: DataFrame, key: str, value: str, by: str, name: str)
     group nor many small ones gather in a task. Rows without a key are left out.
     """
     dealt = rows.withColumn("__part", F.pmod(F.xxhash64(by), F.lit(64)).cast("int"))
-    least = dealt.groupBy(key).agg(F.min(value).alias(name), F.expr("bit_or(shiftleft(1L, __part))").alias("__parts"))
-    parts = F.explode(F.expr("filter(sequence(0, 63), p -> getbit(__parts, p) = 1)"))
-    return dealt.join(least.select(key, name, parts.alias("__part")), [key, "__part"]).drop("__part")
+    least = dealt.groupBy(key).agg(F.min(value).alias(name), F.expr("bit_or(shiftleft(1L, __part))").alias("__parts"),
+                                   F.min("__part").alias("__first"), F.max("__part").alias("__last"))
+    # Nearly all groups have one or two parts, which need no search.
+    parts = (F.when(F.bit_count("__parts") == 1, F.array("__first")).when(F.bit_count("__parts") == 2, F.array("__first", "__last"))
+             .otherwise(F.expr("filter(sequence(0, 63), p -> getbit(__parts, p) = 1)")))
+    return dealt.join(least.select(key, name, F.explode(parts).alias("__part")), [key, "__part"]).drop("__part")
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:

@@ -47,6 +47,14 @@ def _sums(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarra
     return total
 
 
+def line_counts(texts: pa.Array) -> np.ndarray:
+    """How many lines each text has; an empty or null one has one."""
+    column = texts.cast(pa.large_string()).fill_null("")
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    return _sums(_BREAK, np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]) + 1
+
+
 def text_features(texts: pa.Array) -> np.ndarray:
     """What each text is made of: shares of kinds of characters, repeated words, and the squares of some."""
     found = []
@@ -76,7 +84,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = np.column_stack([np.ones(len(batch)), text_features(batch.column("text"))]).astype(np.float32)
         chars = np.log1p(batch.column("chars").to_numpy(zero_copy_only=False))
-        lines = np.log1p(batch.column("lines").to_numpy(zero_copy_only=False))
+        lines = np.log1p(line_counts(batch.column("text")))
         page = np.zeros((len(batch), 5 + PAGE_BUCKETS), np.float32)
         page[:, :5] = np.column_stack([np.ones(len(batch)), chars / 10, lines / 5, (chars - lines) / 10, (chars - lines) ** 2 / 100])
         for name in ("source", "lang"):
@@ -159,7 +167,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     bucket = lambda name, first, size: (F.pmod(F.xxhash64(F.lit(name), name), F.lit(size)) + first).alias(name)
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(row_hash().alias("row"), F.col("doc_id").cast("long"), F.lit(None).cast("int").alias("quality"), text.alias("text"),
-                       F.length(text).alias("chars"), (F.length(text) - F.length(F.translate(text, "\n", "")) + 1).alias("lines"),
+                       F.length(text).alias("chars"),
                        bucket("source", 0, 24), bucket("lang", 24, 8))
     features = rows.mapInArrow(_features, _VIEWS).drop("quality").join(known, "doc_id", "left")
     features = written(features.select("row", "doc_id", "quality", "of_text", "of_page"), "quality-features")

@@ -76,6 +76,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))], names=["word", "n"])
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` (word, n) with the highest n, about ``most`` of them, or all if there are fewer.
+
+    The least n is read off a small histogram, so no task sorts the words. Where
+    only some words of about the same n have room, their hashes choose.
+    """
+    level, left = F.floor(16 * F.log2("n")), most
+    for lowest, words in sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True):
+        if words > left:
+            cut = int(left / words * 2**64) - 2**63
+            return counts.where((level > lowest) | (level == lowest) & (F.col("word") < cut))
+        left -= words
+    return counts
+
+
 def _sequences(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """All texts as word numbers, some at a time, with ``END`` before, between and after them."""
     held, words = [np.array([END], np.int32)], 0
@@ -172,7 +187,7 @@ def log_likelihoods(docs: DataFrame, held_out: Column, numbered_words: int = NUM
     counts = written(learned.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, kinds = counts.agg(F.sum("n"), F.count("*")).first()
     texts = learned.count()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(counted_words).toArrow()
+    frequent = frequent_words(counts, counted_words).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, own = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     others = min(numbered_words, len(words)) + 1
     numbers = np.minimum(np.arange(1, len(words) + 1), others)

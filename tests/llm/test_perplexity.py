@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.llm.perplexity import END, Vocabulary, _sequences, _trained, log_likelihoods
+from roadpulse.llm.perplexity import END, Vocabulary, _sequences, _trained, frequent_words, log_likelihoods
 from roadpulse.llm.recurrent import Network
 from roadpulse.llm.words import hashed_texts
 
@@ -94,5 +94,17 @@ def test_counts_by_hand_and_gain(spark):
     assert gain > 0.05
 
 
+def test_frequent_words_leave_out_only_rarer_ones(spark):
+    counts = spark.range(1, 5001).selectExpr("xxhash64(id) as word", "cast(10000 / id as long) as n")
+    everything = sorted((r.n for r in counts.collect()), reverse=True)
+    for most in (0, 1, 10, 700, 5000, 9000):
+        found = sorted((r.n for r in frequent_words(counts, most).collect()), reverse=True)
+        assert abs(len(found) - min(most, 5000)) <= 3 * most ** 0.5
+        # Counts within a twentieth of each other may stand in for one another.
+        assert all(n >= 0.95 * full for n, full in zip(found, everything, strict=False))
+    alike = counts.selectExpr("word", "1L as n")
+    assert abs(frequent_words(alike, 1000).count() - 1000) < 150
+
+
 def test_no_rows(spark):
     assert log_likelihoods(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0

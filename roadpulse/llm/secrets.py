@@ -28,6 +28,8 @@ KINDS = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
 
 # Parts of a credential lie at most so many characters apart.
 SCOPE = 200
+# Matches whose places are worked out together.
+GROUP = 256
 
 
 def _spans(text: Column, kind: str, pattern: str, worth: str | None = None, fits=None) -> Column:
@@ -38,6 +40,7 @@ def _spans(text: Column, kind: str, pattern: str, worth: str | None = None, fits
     quoted = F.lit(pattern)
     found = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, quoted, F.lit(0)).alias("match"))
     empty = F.array().cast("array<struct<start:bigint,end:bigint,kind:int,match:string>>")
+    zero = F.lit(0).cast("long")
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
@@ -46,7 +49,18 @@ def _spans(text: Column, kind: str, pattern: str, worth: str | None = None, fits
         keep = part["match"].isNotNull() if fits is None else part["match"].isNotNull() & fits(part["match"])
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(new))).otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
+    def length(parts: Column) -> Column:
+        return F.aggregate(parts, zero, lambda n, part: n + F.length(part["before"]) + F.coalesce(F.length(part["match"]), F.lit(0)))
+
+    def in_groups(parts: Column) -> Column:
+        """All spans. Each addition copies its list, so long lists are built from groups of matches."""
+        groups = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(GROUP)), lambda i: F.slice(parts, i, GROUP))
+        begins = F.aggregate(groups, F.array(zero), lambda done, group: F.concat(done, F.array(F.element_at(done, -1) + length(group))))
+        return F.flatten(F.zip_with(groups, F.slice(begins, 1, F.size(begins) - 1), lambda group, at: F.aggregate(
+            group, F.struct(at.alias("at"), empty.alias("spans")), add, lambda s: s["spans"])))
+
+    # The one-element array gives the matches a name, so that they are searched for once.
+    spans = F.flatten(F.transform(F.array(found), in_groups))
     short = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return F.when(text.rlike(worth or pattern), short).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,kind:int>>"))
 

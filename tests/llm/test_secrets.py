@@ -22,6 +22,7 @@ def test_strong_spans(spark, tmp_path):
     bits = ["password", "PassWD", "token=", "api_key", "apikey: ", '"', "'", " = ", ":", "=", "abcdefgh", "secret", "AKIA", "AKIAABCDEFGHIJKL",
             "0123456789abcdef" * 2, "deadbeef", "é", "𝒳", " ", "\n", "Zz9/+_.=-", "\x00"]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 40))) for _ in range(400)] + [None, "", "token=secret: abcdefghijk"]
+    texts += ["é ".join([f"token={'ab' * 5}"] * n) for n in (255, 256, 257, 1000)]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = secrets.document_secrets(spark, str(tmp_path)).collect()
     assert len(found) == len(texts)

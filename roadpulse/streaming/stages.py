@@ -28,7 +28,7 @@ from roadpulse.operators.alerts import alert_feed, detect_alerts
 from roadpulse.operators.enrich import enrich, fleet_side
 from roadpulse.operators.summary import TRACKED_COLORS, WATERMARK, WINDOW, summarise
 from roadpulse.schemas import ENRICHED, ENRICHED_FIELDS, PUBLISHED, READING, TOPIC_MESSAGE
-from roadpulse.session import new_run_folder
+from roadpulse.session import new_run_folder, settings
 from roadpulse.sources.changelog import append_batch, write_snapshot
 from roadpulse.sources.dimensions import write_dimensions
 from roadpulse.sources.tables import Dimensions
@@ -168,14 +168,8 @@ def start_stateful(spark: SparkSession, writer: DataStreamWriter, partitions: in
     copies the session's settings when it starts; they are put back afterwards.
     """
     wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
+    with settings(spark, wanted):
         return writer.start()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 def changelog_writer(path: str, snapshot_batches: int = SNAPSHOT_BATCHES):

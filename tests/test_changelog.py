@@ -116,3 +116,10 @@ def test_dashboard_figures_over_a_stream_changelog_folder(spark, scratch):
     snapshot = snapshot_changelog(spark, path, f"{scratch}/snapshot")
     assert {r["window_start"]: r["num_of_rows"] for r in snapshot.collect()} == {
         ts("2026-03-02 06:00:00"): 9, ts("2026-03-02 06:01:00"): 8, ts("2026-03-02 06:03:00"): 2}
+
+
+def test_a_batch_is_one_file_however_its_rows_are_spread(spark, tmp_path):
+    rows = log(spark).drop("line_no")
+    write_batches(rows.repartition(7), str(tmp_path / "log"))
+    assert sorted(len(list(folder.glob("part-*.csv"))) for folder in (tmp_path / "log").glob("batch_id=*")) == [1, 1, 1]
+    assert read_changelog(spark, str(tmp_path / "log")).exceptAll(rows).count() == 0

@@ -30,6 +30,8 @@ _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericN
 _END = "__end"
 # How the parser writes any number with a fraction or an exponent.
 _FRACTION = r"^-?\d+\.\d+(E-?\d+)?\z"
+# Put between the values of a plain record; JSON allows it in none of them.
+_BETWEEN = "\x1f"
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -49,6 +51,43 @@ def _as_written(decoded: Column, text: Column, name: str) -> Column:
     return F.when(decoded.rlike(_FRACTION), F.coalesce(F.try_element_at(same, F.lit(-1)), decoded)).otherwise(decoded)
 
 
+def _plain_pattern(schema: T.StructType) -> str:
+    """Matches a plain text with a group for each field, empty where the field's value is NULL."""
+    inside = r'[^"\\' + "".join(f"\\x{c:02x}" for c in range(32)) + "]*+"
+    end = r'(?:, ?(?=")|(?=\}))'
+    other = rf'null|true|false|"{inside}"|-?(?:0|[1-9]\d{{0,8}})(?:\.\d{{1,9}})?'
+
+    def field(f: T.StructField) -> str:
+        # A string keeps its opening quote, which tells an empty one from none.
+        value = rf"(0|-?[1-9]\d{{0,8}})|{other}" if isinstance(f.dataType, T.IntegralType) else rf'("{inside}(?=")|0|-?[1-9]\d{{0,8}})"?+|null'
+        return f'(?:"{re.escape(f.name)}": ?(?:{value}){end})?+'
+
+    names = "|".join(re.escape(f.name) for f in schema.fields)
+    return rf'^\{{{"".join(map(field, schema.fields))}(?:"(?!(?:{names})"){inside}": ?(?:{other}){end})*+\}}\z'
+
+
+def _plain_fields(text: Column, schema: T.StructType) -> Column:
+    """Like :func:`_parsed_fields`, but NULL as well for any text that is not plain.
+
+    A plain text is an object with the fields of ``schema`` in their order, then any
+    others; no name or string has escapes, and no value is an object or an array. One
+    match finds all values, at a fraction of a parser's cost.
+    """
+    groups = _BETWEEN.join(["", *[f"${i + 1}" for i in range(len(schema.fields))]])
+    found = F.regexp_replace(text, F.lit(_plain_pattern(schema)), F.lit(groups))
+
+    def typed(parts: Column) -> Column:
+        def value(f: T.StructField, part: Column) -> Column:
+            if isinstance(f.dataType, T.IntegralType):
+                return part.try_cast(f.dataType)
+            return F.when(part.startswith('"'), F.substring(part, 2, 2**31 - 1)).when(part != "", part)
+        return F.struct(*[value(f, F.get(parts, F.lit(i))).alias(f.name) for i, f in enumerate(schema.fields, 1)])
+
+    # Any other text is left as it was, without the character put between the values.
+    split = F.filter(F.array(F.split(found, _BETWEEN)), lambda parts: F.size(parts) == len(schema.fields) + 1)
+    return F.when(~text.contains(_BETWEEN), F.get(F.transform(split, typed), F.lit(0)))
+
+
 def decode_fields(text: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text into a struct of ``schema``; NULL unless the whole text is one JSON object.
 
@@ -56,10 +95,20 @@ def decode_fields(text: Column | str, schema: T.StructType) -> Column:
     value, whatever its kind. A value that is no string becomes its JSON text in a
     STRING field; in an integer field all but whole numbers in range become NULL.
 
+    Most records are plain enough to be read without a parser; the others are parsed.
+    """
+    if not all(isinstance(f.dataType, (T.IntegralType, T.StringType)) for f in schema.fields):
+        return _parsed_fields(as_column(text), schema)
+    # A lambda over the text, so that it is made once.
+    return F.get(F.transform(F.array(as_column(text)), lambda t: F.coalesce(_plain_fields(t, schema), _parsed_fields(t, schema))), F.lit(0))
+
+
+def _parsed_fields(text: Column, schema: T.StructType) -> Column:
+    """:func:`decode_fields` by a JSON parser, for any text.
+
     Integer fields are read as VARIANT, which takes values of any kind, so that a
     mistyped one neither fails its record nor leaves an earlier value in place.
     """
-    text = as_column(text)
     whole = {f.name for f in schema.fields if isinstance(f.dataType, T.IntegralType)}
     read = T.StructType([T.StructField(f.name, T.VariantType() if f.name in whole else f.dataType) for f in schema.fields]
                         + [T.StructField(_END, T.BooleanType())])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.functions.codec import decode, is_json_object
+from roadpulse.functions.codec import _parsed_fields, _plain_fields, decode, decode_fields, is_json_object
 from roadpulse.functions.times import parse_event_time
 from roadpulse.operators.sizing import spread
 from roadpulse.schemas import CAR_COLORS, CAR_MODELS, CARS, ENRICHED, READING, TOPIC_MESSAGE
@@ -80,3 +80,21 @@ def test_a_restart_reads_the_current_fleet(spark, tmp_path, drivers):
         start_enrichment(spark, io, read_written_dimensions(spark, f"{tmp_path}/fleet"), Trigger(available_now=True)).awaitTermination(120)
     found = decode(read_published(spark, f"{tmp_path}/enriched"), ENRICHED, keep=("offset",)).orderBy("offset").collect()
     assert [(r.offset, r.driver_id) for r in found] == list(enumerate(drivers))
+
+
+# Made-up records, each with whether it can be read without a parser.
+RECORDS = [('{"event_id": "a|b", "car_id": "7", "event_time": "", "speed": -90, "rpm": 0, "gear": 3}', True), ('{"car_id":"7","speed":90}', True), ("{}", True),
+           ('{"car_id": 7, "speed": "fast", "rpm": null, "gear": 1.5, "more": true}', True), ('{"car_id": null, "speed": 9.0}', True),
+           ('{"car_id": "é\U0001f697", "speed": 1}', True), ('{"car_id": "$1", "more": "speed"}', True),
+           ('{"speed": 90, "car_id": "7"}', False), ('{"speed": 90, "speed": "fast"}', False), ('{"car_id": "a\\"b"}', False), ('{"car_id": 7.50}', False),
+           ('{"speed": 12345678901}', False), ('{"speed": 90,}', False), ('{"car_id": "7" "speed": 9}', False), ('{"car_id": "a\tb"}', False),
+           ('{"speed": 007}', False), ('{"speed": 9}\n', False), ("\x1f" * 6, False), ('{"more": {"speed": 9}}', False), (None, False)]
+
+
+def test_plain_records_need_no_parser_and_read_the_same(spark):
+    rows = spark.createDataFrame(RECORDS, "value string, plain boolean")
+    value = F.col("value")
+    for found in rows.select("*", _plain_fields(value, READING).alias("matched"), _parsed_fields(value, READING).alias("parsed"),
+                             decode_fields(value, READING).alias("decoded")).collect():
+        assert (found.matched is not None) == found.plain, found.value
+        assert found.decoded == found.parsed and (not found.plain or found.matched == found.parsed), found.value

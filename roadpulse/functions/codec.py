@@ -53,7 +53,7 @@ def _as_written(decoded: Column, text: Column, name: str) -> Column:
 
 def _plain_pattern(schema: T.StructType) -> str:
     """Matches a plain text with a group for each field, empty where the field's value is NULL."""
-    inside = r'[^"\\' + "".join(f"\\x{c:02x}" for c in range(32)) + "]*+"
+    inside = r'(?>[^"\\' + "".join(f"\\x{c:02x}" for c in range(32)) + "]*)"  # faster than a possessive quantifier
     end = r'(?:, ?(?=")|(?=\}))'
     other = rf'null|true|false|"{inside}"|-?(?:0|[1-9]\d{{0,8}})(?:\.\d{{1,9}})?'
 
@@ -66,8 +66,8 @@ def _plain_pattern(schema: T.StructType) -> str:
     return rf'^\{{{"".join(map(field, schema.fields))}(?:"(?!(?:{names})"){inside}": ?(?:{other}){end})*+\}}\z'
 
 
-def _plain_fields(text: Column, schema: T.StructType) -> Column:
-    """Like :func:`_parsed_fields`, but NULL as well for any text that is not plain.
+def _plain_parts(text: Column, schema: T.StructType) -> Column:
+    """The values of a plain text as an array of texts, one more than ``schema`` has fields; any other text gives another size or NULL.
 
     A plain text is an object with the fields of ``schema`` in their order, then any
     others; no name or string has escapes, and no value is an object or an array. One
@@ -75,17 +75,29 @@ def _plain_fields(text: Column, schema: T.StructType) -> Column:
     """
     groups = _BETWEEN.join(["", *[f"${i + 1}" for i in range(len(schema.fields))]])
     found = F.regexp_replace(text, F.lit(_plain_pattern(schema)), F.lit(groups))
+    # Any other text is left as it was, without the character put between the values.
+    return F.when(~text.contains(_BETWEEN), F.split(found, _BETWEEN))
 
-    def typed(parts: Column) -> Column:
-        def value(f: T.StructField, part: Column) -> Column:
-            if isinstance(f.dataType, T.IntegralType):
-                return part.try_cast(f.dataType)
-            return F.when(part.startswith('"'), F.substring(part, 2, 2**31 - 1)).when(part != "", part)
-        return F.struct(*[value(f, F.get(parts, F.lit(i))).alias(f.name) for i, f in enumerate(schema.fields, 1)])
 
-    # Any other text is left as it was, without the character put between the values.
-    split = F.filter(F.array(F.split(found, _BETWEEN)), lambda parts: F.size(parts) == len(schema.fields) + 1)
-    return F.when(~text.contains(_BETWEEN), F.get(F.transform(split, typed), F.lit(0)))
+def _typed_parts(parts: Column, schema: T.StructType) -> Column:
+    """The struct that :func:`_parsed_fields` makes of a plain text, from its :func:`_plain_parts`; NULL for any other text."""
+    def value(f: T.StructField, part: Column) -> Column:
+        if isinstance(f.dataType, T.IntegralType):
+            return part.try_cast(f.dataType)
+        return F.when(part.startswith('"'), F.substring(part, 2, 2**31 - 1)).when(part != "", part)
+
+    fields = [value(f, F.get(parts, F.lit(i))).alias(f.name) for i, f in enumerate(schema.fields, 1)]
+    return F.when(F.size(parts) == len(fields) + 1, F.struct(*fields))
+
+
+def _plain_fields(text: Column, schema: T.StructType) -> Column:
+    """Like :func:`_parsed_fields`, but NULL as well for any text that is not plain."""
+    # A lambda over the parts, so that they are made once.
+    return F.get(F.transform(F.array(_plain_parts(text, schema)), lambda parts: _typed_parts(parts, schema)), F.lit(0))
+
+
+def _can_be_plain(schema: T.StructType) -> bool:
+    return all(isinstance(f.dataType, (T.IntegralType, T.StringType)) for f in schema.fields)
 
 
 def decode_fields(text: Column | str, schema: T.StructType) -> Column:
@@ -97,7 +109,7 @@ def decode_fields(text: Column | str, schema: T.StructType) -> Column:
 
     Most records are plain enough to be read without a parser; the others are parsed.
     """
-    if not all(isinstance(f.dataType, (T.IntegralType, T.StringType)) for f in schema.fields):
+    if not _can_be_plain(schema):
         return _parsed_fields(as_column(text), schema)
     # A lambda over the text, so that it is made once.
     return F.get(F.transform(F.array(as_column(text)), lambda t: F.coalesce(_plain_fields(t, schema), _parsed_fields(t, schema))), F.lit(0))
@@ -135,9 +147,17 @@ def decode(df: DataFrame, schema: T.StructType, value: str = "value", keep: tupl
     Catalyst cannot push a filter on generated columns below the generator, so
     a filter on decoded fields (the alert rules) runs on the parsed row
     instead of being rewritten into a second ``from_json`` per payload.
+
+    The text, its parts and the struct are columns of their own, one made from the
+    other, which Spark compiles; inside the generator or a lambda it would interpret them.
     """
     text = payload_text(value) if isinstance(df.schema[value].dataType, T.BinaryType) else F.col(value)
-    return df.select(*keep, F.inline(F.array(decode_fields(text, schema))))
+    rows = df.select(*keep, text.alias("__text"))
+    fields = _parsed_fields(F.col("__text"), schema)
+    if _can_be_plain(schema):
+        rows = rows.withColumn("__parts", _plain_parts(F.col("__text"), schema))
+        fields = F.coalesce(_typed_parts(F.col("__parts"), schema), fields)
+    return rows.select(*keep, fields.alias("__fields")).select(*keep, F.inline(F.array("__fields")))
 
 
 def encode(columns: list[str] | tuple[str, ...]) -> Column:

@@ -35,3 +35,11 @@ def test_json_parsed_once_per_payload(spark, sf001):
 def test_enrichment_has_no_python(spark, sf001):
     plan = _plan(common.enriched(spark, sf001))
     assert "Python" not in plan
+
+
+def test_records_are_matched_in_compiled_code(spark, sf001):
+    # A generator with such an expression in it would interpret the whole of it for each message.
+    plan = _plan(readings.decoded_readings(spark, sf001))
+    generator = plan[plan.rindex(") Generate"):].split("\n\n")[0]
+    assert "regexp_replace(" not in generator and "from_json(" not in generator
+    assert plan.count("regexp_replace(") == 1

@@ -19,6 +19,7 @@ import string
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ END_OF_DOCUMENT = 1
 # Pieces dealt together, and the longest of them: several must fit a window for near-equal sums.
 PIECES_TOGETHER = 4000
 LONGEST_PIECE = 512
+# Characters of text whose new words are looked up together.
+TEXT_TOGETHER = 1_000_000
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
@@ -49,27 +52,56 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(file), limit
-        self.apart = self._ids("Ab  c,!\nd") == b"".join(map(self._ids, ["ab", "c", ",!", "d"]))
+        some = ["ab", "c", ",!", "d", "", "xq\u00e9zw", "\u4e2d\U0001f600", "7\t7"]
+        self.apart = (self._ids("Ab  c,!\nd") == b"".join(map(self._ids, some[:4]))
+                      and self._ids_of_each(some) == [self._ids(word) for word in some])
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, by one call for all: most of a call's time doesn't depend on the text's length."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.cumsum([0, *[len(word) + 1 for word in words]])
+        cuts = (4 * np.searchsorted(np.array([begin for begin, _ in found.offsets], np.int64), begins)).tolist()
+        ids = array("I", found.ids).tobytes()
+        return [ids[begin:end] for begin, end in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    @staticmethod
+    def _stem(word: bytes) -> bytes:
+        """``word`` without the marks that follow its last letter."""
+        stem = word.rstrip(_MARKS)
+        return stem if stem != word and stem.decode()[-1:].isalpha() else word
+
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        text, stem = word.decode(), word.rstrip(_MARKS)
-        if stem != word and text[:len(text) - len(word) + len(stem)][-1:].isalpha():
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            ids = self._ids(text)
-        self[word] = ids
+        stem = self._stem(word)
+        self[word] = ids = self[stem] + self[word[len(stem):]] if stem != word else self._ids(word.decode())
         return ids
 
-    def of(self, text: str) -> bytes:
-        """Unsigned little-endian 32-bit token ids of ``text``."""
-        if not self.apart or "<|" in text:  # special tokens are found before case is ignored
-            return self._ids(text)
-        return b"".join(map(self.__getitem__, text.encode().lower().replace(b"\n", b" ").split(b" ")))
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        """Unsigned little-endian 32-bit token ids of each of ``texts``, whose new words are looked up together."""
+        if len(self) >= self.limit:
+            self.clear()
+        # Special tokens are found before case is ignored.
+        split = [text.encode().lower().replace(b"\n", b" ").split(b" ") if self.apart and "<|" not in text else None for text in texts]
+        new = {self._stem(word) for word in set().union(*filter(None, split)) if word not in self}
+        new = [word for word in new if word not in self]
+        self.update(zip(new, self._ids_of_each([word.decode() for word in new]), strict=True))
+        for text, words in zip(texts, split, strict=True):
+            yield self._ids(text) if words is None else b"".join(map(self.__getitem__, words))
+
+
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of a batch's documents, in groups of about ``TEXT_TOGETHER`` characters."""
+    ids, texts, held = [], [], 0
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        ids.append(doc_id)
+        texts.append(text.as_py() or "")
+        held += len(texts[-1])
+        if held >= TEXT_TOGETHER:
+            yield ids, texts
+            ids, texts, held = [], [], 0
+    yield ids, texts
 
 
 def differencing(sizes: np.ndarray, windows: int) -> list[list[int]]:
@@ -79,9 +111,16 @@ def differencing(sizes: np.ndarray, windows: int) -> list[list[int]]:
     and for each the node that tells what lies in it.
     """
     parts: list[tuple[int, int]] = []  # what each merged node was made of
-    heap = [(-int(size), i, np.array([size]), np.array([i])) for i, size in enumerate(sizes)]
+    order, turn, at, widest = np.argsort(-sizes, kind="stable"), len(sizes), 0, 0
+    heap = []
+    # Sizes above any spread so far would be merged one by one until each window holds one; they are put together at once.
+    while 1 < windows <= len(sizes) - at and sizes[order[at + windows - 1]] > widest:
+        nodes = order[at:at + windows]
+        spread = int(sizes[nodes[0]] - sizes[nodes[-1]])
+        heap.append((-spread, turn, sizes[nodes], nodes))
+        turn, at, widest = turn + 1, at + windows, max(widest, spread)
+    heap += [(-int(sizes[i]), i, sizes[i:i + 1], np.array([i])) for i in order[at:].tolist()]
     heapq.heapify(heap)
-    turn = len(sizes)
     while len(heap) > 1:
         _, _, sums, nodes = heapq.heappop(heap)
         _, _, others, other_nodes = heap[0]
@@ -161,8 +200,8 @@ def _pack(file: str, capacity: int, together: int, longest: int, with_ids: bool)
         end = array("I", [END_OF_DOCUMENT]).tobytes()
         for batch in batches:
             full = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                for piece in _pieces(doc_id, words.of(text.as_py() or "") + end, capacity, longest):
+            for doc_id, ids in chain.from_iterable(zip(doc_ids, words.of(texts), strict=True) for doc_ids, texts in _groups(batch)):
+                for piece in _pieces(doc_id, ids + end, capacity, longest):
                     (full if piece[2] == capacity else waiting).append(piece)
                 if len(full) >= 1000:
                     yield rows([[piece] for piece in full])

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from roadpulse.llm.packing import default_tokenizer, differencing, packed_sequences, windows_of
+from roadpulse.llm.packing import WordIds, default_tokenizer, differencing, packed_sequences, windows_of
 
 
 def test_round_trip(spark):
@@ -49,3 +49,19 @@ def test_differencing_gives_near_equal_windows():
     assert max(sums) - min(sums) < 0.02 * sizes.sum() / 300
     assert len(windows_of(sizes, 2048)) * 2048 < 1.02 * sizes.sum()
     assert differencing(np.array([5, 5]), 1) == [[0, 1]] or differencing(np.array([5, 5]), 1) == [[1, 0]]
+
+
+def test_new_words_are_looked_up_together():
+    words = WordIds(default_tokenizer())
+    tokenizer, calls = words.tokenizer, []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return tokenizer.encode(text, **options)
+
+    words.tokenizer = Counted()
+    texts = [f"wörd{i} other{i}, x" for i in range(100)]
+    found = list(words.of(texts))
+    assert found == [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    assert len(calls) <= 2

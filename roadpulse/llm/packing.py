@@ -111,16 +111,9 @@ def differencing(sizes: np.ndarray, windows: int) -> list[list[int]]:
     and for each the node that tells what lies in it.
     """
     parts: list[tuple[int, int]] = []  # what each merged node was made of
-    order, turn, at, widest = np.argsort(-sizes, kind="stable"), len(sizes), 0, 0
-    heap = []
-    # Sizes above any spread so far would be merged one by one until each window holds one; they are put together at once.
-    while 1 < windows <= len(sizes) - at and sizes[order[at + windows - 1]] > widest:
-        nodes = order[at:at + windows]
-        spread = int(sizes[nodes[0]] - sizes[nodes[-1]])
-        heap.append((-spread, turn, sizes[nodes], nodes))
-        turn, at, widest = turn + 1, at + windows, max(widest, spread)
-    heap += [(-int(sizes[i]), i, sizes[i:i + 1], np.array([i])) for i in order[at:].tolist()]
+    heap = [(-int(size), i, np.array([size]), np.array([i])) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
+    turn = len(sizes)
     while len(heap) > 1:
         _, _, sums, nodes = heapq.heappop(heap)
         _, _, others, other_nodes = heap[0]

@@ -18,6 +18,7 @@ import os
 import string
 import zlib
 from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import chain
 
@@ -104,6 +105,37 @@ def _groups(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
     yield ids, texts
 
 
+def _merged(left: tuple[list, list], right: tuple[list, list], windows: int, parts: list, pieces: int) -> tuple[list, list]:
+    """Two partial partitions as one: the smallest windows of one meet the largest of the other if there are too many.
+
+    Sums are negative, so that the largest come first. New nodes are noted in
+    ``parts``. Among equal sums, those of ``left`` stay before those of ``right``.
+    """
+    both = len(left[0]) + len(right[0]) - windows
+    if min(len(left[0]), len(right[0])) == 1:  # nearly always: one window finds its place among the others
+        one, (sums, nodes) = (left, right) if len(left[0]) == 1 else (right, left)
+        total, node = one[0][0], one[1][0]
+        if both > 0:
+            total += sums.pop()
+            parts.append((node, nodes.pop()) if one is left else (nodes.pop(), node))
+            node = pieces + len(parts) - 1
+        at = bisect_left(sums, total) if one is left and both <= 0 else bisect_right(sums, total)
+        sums.insert(at, total)
+        nodes.insert(at, node)
+        return sums, nodes
+    (sums, nodes), (others, other_nodes) = left, right
+    if both > 0:
+        head, tail = len(sums) - both, len(others) - both
+        made = range(pieces + len(parts), pieces + len(parts) + both)
+        parts += zip(nodes[head:], other_nodes[tail:][::-1], strict=True)
+        sums = sums[:head] + others[:tail] + [a + b for a, b in zip(sums[head:], others[tail:][::-1], strict=True)]
+        nodes = nodes[:head] + other_nodes[:tail] + list(made)
+    else:
+        sums, nodes = sums + others, nodes + other_nodes
+    order = sorted(range(len(sums)), key=sums.__getitem__)
+    return [sums[i] for i in order], [nodes[i] for i in order]
+
+
 def differencing(sizes: np.ndarray, windows: int) -> list[list[int]]:
     """Deal ``sizes`` over ``windows`` with near-equal sums; returns the indexes in each window.
 
@@ -111,28 +143,16 @@ def differencing(sizes: np.ndarray, windows: int) -> list[list[int]]:
     and for each the node that tells what lies in it.
     """
     parts: list[tuple[int, int]] = []  # what each merged node was made of
-    heap = [(-int(size), i, np.array([size]), np.array([i])) for i, size in enumerate(sizes)]
+    heap = [(-size, i, ([-size], [i])) for i, size in enumerate(sizes.tolist())]
     heapq.heapify(heap)
     turn = len(sizes)
     while len(heap) > 1:
-        _, _, sums, nodes = heapq.heappop(heap)
-        _, _, others, other_nodes = heap[0]
-        both = len(sums) + len(others) - windows
-        if both > 0:  # the smallest of one meet the largest of the other
-            head, tail = len(sums) - both, len(others) - both
-            sums = np.concatenate([sums[:head], others[:tail], sums[head:] + others[tail:][::-1]])
-            made = np.arange(len(sizes) + len(parts), len(sizes) + len(parts) + both)
-            parts += zip(nodes[head:].tolist(), other_nodes[tail:][::-1].tolist(), strict=True)
-            nodes = np.concatenate([nodes[:head], other_nodes[:tail], made])
-        else:
-            sums, nodes = np.concatenate([sums, others]), np.concatenate([nodes, other_nodes])
-        order = np.argsort(-sums, kind="stable")
-        sums, nodes = sums[order], nodes[order]
-        spread = int(sums[0] - (sums[-1] if len(sums) == windows else 0))
+        _, _, first = heapq.heappop(heap)
+        sums, nodes = _merged(first, heap[0][2], windows, parts, len(sizes))
         turn += 1
-        heapq.heapreplace(heap, (-spread, turn, sums, nodes))
+        heapq.heapreplace(heap, (sums[0] - (sums[-1] if len(sums) == windows else 0), turn, (sums, nodes)))
     dealt = []
-    for node in heap[0][3].tolist() if heap else []:
+    for node in heap[0][2][1] if heap else []:
         todo, items = [node], []
         while todo:
             node = todo.pop()

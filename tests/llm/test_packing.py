@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from roadpulse.llm.packing import WordIds, default_tokenizer, differencing, packed_sequences, windows_of
+from roadpulse.llm.packing import WordIds, _merged, default_tokenizer, differencing, packed_sequences, windows_of
 
 
 def test_round_trip(spark):
@@ -51,6 +51,16 @@ def test_differencing_gives_near_equal_windows():
     assert differencing(np.array([5, 5]), 1) == [[0, 1]] or differencing(np.array([5, 5]), 1) == [[1, 0]]
 
 
+def test_a_piece_joins_a_partition_in_place():
+    sums, nodes, parts = [-9, -5, -5, -1], [0, 1, 2, 3], []
+    # With room for a fifth window, the piece gets its own, after others of its size.
+    assert _merged((sums, nodes), ([-5], [4]), 5, parts, 10) == ([-9, -5, -5, -5, -1], [0, 1, 2, 4, 3])
+    # Else it goes to the smallest. Neither copies or sorts the other windows.
+    found = _merged(([-5], [5]), (sums, nodes), 5, parts, 10)
+    assert found == ([-9, -6, -5, -5, -5], [0, 10, 1, 2, 4]) and parts == [(5, 3)]
+    assert found[0] is sums and found[1] is nodes
+
+
 def test_new_words_are_looked_up_together():
     words = WordIds(default_tokenizer())
     tokenizer, calls = words.tokenizer, []

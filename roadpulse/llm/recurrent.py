@@ -14,22 +14,47 @@ from collections.abc import Iterable
 import numpy as np
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+# Rows whose probabilities are worked out together when nothing is learned, so that they stay in the processor's cache.
+ROWS_TOGETHER = 2048
 
 
-def _chosen(logits: np.ndarray, places: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log-softmax of each row at its place, and with ``slopes`` what it changes by with each logit. Overwrites ``logits``."""
-    at = (np.arange(len(logits)), places)
-    logits -= logits.max(axis=1, keepdims=True)
-    found = logits[at]
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    """Overwrites ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _with_bias(weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``weights`` with ``bias`` as one more row, and whether exponentials of all logits stay in range: no part of a state exceeds 1."""
+    reach = np.abs(weights).sum(axis=-2)
+    return (np.concatenate([weights, bias[..., None, :]], axis=-2),
+            ((bias + reach).max(axis=-1) < 80) & ((bias - reach).max(axis=-1) > -60))
+
+
+def _chosen(states: np.ndarray, weights: np.ndarray, in_range: bool, places: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-softmax of each row's logits at its place, and with ``slopes`` what it changes by with each logit.
+
+    The last column of ``states`` is 1, for the biases.
+    """
+    if not slopes and len(states) > ROWS_TOGETHER:
+        parts = [slice(at, at + ROWS_TOGETHER) for at in range(0, len(states), ROWS_TOGETHER)]
+        return np.concatenate([_chosen(states[part], weights, in_range, places[part], False)[0] for part in parts]), None
+    logits = states @ weights
+    if not in_range:
+        logits -= logits.max(axis=1, keepdims=True)
+    width = logits.shape[1]
+    flat, at = logits.reshape(-1), np.arange(0, logits.size, width) + places
+    found = flat[at]
     np.exp(logits, out=logits)
-    total = logits.sum(axis=1)
+    total = logits @ np.ones(width, logits.dtype)
     found -= np.log(total)
     if not slopes:
         return found, None
-    logits /= -total[:, None]
-    logits[at] += 1
+    logits *= (-1 / total)[:, None]
+    flat[at] += 1
     return found, logits
 
 
@@ -65,27 +90,34 @@ class Network:
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each target after its state; with ``slopes``, adds those of the total to it."""
-        v = self.values
+        v, learns = self.values, slopes is not None
         classes = targets // self.per_class
         classes[targets == self.words] = self.classes
-        found, error = _chosen(states @ v["class"] + v["class_bias"], classes, slopes is not None)
-        back = None
-        if slopes is not None:
-            slopes["class"] += states.T @ error
-            slopes["class_bias"] += error.sum(axis=0)
-            back = error @ v["class"].T
+        # Rows of the same class lie together.
         order = np.argsort(classes, kind="stable")
-        ends = np.cumsum(np.bincount(classes, minlength=self.classes + 1))
-        for k in np.flatnonzero(np.diff(np.append(0, ends[:-1]))):
-            own = order[ends[k - 1] if k else 0:ends[k]]
-            held = states[own]
-            more, error = _chosen(held @ v["word"][k] + v["word_bias"][k], targets[own] % self.per_class, slopes is not None)
+        classes, places = classes[order], targets[order] % self.per_class
+        held = np.ones((len(order), self.size + 1), states.dtype)
+        held[:, :-1] = states[order]
+        found, error = _chosen(held, *_with_bias(v["class"], v["class_bias"]), classes, learns)
+        if learns:
+            slope = held.T @ error
+            slopes["class"] += slope[:-1]
+            slopes["class_bias"] += slope[-1]
+            back = error @ v["class"].T
+        weights, in_range = _with_bias(v["word"], v["word_bias"])
+        ends = np.searchsorted(classes, np.arange(self.classes + 1))
+        for k in np.flatnonzero(np.diff(ends)):
+            own = slice(ends[k], ends[k + 1])
+            more, error = _chosen(held[own], weights[k], in_range[k], places[own], learns)
             found[own] += more
-            if slopes is not None:
-                slopes["word"][k] += held.T @ error
-                slopes["word_bias"][k] += error.sum(axis=0)
+            if learns:
+                slope = held[own].T @ error
+                slopes["word"][k] += slope[:-1]
+                slopes["word_bias"][k] += slope[-1]
                 back[own] += error @ v["word"][k].T
-        return found, back
+        before = np.empty_like(order)
+        before[order] = np.arange(len(order))
+        return found[before], back[before] if learns else None
 
     def learn_window(self, read: np.ndarray, targets: np.ndarray, state: np.ndarray, slopes: dict,
                      start: int | None = None) -> tuple[np.ndarray, float]:
@@ -94,42 +126,36 @@ class Network:
         Targets below 0 don't count. The state begins anew where ``start`` is read.
         """
         n, v = self.size, self.values
-        kinds, back = np.unique(read, return_inverse=True)
-        back = back.reshape(read.shape)
-        inputs, kept, after = v["embedding"][kinds] @ v["input"] + v["gates"], [], []
+        read_from = v["embedding"][read.ravel()]
+        inputs, kept = (read_from @ v["input"] + v["gates"]).reshape(*read.shape, 3 * n), []
         carried = (read != start)[:, :, None] if start is not None else np.ones((len(read), 1, 1), bool)
         for t in range(len(read)):
             before = state * carried[t]
-            state, *made = self.step(inputs[back[t]], before)
-            kept.append((before, *made))
-            after.append(state)
+            state, *made = self.step(inputs[t], before)
+            kept.append((state, before, *made))
+        after, before, gates, fresh, inner = map(np.stack, zip(*kept, strict=True))
         # The state after reading a word predicts the next one.
         counted = targets.ravel() >= 0
-        after = np.stack(after).reshape(-1, n)
-        found, error = self.log_probabilities(after[counted], targets.ravel()[counted], slopes)
+        found, error = self.log_probabilities(after.reshape(-1, n)[counted], targets.ravel()[counted], slopes)
         outer = np.zeros_like(after)
-        outer[counted] = error
-        outer = outer.reshape(*read.shape, n)
-        d_read = np.empty((*read.shape, 3 * n), after.dtype)
-        d_state = np.zeros_like(state)
+        outer.reshape(-1, n)[counted] = error
+        # What the state's slope is multiplied by on its way to the fresh part and to what the three gates get from the state before.
+        keep, reset = gates[:, :, :n], gates[:, :, n:]
+        to_fresh = (1 - keep) * (1 - fresh * fresh)
+        factors = np.stack([(before - fresh) * keep * (1 - keep), to_fresh * inner[:, :, 2 * n:] * reset * (1 - reset), to_fresh * reset], axis=2)
+        d_inner, d_state, back = np.empty_like(factors), np.zeros_like(state), np.ascontiguousarray(v["state"].T)
         for t in range(len(read) - 1, -1, -1):
-            before, gates, fresh, inner = kept[t]
-            d_state = d_state + outer[t]
-            keep, reset = gates[:, :n], gates[:, n:]
-            d_fresh = d_state * (1 - keep) * (1 - fresh * fresh)
-            d_read[t, :, :n] = d_state * (before - fresh) * keep * (1 - keep)
-            d_read[t, :, n:2 * n] = d_fresh * inner[:, 2 * n:] * reset * (1 - reset)
-            d_read[t, :, 2 * n:] = d_fresh
-            d_inner = d_read[t].copy()
-            d_inner[:, 2 * n:] *= reset
-            slopes["state"] += before.T @ d_inner
-            d_state = (d_state * keep + d_inner @ v["state"].T) * carried[t]
-        order = np.argsort(back.ravel(), kind="stable")
-        firsts = np.searchsorted(back.ravel()[order], np.arange(len(kinds)))
-        d_inputs = np.add.reduceat(d_read.reshape(-1, 3 * n)[order], firsts)
-        slopes["gates"] += d_inputs.sum(axis=0)
-        slopes["input"] += v["embedding"][kinds].T @ d_inputs
-        slopes["embedding"][kinds] += d_inputs @ v["input"].T
+            outer[t] += d_state
+            np.multiply(outer[t][:, None], factors[t], out=d_inner[t])
+            d_state = (outer[t] * keep[t] + d_inner[t].reshape(-1, 3 * n) @ back) * carried[t]
+        slopes["state"] += before.reshape(-1, n).T @ d_inner.reshape(-1, 3 * n)
+        # The words read add to the fresh part as they are, not by the gate.
+        d_inner[:, :, 2] = outer * to_fresh
+        d_read = d_inner.reshape(-1, 3 * n)
+        slopes["gates"] += d_read.sum(axis=0)
+        slopes["input"] += read_from.T @ d_read
+        for i, slope in enumerate(v["input"] @ d_read.T):
+            slopes["embedding"][:, i] += np.bincount(read.ravel(), weights=slope, minlength=self.words + 1)
         return state, float(found.sum())
 
     def train(self, parts: Iterable[np.ndarray], start: int, window: int = 32, together: int = 256, rate: float = 0.01) -> int:
@@ -180,8 +206,10 @@ class Network:
         totals, inputs = np.zeros(len(texts)), self.inputs()
         state = np.zeros((len(texts), self.size), np.float32)
         last = np.full(len(texts), start)
-        for at in range(0, int(lengths.max(initial=0)), window):
-            open_texts = int(np.searchsorted(-lengths, -at, side="left"))
+        # How many texts are longer than each number of words.
+        longer = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left").tolist()
+        for at in range(0, len(longer), window):
+            open_texts = longer[at]
             words = np.zeros((open_texts, window + 1), np.int64)
             words[:, 0] = last[:open_texts]
             for lane in range(open_texts):
@@ -190,8 +218,7 @@ class Network:
             last = words[:, -1].copy()
             state = state[:open_texts]
             states, targets, lanes = [], [], []
-            for t in range(min(window, int(lengths[0]) - at)):
-                running = int(np.searchsorted(-lengths, -(at + t), side="left"))
+            for t, running in enumerate(longer[at:at + window]):
                 state = self.step(inputs[words[:running, t]], state[:running])[0]
                 states.append(state)
                 targets.append(words[:running, t + 1])

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -52,6 +53,36 @@ def test_whole_texts_score_alike_in_any_window_and_company():
     assert each.sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("scale", [1, 300])
+def test_probabilities_of_any_weights(scale):
+    rng = np.random.default_rng(2)
+    network = small_network(rng)
+    for name in ("class", "word", "class_bias"):
+        network.values[name] *= scale
+    v, states, targets = network.values, rng.uniform(-1, 1, (5000, 5)), rng.integers(0, 12, 5000)
+
+    def chosen(logits, place):
+        return logits[place] - np.logaddexp.reduce(logits)
+
+    def expected(state, word):
+        k = 3 if word == 11 else word // 4
+        own = chosen(state @ v["word"][k] + v["word_bias"][k], word % 4) if k < 3 else 0
+        return chosen(state @ v["class"] + v["class_bias"], k) + own
+
+    assert np.allclose(network.log_probabilities(states, targets)[0], list(map(expected, states, targets)))
+
+
+def test_memory_for_scores_hardly_grows_with_the_words_at_hand():
+    network, rows = Network(np.ones(8191), 1.0), 100_000
+    states, targets = np.zeros((rows, 16), np.float32), np.arange(rows) % 8192
+    tracemalloc.start()
+    try:
+        network.log_probabilities(states, targets)
+        assert tracemalloc.get_traced_memory()[1] < 250 * rows
+    finally:
+        tracemalloc.stop()
+
+
 def test_every_word_of_every_text_is_learned_from_once(monkeypatch):
     texts = pa.array([" ".join(f"w{i}x{k}" for k in range(n)) for i, n in enumerate((3000, 0, 1, 700, 5))])
     words = np.sort(np.concatenate(list(hashed_texts(texts))))

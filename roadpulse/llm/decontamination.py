@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import read_table
+from roadpulse.llm.tables import read_table, sparing
 from roadpulse.llm.words import PUNCTUATION, hashed_texts, ngrams
 
 SEED_WORDS = 3
@@ -203,10 +203,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -
         if not items:
             continue
         seeds = Seeds(items)
-        counts = texts.select("text").mapInArrow(_seed_counts(seeds), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+        counts = texts.select("text").mapInArrow(sparing(_seed_counts(seeds)), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
         common = counts.where(F.col("n") > RARE_SHARE * n_docs).toArrow()["seed"].to_numpy()
         seeds.rare[common] = np.array([len(items[i]) < PAIRED_WORDS for i in seeds.items[common]], bool)
-        found.append(texts.mapInArrow(_search(ids, items, seeds, least), "doc_id long, item_id long, start_word long, end_word long, score double"))
+        found.append(texts.mapInArrow(sparing(_search(ids, items, seeds, least)), "doc_id long, item_id long, start_word long, end_word long, score double"))
     none = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start_word long, end_word long, score double")
     return reduce(DataFrame.union, found) if found else none
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.tables import read_table, written
+from roadpulse.llm.tables import read_table, sparing, written
 from roadpulse.llm.words import hashed_texts, mixed, ngrams
 from roadpulse.operators.sizing import broadcast_if_small
 
@@ -167,7 +167,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, combine: int
     row of the group has one. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    found = written(texts.mapInArrow(_summaries(words), "doc_id long, n long, key long, probe array<long>"), "shingles")
+    found = written(texts.mapInArrow(sparing(_summaries(words)), "doc_id long, n long, key long, probe array<long>"), "shingles")
     spare = F.floor((100 - percent) * F.col("n") / 100)
 
     own = (found.select("key", F.explode("probe").alias("shingle"))
@@ -178,14 +178,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, combine: int
 
     wanted = broadcast_if_small(open_sets.select("key", "first"), BROADCAST_IDS)
     sets = written(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first"))).select("key", "text")
-                   .mapInArrow(_whole_sets(words), "key long, shingles array<long>"), "sets")
+                   .mapInArrow(sparing(_whole_sets(words)), "key long, shingles array<long>"), "sets")
     places = sets.select("key", F.explode("shingles").alias("shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     ordered = (places.join(shared, "shingle").groupBy("key")
                .agg(F.array_sort(F.collect_set(F.struct("sets", "shingle"))).alias("shared"))
                .join(open_sets.select("key", "n"), "key"))
     signed = written(ordered.select("key", "n", "shared")
-                     .mapInArrow(_signatures(percent, combine, frequent),
+                     .mapInArrow(sparing(_signatures(percent, combine, frequent)),
                                  "key long, n long, common long, rare long, company double, "
                                  "signatures array<struct<signature:long,before:long,place:long,width:long>>")
                      .select("key", "n", "common", "rare", "company", F.inline("signatures")), "signatures")

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.llm.tables import read_table
+from roadpulse.llm.tables import read_table, sparing
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 2048
@@ -242,7 +242,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     are ignored. No rows give no sequences.
     """
     texts = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
-    return texts.mapInArrow(_pack(tokenizer, capacity, pieces_together, min(longest_piece, capacity), with_ids), SCHEMA)
+    return texts.mapInArrow(sparing(_pack(tokenizer, capacity, pieces_together, min(longest_piece, capacity), with_ids)), SCHEMA)
 
 
 def default_tokenizer() -> str:

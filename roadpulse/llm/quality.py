@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import read_table, written
+from roadpulse.llm.tables import read_table, sparing, written
 from roadpulse.llm.words import PIECE_BYTES, PUNCTUATION, WHITE_SPACE, hashed_blocks
 
 ROUNDS, STEPS = 4, 4
@@ -125,7 +125,7 @@ def _newton(weights: dict[str, np.ndarray], teachers: dict[str, np.ndarray] | No
 
 def _fitted(features: DataFrame, weights: dict[str, np.ndarray], teachers: dict | None) -> dict[str, np.ndarray]:
     for _ in range(STEPS):
-        parts = features.mapInArrow(_newton(weights, teachers), "view string, sums array<double>")
+        parts = features.mapInArrow(sparing(_newton(weights, teachers)), "view string, sums array<double>")
         sums = parts.select("view", F.posexplode("sums").alias("at", "sum")).groupBy("view", "at").agg(F.sum("sum").alias("sum")).toArrow().to_pylist()
         weights = dict(weights)
         for name, old in weights.items():
@@ -169,7 +169,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = docs.select(row_hash().alias("row"), F.col("doc_id").cast("long"), F.lit(None).cast("int").alias("quality"), text.alias("text"),
                        F.length(text).alias("chars"),
                        bucket("source", 0, 24), bucket("lang", 24, 8))
-    features = rows.mapInArrow(_features, _VIEWS).drop("quality").join(known, "doc_id", "left")
+    features = rows.mapInArrow(sparing(_features), _VIEWS).drop("quality").join(known, "doc_id", "left")
     features = written(features.select("row", "doc_id", "quality", "of_text", "of_page"), "quality-features")
 
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(KEPT_APART)) == 0
@@ -177,7 +177,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights, teachers = {"of_text": np.zeros(1 + TEXT_FEATURES), "of_page": np.zeros(5 + PAGE_BUCKETS)}, None
     for _ in range(ROUNDS):
         teachers = weights = _fitted(taught, weights, teachers)
-    opinions = features.mapInArrow(_opinions(weights), _VIEWS)
+    opinions = features.mapInArrow(sparing(_opinions(weights)), _VIEWS)
     together = _fitted(opinions.where(apart), {"of_text": np.zeros(3), "of_page": np.zeros(1)}, None)["of_text"]
     odds = sum((F.get("of_text", F.lit(i)) * float(w) for i, w in enumerate(together)), F.lit(0.0))
     return opinions.select("row", "doc_id", (1 / (1 + F.exp(-odds))).alias("score")).withColumn("keep", F.col("score") >= 0.5)

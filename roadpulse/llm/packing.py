@@ -36,7 +36,9 @@ END_OF_DOCUMENT = 1
 PIECES_TOGETHER = 4000
 LONGEST_PIECE = 512
 # Characters of text whose new words are looked up together.
-TEXT_TOGETHER = 1_000_000
+TEXT_TOGETHER = 250_000
+# New words looked up by one call, which takes about a kilobyte for each.
+WORDS_TOGETHER = 10_000
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
@@ -46,9 +48,12 @@ _MARKS = string.punctuation.encode()
 
 
 class WordIds(dict):
-    """Token ids, as bytes, of each word met, for tokenizers that ignore case and treat words and punctuation apart."""
+    """Token ids, as bytes, of each word met, for tokenizers that ignore case and treat words and punctuation apart.
 
-    def __init__(self, file: str, limit: int = 500_000):
+    Beyond ``limit`` words, only those of the texts at hand are kept, which include the frequent ones.
+    """
+
+    def __init__(self, file: str, limit: int = 250_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -81,13 +86,18 @@ class WordIds(dict):
 
     def of(self, texts: list[str]) -> Iterator[bytes]:
         """Unsigned little-endian 32-bit token ids of each of ``texts``, whose new words are looked up together."""
-        if len(self) >= self.limit:
-            self.clear()
         # Special tokens are found before case is ignored.
         split = [text.encode().lower().replace(b"\n", b" ").split(b" ") if self.apart and "<|" not in text else None for text in texts]
-        new = {self._stem(word) for word in set().union(*filter(None, split)) if word not in self}
+        met = set().union(*filter(None, split))
+        if len(self) >= self.limit:
+            kept = {word: self[word] for word in met if word in self}
+            self.clear()
+            self.update(kept)
+        new = {self._stem(word) for word in met if word not in self}
         new = [word for word in new if word not in self]
-        self.update(zip(new, self._ids_of_each([word.decode() for word in new]), strict=True))
+        for i in range(0, len(new), WORDS_TOGETHER):
+            some = new[i:i + WORDS_TOGETHER]
+            self.update(zip(some, self._ids_of_each([word.decode() for word in some]), strict=True))
         for text, words in zip(texts, split, strict=True):
             yield self._ids(text) if words is None else b"".join(map(self.__getitem__, words))
 

@@ -177,7 +177,8 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights, teachers = {"of_text": np.zeros(1 + TEXT_FEATURES), "of_page": np.zeros(5 + PAGE_BUCKETS)}, None
     for _ in range(ROUNDS):
         teachers = weights = _fitted(taught, weights, teachers)
-    opinions = features.mapInArrow(sparing(_opinions(weights)), _VIEWS)
+    # Written, so that they aren't formed anew in each step; two functions in a row would also take two Python workers a core.
+    opinions = written(features.mapInArrow(sparing(_opinions(weights)), _VIEWS), "quality-opinions")
     together = _fitted(opinions.where(apart), {"of_text": np.zeros(3), "of_page": np.zeros(1)}, None)["of_text"]
     odds = sum((F.get("of_text", F.lit(i)) * float(w) for i, w in enumerate(together)), F.lit(0.0))
     return opinions.select("row", "doc_id", (1 / (1 + F.exp(-odds))).alias("score")).withColumn("keep", F.col("score") >= 0.5)

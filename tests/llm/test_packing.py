@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from roadpulse.llm import packing
 from roadpulse.llm.packing import WordIds, _merged, default_tokenizer, differencing, packed_sequences, windows_of
 
 
@@ -75,3 +76,16 @@ def test_new_words_are_looked_up_together():
     found = list(words.of(texts))
     assert found == [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
     assert len(calls) <= 2
+
+
+def test_word_lookups_stay_small(monkeypatch):
+    words = WordIds(default_tokenizer(), limit=150)
+    tokenizer, look_up, asked = words.tokenizer, words._ids_of_each, []
+    monkeypatch.setattr(packing, "WORDS_TOGETHER", 40)
+    monkeypatch.setattr(words, "_ids_of_each", lambda some: asked.append(some) or look_up(some))
+    for part in range(3):
+        texts = [f"common w{part}x{i}" for i in range(100)]
+        assert list(words.of(texts)) == [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    assert max(map(len, asked)) <= 40
+    # A full store of words keeps those that are still in use.
+    assert sum("common" in some for some in asked) == 1 and len(words) <= 250

@@ -22,3 +22,11 @@ def test_odd_rows(spark):
     assert sorted(str(r.doc_id) for r in found) == ["1", "1", "3", "None"] and all(0 <= r.score <= 1 for r in found)
     assert all(r.keep for r in judged_documents(docs, labels.limit(0)).collect())
     assert judged_documents(docs.limit(0), labels).count() == 0
+
+
+def test_opinions_are_formed_once(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "a") for i in range(20)], "doc_id long, text string, lang string, source string")
+    found = judged_documents(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    # What is left to do reads them from files, without Python workers.
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    assert found.count() == 20
